@@ -34,7 +34,7 @@ def output_order(spark: SparkSession, folder: str) -> list:
 def apply_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule document applied to every visit record, in precedence order."""
     profile = study_profile()
-    prepared = M.prepare_records(_visits(spark, folder), profile)
+    prepared = M.prepare_records(M.spread(_visits(spark, folder)), profile)
     return M.apply_rules(prepared, _rule_table(spark, folder), profile, keep=KEEP)
 
 
@@ -84,17 +84,24 @@ def latest_visit_submissions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def upload_batches(visits: DataFrame, batches: int = 4) -> list:
+    """Split uploads into arrival batches: contiguous ranges of load year."""
+    years = sorted(r[0] for r in visits.select(F.year("received_at")).distinct().collect())
+    size = max(1, -(-len(years) // batches))
+    return [years[i : i + size] for i in range(0, len(years), size)]
+
+
 def upsert_migrated_visits(spark: SparkSession, folder: str) -> DataFrame:
     """One migrated row per visit record, merged upload batch by upload batch.
 
     Uploads arrive in batches by load year; each batch is migrated under the
     core rules and merged into a versioned store keyed by record id.
     """
-    visits = _visits(spark, folder).withColumn("__batch", F.year("received_at"))
-    batches = sorted(r["__batch"] for r in visits.select("__batch").distinct().collect())
+    visits = _visits(spark, folder)
+    migrated = migrate_core(visits)
     store = VersionedStore(spark, new_run_path(spark, "migrated_store"))
-    for b in batches:
-        store.merge(migrate_core(visits.where(F.col("__batch") == b).drop("__batch")))
+    for years in upload_batches(visits):
+        store.merge(migrated.where(F.year("received_at").isin(*years)))
     return store.read().select(*KEEP, *CORE_OUTPUT)
 
 

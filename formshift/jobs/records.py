@@ -236,3 +236,171 @@ def normalize_missing(spark: SparkSession, folder: str) -> DataFrame:
 def narrow_integral(spark: SparkSession, folder: str) -> DataFrame:
     """Which floating-point columns hold only whole numbers."""
     return ops.narrow_integral(ops.normalize_names(visits(spark, folder)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what each job returns, over the Parquet tables registered
+# as views under their names. Tests compare each job with its SQL.
+
+_TOKENS = "('NA', '<NA>', 'None', 'NULL', 'null', 'nan', 'NaN')"
+
+
+def _no_token(c: str) -> str:
+    return f"CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END"
+
+
+def _int_text(c: str) -> str:
+    return f"CAST(CAST({c} AS BIGINT) AS VARCHAR)"
+
+
+def _pad(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR isnan({c}) THEN NULL ELSE printf('%03d', CAST(round_even({c}, 0) AS BIGINT)) END"
+
+
+READ_RECORDS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {c} IN ('', 'NA') THEN NULL ELSE {c} END AS {c}"
+    if c in ("source_file", "adc_sub_id", "packet", "a1_ex_ini", "a1_form_dt", "b1_form_dt", "d2_form_dt", "hisporx", "zip")
+    else c
+    for c in SHOWN
+) + " FROM visit_forms"
+
+NORMALIZE_NAMES_SQL = """
+SELECT record_id, source_file, received_at, ADC_SUB_ID AS adc_sub_id, ADC_CNTR_ID AS adc_cntr_id,
+       FORM_VER_NUM AS form_ver_num, PACKET AS packet, VISITMO AS visitmo, SEX AS sex,
+       SIB1PDX AS sib1pdx, KID15MOE AS kid15moe, CDOMMEM AS cdommem, MCI AS mci
+FROM visit_forms
+"""
+
+CASCADE_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT record_id, received_at, '{g}{i}' AS slot, {g}{i}PDX AS pdx, "
+    f"CASE WHEN {g}{i}PDX IS NULL THEN NULL ELSE {g}{i}AGO END AS ago, "
+    f"CASE WHEN {g}{i}PDX IS NULL THEN NULL ELSE {g}{i}MOE END AS moe FROM visit_forms"
+    for g, n in (("sib", 20), ("kid", 15))
+    for i in range(1, n + 1)
+)
+
+FILL_DEFAULTS_SQL = """
+SELECT record_id, received_at, coalesce(CDOMMEM, 0) AS cdommem, coalesce(CDOMATTN, 0) AS cdomattn,
+       coalesce(MCI, 0) AS mci
+FROM visit_forms
+"""
+
+COPY_COLUMN_SQL = f"SELECT record_id, received_at, {_no_token('ZIP')} AS zip FROM visit_forms"
+
+COALESCE_SOURCES_SQL = f"SELECT record_id, received_at, {_int_text('coalesce(DIABETES, DIABET)')} AS diabetes FROM visit_forms"
+
+GUARDED_FALLBACK_SQL = f"""
+SELECT record_id, received_at,
+       {_int_text('coalesce(DIABTYPE, CASE WHEN DIABET <> 0 THEN DIABET END)')} AS diabtype
+FROM visit_forms
+"""
+
+OVERRIDE_BY_ORIGIN_SQL = f"""
+SELECT record_id, received_at,
+       CASE WHEN coalesce(DIABETES, DIABET) = 3 THEN '1'
+            WHEN DIABETES IS NULL AND DIABET = 2 THEN '1'
+            ELSE {_int_text('coalesce(DIABETES, DIABET)')} END AS diabetes_new
+FROM visit_forms
+"""
+
+RECODE_FILL_SQL = f"""
+SELECT record_id, received_at,
+       CASE WHEN PRIMLANG IN (1, 2, 3, 4, 5, 6, 8) THEN {_int_text('PRIMLANG')} END AS predomlan
+FROM visit_forms
+"""
+
+RECODE_OVERWRITE_SQL = """
+SELECT record_id, received_at, CASE WHEN MCI IS NULL THEN '0' WHEN MCI = 1 THEN '1' END AS mci_new
+FROM visit_forms
+"""
+
+RECODE_SET_SQL = """
+SELECT record_id, received_at, CASE WHEN CANCER = 8 THEN '0' WHEN CANCER IN (1, 2) THEN '1' END AS cancer_new
+FROM visit_forms
+"""
+
+RECODE_KEYWORDS_SQL = f"""
+WITH t AS (SELECT record_id, received_at, lower({_no_token('HISPORX')}) AS h FROM visit_forms)
+SELECT record_id, received_at,
+       CASE WHEN contains(h, 'cuban') THEN '3'
+            WHEN contains(h, 'mexican') OR contains(h, 'chicano') THEN '1' END AS ethhisothx
+FROM t
+"""
+
+KEEP_UNMAPPED_SQL = f"""
+SELECT record_id, received_at, CASE WHEN EDUC = 99 THEN NULL ELSE {_int_text('EDUC')} END AS educ_new
+FROM visit_forms
+"""
+
+DECISION_TABLE_SQL = """
+SELECT record_id, received_at,
+       CASE WHEN CDOMMEM = 0 AND CDOMATTN = 0 THEN '0'
+            WHEN CDOMMEM = 1 AND CDOMATTN IS NULL THEN '8'
+            WHEN CDOMMEM = 1 OR CDOMATTN = 1 THEN '1' END AS cdomrule
+FROM visit_forms
+"""
+
+MATCH_COLUMNS_SQL = """
+SELECT record_id, received_at, CASE WHEN MOMNEUR = 1 OR DADNEUR = 1 THEN '1' END AS famneur
+FROM visit_forms
+"""
+
+
+def _age(year: str, gate: str) -> str:
+    return (
+        f"CASE WHEN {year} = 9999 THEN '999' "
+        f"WHEN {gate} <> 0 AND {year} IS NOT NULL AND BIRTHYR IS NOT NULL "
+        f"THEN CAST(CAST(trunc({year} - BIRTHYR) AS BIGINT) AS VARCHAR) END"
+    )
+
+
+DERIVE_GATED_SQL = (
+    "SELECT record_id, received_at, "
+    + ", ".join(f"{_age(y.upper(), g.upper())} AS {t}" for t, y, g in EVENT_AGES)
+    + " FROM visit_forms"
+)
+
+CONCAT_DATE_SQL = f"""
+SELECT record_id, received_at,
+       CAST(VISITMO AS VARCHAR) || '/' || {_int_text('VISITDAY')} || '/' || CAST(VISITYR AS VARCHAR) AS frmdatea1
+FROM visit_forms
+"""
+
+FORM_DATE_FALLBACK_SQL = f"SELECT record_id, received_at, {_no_token('B1_FORM_DT')} AS frmdateb1 FROM visit_forms"
+
+ROW_MAX_SQL = f"SELECT record_id, received_at, {_int_text('greatest(HATTYEAR, STROKYR)')} AS lastevent FROM visit_forms"
+
+MAP_REPEATING_SQL = (
+    "SELECT record_id, received_at, "
+    + ", ".join(
+        f"CASE {_pad(f'SIB{i}PDX')} WHEN '040' THEN '01' WHEN '050' THEN '02' WHEN '070' THEN '03' "
+        f"WHEN '080' THEN '04' WHEN '100' THEN '05' END AS sib{i}etpr"
+        for i in range(1, 21)
+    )
+    + " FROM visit_forms"
+)
+
+ZERO_PAD_SQL = (
+    "SELECT record_id, received_at, "
+    + ", ".join(
+        f"{_pad(c.upper())} AS {c}"
+        for c in ["momprdx", "dadprdx"] + [f"sib{i}pdx" for i in range(1, 21)] + [f"kid{i}pdx" for i in range(1, 16)]
+    )
+    + " FROM visit_forms"
+)
+
+FINITE_OR_NULL_SQL = """
+SELECT record_id, received_at,
+       CASE WHEN isnan(WEIGHT) OR isinf(WEIGHT) THEN NULL ELSE WEIGHT END AS weight,
+       CASE WHEN isnan(HEIGHT) OR isinf(HEIGHT) THEN NULL ELSE HEIGHT END AS height
+FROM visit_forms
+"""
+
+NORMALIZE_MISSING_SQL = (
+    "SELECT record_id, received_at, "
+    + ", ".join(
+        f"{_no_token(c)} AS {c}"
+        for c in ("source_file", "adc_sub_id", "packet", "a1_ex_ini", "a1_form_dt", "b1_form_dt", "d2_form_dt", "hisporx", "zip")
+    )
+    + " FROM visit_forms"
+)

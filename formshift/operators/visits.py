@@ -28,16 +28,15 @@ class VersionedStore:
 
     Each merge writes a complete new version folder and then a commit marker;
     readers take the highest committed version, so a failed merge leaves the
-    previous version intact and a rerun is safe. Within a version, rows are
-    split into ``buckets`` files by a hash of the key.
+    previous version intact and a rerun is safe. The merge shuffles on the
+    key, so each version's files are clustered by key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "record_id", order: str = "received_at", buckets: int = 16):
+    def __init__(self, spark: SparkSession, path: str, key: str = "record_id", order: str = "received_at"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
-        self.buckets = buckets
 
     def _commits(self) -> list:
         jvm = self.spark._jvm
@@ -66,11 +65,7 @@ class VersionedStore:
         combined = incoming if current is None else current.unionByName(incoming.select(*current.columns))
         merged = latest_submissions(combined, self.key, self.order)
         version = f"v{len(self._commits()) + 1:08d}-{uuid.uuid4().hex[:8]}"
-        (
-            merged.repartition(self.buckets, self.key)
-            .write.mode("errorifexists")
-            .parquet(f"{self.path}/{version}")
-        )
+        merged.write.mode("errorifexists").parquet(f"{self.path}/{version}")
         self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("errorifexists").json(
             f"{self.path}/_commits/{version}"
         )

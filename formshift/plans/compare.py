@@ -47,7 +47,8 @@ def compare_releases(
     pairs = D.release_pairs(kept)
     cols = (*LINE_COLUMNS, "Index")
     w_pairs = D._with_key_counts(pairs, fields, ignore_text)
-    unmatched = D.unmatched_entries(pairs, cols)
+    other = F.when(F.col("side") == "prior", F.col("n_new")).otherwise(F.col("n_prior"))
+    unmatched = w_pairs.where(other == 0).select("side", *cols)
     status = D.diff_status(pairs, fields, ignore_text, ignore_keys)
     changed = w_pairs.where(F.col("status") == "DIFFERENT").select("side", *cols)
     differences = D.field_differences(pairs, fields, ignore_text)
