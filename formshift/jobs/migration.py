@@ -138,3 +138,70 @@ def _coverage(rules: DataFrame, names, cols) -> DataFrame:
         F.when(F.col("source").isNotNull(), F.size(names)).cast("long").alias("names"),
         F.coalesce(F.forall(names, present), F.lit(False)).alias("present"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what each job returns, over the Parquet tables registered
+# as views under their names. Tests compare each job with its SQL.
+
+_CORE_COLUMNS = """
+       CASE WHEN ADC_SUB_ID IN ('NA', '<NA>', 'None', 'NULL', 'null', 'nan', 'NaN') THEN NULL ELSE ADC_SUB_ID END
+         AS ptid__a1,
+       CASE SEX WHEN 1 THEN '1' WHEN 2 THEN '2' END AS birthsex,
+       CASE WHEN PDYR = 9999 THEN '999'
+            WHEN PD <> 0 AND PDYR IS NOT NULL AND BIRTHYR IS NOT NULL
+            THEN CAST(CAST(trunc(PDYR - BIRTHYR) AS BIGINT) AS VARCHAR) END AS pdage
+"""
+
+MIGRATE_CORE_VISITS_SQL = f"SELECT record_id, received_at, {_CORE_COLUMNS} FROM visit_forms"
+
+MIGRATE_CORE_VISITS_STREAM_SQL = MIGRATE_CORE_VISITS_SQL
+
+LATEST_VISIT_SUBMISSIONS_SQL = """
+SELECT record_id, source_file, received_at, ADC_SUB_ID, ADC_CNTR_ID, PACKET, VISITMO, VISITYR
+FROM visit_forms
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC) = 1
+"""
+
+UPSERT_MIGRATED_VISITS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM visit_forms QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY received_at DESC) = 1
+)
+SELECT record_id, received_at, {_CORE_COLUMNS} FROM latest
+"""
+
+RULE_COVERAGE_SQL = """
+WITH classes AS (
+  SELECT file, 'direct' AS rule_class, direct_mappings AS rules FROM rule_documents
+  UNION ALL SELECT file, 'conditional', conditional_consistency FROM rule_documents
+  UNION ALL SELECT file, 'structured', structured_transformations FROM rule_documents
+  UNION ALL SELECT file, 'high', high_complexity FROM rule_documents
+),
+rules AS (
+  SELECT file, rule_class, generate_subscripts(rules, 1) AS rule_pos, unnest(rules) AS r FROM classes
+),
+named AS (
+  SELECT file, rule_class, rule_pos, lower(r.source_variable) AS s FROM rules
+),
+aliased AS (
+  SELECT file, rule_class, rule_pos,
+         CASE WHEN regexp_full_match(s, '(ptid|formver|adcid|visitnum|initials)__(a1|a2|a3|a4|a5|b1|b4|b5|b6|b7|b8|b9|c2|d1|d2)')
+              THEN CASE split_part(s, '__', 1)
+                     WHEN 'ptid' THEN 'adc_sub_id' WHEN 'formver' THEN 'form_ver_num' WHEN 'adcid' THEN 'adc_cntr_id'
+                     WHEN 'visitnum' THEN split_part(s, '__', 2) || '_visit_day'
+                     ELSE split_part(s, '__', 2) || '_ex_ini' END
+              ELSE s END AS source
+  FROM named
+),
+cols AS (SELECT list(lower(column_name)) AS c FROM information_schema.columns WHERE table_name = 'visit_forms'),
+parts AS (
+  SELECT a.*, cols.c AS c, list_transform(regexp_split_to_array(source, '[|&]'), lambda x: trim(x, E' \\t\\n\\r')) AS names FROM aliased a, cols
+)
+SELECT file, rule_class, CAST(rule_pos AS BIGINT) AS rule_pos, source, CAST(len(names) AS BIGINT) AS names,
+       coalesce(list_bool_and(list_transform(names, lambda n:
+         CASE WHEN contains(n, '###')
+              THEN len(list_filter(range(1, CASE WHEN starts_with(n, 'sib') THEN 21 WHEN starts_with(n, 'kid') THEN 16 ELSE 1 END),
+                                   lambda i: list_contains(c, replace(n, '###', CAST(i AS VARCHAR))))) > 0
+              ELSE list_contains(c, n) END)), false) AS present
+FROM parts
+"""

@@ -105,3 +105,177 @@ def tag_form(spark: SparkSession, folder: str) -> DataFrame:
     """The form code in each workbook file name."""
     files = _variables(spark, folder).select("file").distinct()
     return files.select("file", tag_form_col(F.col("file"), FORM_CODES).alias("form_code"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what each job returns, over the Parquet tables registered
+# as views under their names. Tests compare each job with its SQL.
+
+# The flat rule table, one row per value pair, as a chain of CTEs ending in ``flat``.
+RULE_TABLE_CTE = """
+classes AS (
+  SELECT file, 'direct' AS rule_class, direct_mappings AS rules FROM rule_documents
+  UNION ALL SELECT file, 'conditional', conditional_consistency FROM rule_documents
+  UNION ALL SELECT file, 'structured', structured_transformations FROM rule_documents
+  UNION ALL SELECT file, 'high', high_complexity FROM rule_documents
+),
+rules AS (
+  SELECT file, rule_class, CAST(generate_subscripts(rules, 1) AS BIGINT) AS rule_pos, unnest(rules) AS r FROM classes
+),
+entries AS (
+  SELECT file, rule_class, rule_pos, r.source_variable AS source, r.target_variable AS target,
+         unnest(CASE WHEN len(r.entries) > 0 THEN range(1, len(r.entries) + 1) ELSE [NULL] END) AS entry_pos, r
+  FROM rules
+),
+pairs AS (
+  SELECT file, rule_class, rule_pos, source, target, entry_pos, r.entries[entry_pos] AS e FROM entries
+),
+unnested AS (
+  SELECT file, rule_class, rule_pos, source, target, entry_pos, e.mapping_type AS kind,
+         unnest(CASE WHEN len(e.mappings) > 0 THEN range(1, len(e.mappings) + 1) ELSE [NULL] END) AS pair_pos, e
+  FROM pairs
+),
+flat AS (
+  SELECT file, rule_class, rule_pos, source, target, entry_pos, pair_pos, kind,
+         nullif(e.mappings[pair_pos].source_value, 'NaN') AS source_value,
+         nullif(e.mappings[pair_pos].target_value, 'NaN') AS target_value,
+         nullif(e.mappings[pair_pos].reversible, 'NaN') AS reversible,
+         nullif(e.mappings[pair_pos].note, 'NaN') AS note
+  FROM unnested
+)
+"""
+
+READ_RULES_SQL = f"WITH {RULE_TABLE_CTE} SELECT * FROM flat"
+
+WRITE_RULES_SQL = "SELECT * FROM rule_documents"
+
+RESOLVE_ALIASES_SQL = f"""
+WITH {RULE_TABLE_CTE},
+r AS (SELECT DISTINCT file, rule_class, rule_pos, lower(source) AS s, lower(target) AS target FROM flat),
+a AS (
+  SELECT *, regexp_full_match(s, '(ptid|formver|adcid|visitnum|initials)__(a1|a2|a3|a4|a5|b1|b4|b5|b6|b7|b8|b9|c2|d1|d2)')
+            AS hit
+  FROM r
+)
+SELECT file, rule_class, rule_pos,
+       CASE WHEN hit THEN CASE split_part(s, '__', 1)
+              WHEN 'ptid' THEN 'adc_sub_id' WHEN 'formver' THEN 'form_ver_num' WHEN 'adcid' THEN 'adc_cntr_id'
+              WHEN 'visitnum' THEN split_part(s, '__', 2) || '_visit_day'
+              ELSE split_part(s, '__', 2) || '_ex_ini' END
+            ELSE s END AS source,
+       target, coalesce(hit, false) AS aliased
+FROM a
+"""
+
+TAG_ENTRIES_SQL = f"""
+WITH {RULE_TABLE_CTE}
+SELECT DISTINCT file, rule_class, rule_pos, entry_pos, kind,
+       CASE WHEN starts_with(kind, 'Response LEVELS') THEN 'level'
+            WHEN kind = 'Conformity' THEN 'conformity'
+            WHEN kind = 'Structured mapping' AND rule_class <> 'direct' THEN 'structured'
+            ELSE 'inert' END AS tag
+FROM flat WHERE entry_pos IS NOT NULL
+"""
+
+LEVEL_MAPS_SQL = f"""
+WITH {RULE_TABLE_CTE},
+keyed AS (
+  SELECT file, rule_class, rule_pos, source_value,
+         first_value(target_value) OVER (
+           PARTITION BY file, rule_class, rule_pos, source_value ORDER BY entry_pos DESC, pair_pos DESC) AS target_value,
+         min(entry_pos * 1000000 + pair_pos) OVER (PARTITION BY file, rule_class, rule_pos, source_value) AS first_pos
+  FROM flat WHERE starts_with(kind, 'Response LEVELS')
+),
+d AS (SELECT DISTINCT * FROM keyed)
+SELECT file, rule_class, rule_pos,
+       row_number() OVER (PARTITION BY file, rule_class, rule_pos ORDER BY first_pos) AS key_pos,
+       source_value, target_value
+FROM d
+"""
+
+DOMAINS_MATCH_SQL = f"""
+WITH {RULE_TABLE_CTE}
+SELECT file, rule_class, rule_pos,
+       coalesce(list_sort(list_distinct(list(
+         CASE WHEN contains(source_value, '|') THEN trim(split_part(source_value, '|', 1))
+              WHEN contains(source_value, 'Any') THEN rtrim(source_value, '.')
+              ELSE source_value END))), []) = coalesce(list_sort(list_distinct(list(target_value))), []) AS matches
+FROM flat WHERE kind = 'Conformity'
+GROUP BY file, rule_class, rule_pos
+"""
+
+ORDER_RULES_SQL = f"""
+WITH {RULE_TABLE_CTE},
+r AS (SELECT DISTINCT file, rule_class, rule_pos, source, target FROM flat)
+SELECT *, row_number() OVER (
+  ORDER BY file, CASE rule_class WHEN 'direct' THEN 1 WHEN 'conditional' THEN 2 WHEN 'structured' THEN 3 ELSE 4 END,
+           rule_pos) AS precedence
+FROM r
+"""
+
+
+def _clean_sql(c: str) -> str:
+    ws = r"[\s\x0B\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+    return f"regexp_replace(replace({c}, '_x000D_', ''), '^{ws}+|{ws}+$', '', 'g')"
+
+
+_MAPPING_TEXT = (
+    "file", "sheet", "source_element", "target_element", "mapping_type", "source_value", "target_value",
+    "reversible", "notes", "special_mapping", "conformity_change", "data_type_change", "change_in_form",
+)
+
+CLEAN_TEXT_SQL = (
+    "SELECT "
+    + ", ".join(
+        ("row_pos" if c == "row_pos" else f"{_clean_sql(c)} AS {c}")
+        for c in ("file", "sheet", "row_pos") + _MAPPING_TEXT[2:]
+    )
+    + " FROM mapping_rows"
+)
+
+NORMALIZE_RULE_VALUES_SQL = """
+SELECT file, row_pos, source_value,
+       CASE WHEN target_value = '<BLANK>' THEN '' ELSE target_value END AS target_value,
+       coalesce(reversible, 'NA') AS reversible, coalesce(notes, 'NA') AS notes
+FROM mapping_rows
+"""
+
+_CLASSES = """
+SELECT file, target_element,
+  CASE WHEN bool_and(coalesce(ends_with(source_element, 'X') AND ends_with(target_element, 'X'), false))
+            AND bool_and(coalesce(data_type_change = 'No', false)) THEN 'direct'
+       WHEN bool_or(coalesce(special_mapping IN ('Structured', 'Merging', 'Merging; Calculated field'), false)) THEN 'structured'
+       WHEN bool_or(coalesce(special_mapping = 'Calculated field', false)) THEN 'conditional'
+       WHEN bool_and(special_mapping IS NULL)
+            AND bool_or(coalesce(conformity_change = 'Yes' OR data_type_change = 'Yes' OR change_in_form = 'Yes', false))
+            THEN 'conditional'
+       WHEN bool_and(special_mapping IS NULL) AND arg_min(coalesce(source_element = target_element, false), row_pos) THEN 'direct'
+       WHEN bool_and(special_mapping IS NULL) THEN 'conditional'
+       ELSE 'high' END AS class
+FROM mapping_rows WHERE target_element IS NOT NULL
+GROUP BY file, target_element
+"""
+
+CLASSIFY_TARGETS_SQL = _CLASSES
+
+ATTACH_CLASS_SQL = f"""
+WITH c AS ({_CLASSES})
+SELECT m.file, m.row_pos, m.target_element, c.class
+FROM mapping_rows m LEFT JOIN c ON m.file = c.file AND m.target_element = c.target_element
+"""
+
+ATTACH_DICTIONARY_SQL = """
+SELECT m.*, t.form, t.field_label, t.response_levels, t.response_labels
+FROM mapping_rows m JOIN target_fields t ON m.file = t.file AND m.target_element = t.variable
+"""
+
+TAG_FORM_SQL = """
+SELECT DISTINCT file,
+  CASE WHEN contains(file, 'D1a_D1b') THEN 'D1a_D1b' WHEN contains(file, 'A5_D2') THEN 'A5_D2'
+       WHEN contains(file, 'A1') THEN 'A1' WHEN contains(file, 'A2') THEN 'A2' WHEN contains(file, 'A3') THEN 'A3'
+       WHEN contains(file, 'A4') THEN 'A4' WHEN contains(file, 'B1') THEN 'B1' WHEN contains(file, 'B4') THEN 'B4'
+       WHEN contains(file, 'B5') THEN 'B5' WHEN contains(file, 'B6') THEN 'B6' WHEN contains(file, 'B7') THEN 'B7'
+       WHEN contains(file, 'B8') THEN 'B8' WHEN contains(file, 'B9') THEN 'B9' WHEN contains(file, 'C2') THEN 'C2'
+  END AS form_code
+FROM target_fields
+"""
