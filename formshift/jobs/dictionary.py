@@ -167,3 +167,209 @@ def write_report(spark: SparkSession, folder: str, run_date: str | None = None)
         ).select(F.lit(name).alias("section"), "run_date", "form", "rows")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL stating what each job returns, over the Parquet tables registered
+# as views under their names. Tests compare each job with its SQL.
+
+# Text columns of a dictionary line, and the fields compared between releases.
+_TEXT = (
+    "variable_field_name", "form_name", "section_header", "field_type", "field_label", "choices",
+    "field_note", "text_validation", "validation_min", "validation_max", "identifier",
+    "branching_logic", "required_field", "custom_alignment", "question_number",
+    "matrix_group_name", "matrix_ranking", "field_annotation",
+)
+_FIELDS = _TEXT[1:]
+_LINE = "project_id, release, row_pos, " + ", ".join(_TEXT)
+
+# Each project's latest release ('new') and the one before it ('prior').
+_PAIRS_CTE = """
+rels AS (
+  SELECT project_id, release,
+         row_number() OVER (PARTITION BY project_id ORDER BY release DESC) AS rk,
+         count(*) OVER (PARTITION BY project_id) AS n
+  FROM (SELECT DISTINCT project_id, release FROM dictionary_rows)
+),
+pairs AS (
+  SELECT CASE WHEN r.rk = 1 THEN 'new' ELSE 'prior' END AS side, d.*
+  FROM dictionary_rows d JOIN rels r ON d.project_id = r.project_id AND d.release = r.release
+  WHERE r.rk <= 2 AND r.n >= 2
+),
+counts AS (
+  SELECT project_id, variable_field_name,
+         count(*) FILTER (WHERE side = 'prior') AS np, count(*) FILTER (WHERE side = 'new') AS nn
+  FROM pairs GROUP BY project_id, variable_field_name
+),
+both_sides AS (
+  SELECT p.project_id, p.variable_field_name, p AS pr, n AS nw
+  FROM pairs p
+  JOIN pairs n ON p.project_id = n.project_id AND p.variable_field_name = n.variable_field_name
+  JOIN counts c ON c.project_id = p.project_id AND c.variable_field_name = p.variable_field_name
+  WHERE p.side = 'prior' AND n.side = 'new' AND c.np = 1 AND c.nn = 1
+)
+"""
+
+
+def _differs_sql(a: str, b: str) -> str:
+    x, y = f"coalesce({a}, '')", f"coalesce({b}, '')"
+    ci = "'[current-instance]=''1'''"
+    return f"({x} <> {y} AND NOT contains({x}, {ci}) AND NOT contains({y}, {ci}))"
+
+
+_STATUS_SQL = (
+    "CASE WHEN " + " OR ".join(_differs_sql(f"pr.{f}", f"nw.{f}") for f in _FIELDS) + " THEN 'DIFFERENT' ELSE 'Same' END"
+)
+
+READ_DICTIONARY_SQL = f"SELECT {_LINE} FROM dictionary_rows"
+
+READ_NAME_LIST_SQL = r"""
+SELECT list_name, line_no,
+       CASE WHEN list_name = 'output_order' THEN lower(regexp_replace(line, '^\s+|\s+$', '', 'g'))
+            ELSE regexp_replace(line, '^\s+|\s+$', '', 'g') END AS name
+FROM name_lists
+"""
+
+DEFAULT_CHOICES_SQL = """
+SELECT project_id, release, row_pos, field_type,
+       CASE WHEN field_type = 'yesno' THEN '1, Yes | 0, No' ELSE choices END AS choices
+FROM dictionary_rows
+"""
+
+SPLIT_CHOICES_SQL = r"""
+WITH filled AS (
+  SELECT project_id, release, row_pos,
+         CASE WHEN field_type = 'yesno' THEN '1, Yes | 0, No' ELSE choices END AS c
+  FROM dictionary_rows
+),
+items AS (
+  SELECT project_id, release, row_pos, c,
+         list_transform(string_split(c, '|'), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS it
+  FROM filled
+)
+SELECT project_id, release, row_pos,
+       CASE WHEN c IS NULL OR c = '' THEN NULL ELSE array_to_string(list_transform(it, lambda x:
+         CASE WHEN strpos(x, ', ') > 0 THEN regexp_replace(x[1:strpos(x, ', ') - 1], '^\s+|\s+$', '', 'g') ELSE x END),
+         ' | ') END AS levels,
+       CASE WHEN c IS NULL OR c = '' THEN NULL ELSE array_to_string(list_transform(it, lambda x:
+         CASE WHEN strpos(x, ', ') > 0 THEN regexp_replace(x[strpos(x, ', ') + 2:], '^\s+|\s+$', '', 'g') ELSE 'NA' END),
+         ' | ') END AS labels
+FROM items
+"""
+
+_CURATED_CTE = r"""
+curated AS (
+  SELECT DISTINCT regexp_replace(line, '^\s+|\s+$', '', 'g') AS name FROM name_lists WHERE list_name = 'curated'
+)
+"""
+
+FILTER_CURATED_SQL = f"""
+WITH {_CURATED_CTE}
+SELECT {_LINE} FROM dictionary_rows WHERE variable_field_name IN (SELECT name FROM curated)
+"""
+
+ADD_POSITION_SQL = f"""
+WITH {_CURATED_CTE},
+numbered AS (
+  SELECT project_id, release, row_pos, variable_field_name,
+         CAST(row_number() OVER (PARTITION BY project_id, release ORDER BY row_pos) AS BIGINT) AS "Index"
+  FROM dictionary_rows
+)
+SELECT * FROM numbered WHERE variable_field_name IN (SELECT name FROM curated)
+"""
+
+DROP_HEADER_VARIABLES_SQL = """
+SELECT project_id, release, row_pos, variable_field_name, form_name
+FROM dictionary_rows
+WHERE NOT coalesce(contains(variable_field_name, '__' || regexp_replace(form_name, '^form_', '')), false)
+"""
+
+RECONCILE_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT project_id, release, '{c}' AS \"column\" FROM dictionary_rows GROUP BY project_id, release HAVING count({c}) = 0"
+    for c in _TEXT
+)
+
+MATCH_KEYS_SQL = f"""
+WITH {_PAIRS_CTE}
+SELECT project_id, variable_field_name,
+       CASE WHEN np > 0 AND nn > 0 THEN 'matched' WHEN np > 0 THEN 'prior_only' ELSE 'new_only' END AS status
+FROM counts
+"""
+
+UNMATCHED_ENTRIES_SQL = f"""
+WITH {_PAIRS_CTE}
+SELECT p.side, {", ".join("p." + c for c in ("project_id", "release", "row_pos", *_TEXT))}
+FROM pairs p JOIN counts c ON c.project_id = p.project_id AND c.variable_field_name = p.variable_field_name
+WHERE (p.side = 'prior' AND c.nn = 0) OR (p.side = 'new' AND c.np = 0)
+"""
+
+DIFF_STATUS_SQL = f"""
+WITH {_PAIRS_CTE}
+SELECT project_id, variable_field_name, {_STATUS_SQL} AS status FROM both_sides
+"""
+
+FIELD_DIFFERS_SQL = f"WITH {_PAIRS_CTE} " + " UNION ALL ".join(
+    f"SELECT project_id, variable_field_name, '{f}' AS field, {_differs_sql(f'pr.{f}', f'nw.{f}')} AS differs FROM both_sides"
+    for f in _FIELDS
+)
+
+FIELD_DIFFERENCES_SQL = f"WITH {_PAIRS_CTE} " + " UNION ALL ".join(
+    f"SELECT project_id, variable_field_name AS \"Variable\", '{f}' AS \"Field\", pr.{f} AS \"PriorDict\", "
+    f"nw.{f} AS \"NewDict\" FROM both_sides WHERE {_differs_sql(f'pr.{f}', f'nw.{f}')}"
+    for f in _FIELDS
+)
+
+CHANGED_ENTRIES_SQL = f"""
+WITH {_PAIRS_CTE},
+changed AS (SELECT project_id, variable_field_name FROM both_sides WHERE {_STATUS_SQL} = 'DIFFERENT')
+SELECT p.side, {", ".join("p." + c for c in ("project_id", "release", "row_pos", *_TEXT))}
+FROM pairs p JOIN changed c ON c.project_id = p.project_id AND c.variable_field_name = p.variable_field_name
+"""
+
+STACK_ENTRIES_SQL = f"WITH {_PAIRS_CTE} SELECT side, {_LINE} FROM pairs"
+
+AUDIT_DRIFT_STATUS_SQL = r"""
+WITH latest AS (
+  SELECT d.* FROM dictionary_rows d
+  JOIN (SELECT project_id, max(release) AS release FROM dictionary_rows GROUP BY project_id) m
+    ON d.project_id = m.project_id AND d.release = m.release
+),
+filled AS (
+  SELECT project_id, upper(variable_field_name) AS k, field_label,
+         CASE WHEN field_type = 'yesno' THEN '1, Yes | 0, No' ELSE choices END AS c
+  FROM latest
+),
+items AS (
+  SELECT *, list_transform(string_split(c, '|'), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')) AS it FROM filled
+),
+dict AS (
+  SELECT project_id, k, field_label,
+         CASE WHEN c IS NULL OR c = '' THEN NULL ELSE array_to_string(list_transform(it, lambda x:
+           CASE WHEN strpos(x, ', ') > 0 THEN regexp_replace(x[1:strpos(x, ', ') - 1], '^\s+|\s+$', '', 'g') ELSE x END),
+           ' | ') END AS levels,
+         CASE WHEN c IS NULL OR c = '' THEN NULL ELSE array_to_string(list_transform(it, lambda x:
+           CASE WHEN strpos(x, ', ') > 0 THEN regexp_replace(x[strpos(x, ', ') + 2:], '^\s+|\s+$', '', 'g') ELSE 'NA' END),
+           ' | ') END AS labels
+  FROM items
+),
+single AS (
+  SELECT project_id, k, any_value(field_label) AS field_label, any_value(levels) AS levels, any_value(labels) AS labels
+  FROM dict GROUP BY project_id, k HAVING count(*) = 1
+),
+projects AS (SELECT DISTINCT project_id FROM dictionary_rows),
+forms AS (
+  SELECT file, (SELECT f FROM unnest(['A1', 'A2', 'A3', 'A4', 'A5_D2', 'B1', 'B4', 'B5', 'B6', 'B7', 'B8', 'B9', 'C2',
+                                      'D1a_D1b']) AS t(f)
+                WHERE contains(file, f) ORDER BY length(f) DESC, f LIMIT 1) AS form
+  FROM (SELECT DISTINCT file FROM target_fields)
+)
+SELECT p.project_id, t.file, t.variable, fm.form,
+       CASE WHEN s.k IS NULL THEN 'sheet_only'
+            WHEN coalesce(t.field_label, '') <> coalesce(s.field_label, '')
+              OR coalesce(t.response_levels, '') <> coalesce(s.levels, '')
+              OR coalesce(t.response_labels, '') <> coalesce(s.labels, '') THEN 'DIFFERENT'
+            ELSE 'Same' END AS status
+FROM projects p CROSS JOIN target_fields t
+JOIN forms fm ON fm.file = t.file
+LEFT JOIN single s ON s.project_id = p.project_id AND s.k = upper(t.variable)
+"""

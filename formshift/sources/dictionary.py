@@ -16,6 +16,11 @@ DICTIONARY_COLUMNS = (
     "matrix_group_name", "matrix_ranking", "field_annotation",
 )
 
+# Null token for reading: a NUL character, which dictionary text never holds.
+# Only an unquoted empty field then reads as null, while a quoted empty field
+# (the empty text) stays empty.
+NULL_TOKEN = "\u0000"
+
 _CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -29,15 +34,14 @@ _CSV_OPTIONS = {
 def write_dictionary_files(df: DataFrame, path: str, keys=("project_id", "release"), mode: str = "errorifexists") -> list:
     """Write each release (one value of ``keys``) as one CSV file with a header.
 
-    Null is written as an empty field and the empty text as ``""``, so both
-    survive a read. Returns nothing; files land in ``key=value`` folders.
+    Null is written as an unquoted empty field and the empty text as ``""``,
+    so both survive a read. Returns nothing; files land in ``key=value`` folders.
     """
     (
         df.repartition(*keys)
         .write.mode(mode)
         .partitionBy(*keys)
         .options(**_CSV_OPTIONS)
-        .option("quoteAll", True)
         .csv(path)
     )
 
@@ -57,7 +61,7 @@ def read_dictionary(
     """
     if isinstance(paths, str):
         paths = [paths]
-    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = spark.read.options(**_CSV_OPTIONS).option("nullValue", NULL_TOKEN)
     if base_path:
         reader = reader.option("basePath", base_path)
     if schema is None:
