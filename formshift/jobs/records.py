@@ -404,3 +404,22 @@ NORMALIZE_MISSING_SQL = (
     )
     + " FROM visit_forms"
 )
+
+# Floating-point columns of the uploaded visit records: the single answers,
+# then every slot of the sibling (20) and child (15) groups.
+_FLOAT_COLUMNS = (
+    "FORM_VER_NUM", "A1_VISIT_DAY", "VISITDAY", "BIRTHMO", "BIRTHYR", "HISPANIC", "HISPOR", "RACE", "PRIMLANG",
+    "EDUC", "MARISTAT", "LIVSITUA", "RESIDENC", "HANDED", "WEIGHT", "HEIGHT", "CVHATT", "HATTYEAR", "CBSTROKE",
+    "STROKYR", "PD", "PDYR", "TBI", "TBIYEAR", "PDOTHR", "PDOTHRYR", "CBTIA", "TIA1YR", "DIABETES", "DIABET",
+    "DIABTYPE", "CANCER", "MOMNEUR", "MOMPRDX", "MOMAGEO", "DADNEUR", "DADPRDX", "DADAGEO", "CDOMMEM", "CDOMATTN",
+    "MCI",
+) + tuple(
+    f"{g}{i}{stem}" for g, n in (("SIB", 20), ("KID", 15)) for i in range(1, n + 1) for stem in ("YOB", "AGD", "PDX", "AGO", "MOE")
+)
+
+NARROW_INTEGRAL_SQL = " UNION ALL ".join(
+    f"SELECT '{c.lower()}' AS \"column\", CASE WHEN coalesce(bool_and(CASE WHEN isnan({c}) OR isinf({c}) THEN NULL "
+    f"ELSE {c} = trunc({c}) AND {c} >= -9223372036854775808.0 AND {c} < 9223372036854775808.0 END), true) "
+    f"THEN 'bigint' ELSE 'double' END AS type FROM visit_forms"
+    for c in _FLOAT_COLUMNS
+)

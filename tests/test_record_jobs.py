@@ -27,6 +27,7 @@ CASES = [
     ("zero_pad", J.zero_pad, J.ZERO_PAD_SQL),
     ("finite_or_null", J.finite_or_null, J.FINITE_OR_NULL_SQL),
     ("normalize_missing", J.normalize_missing, J.NORMALIZE_MISSING_SQL),
+    ("narrow_integral", J.narrow_integral, J.NARROW_INTEGRAL_SQL),
 ]
 
 
