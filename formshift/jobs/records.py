@@ -194,9 +194,7 @@ def concat_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def form_date_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Form B1 date: its day part is not a column, so the form's own date is used."""
-    df = prepared(spark, folder)
-    fallback = R.date_fallback_column("visitday__b1")
-    return _show(df, frmdateb1=R.copy_column(_src(df, fallback)))
+    return R.form_date_fallback(prepared(spark, folder), ("visitmo", "visitday__b1", "visityr"), "frmdateb1", keep=KEEP)
 
 
 def row_max(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,11 +204,11 @@ def row_max(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def map_repeating(spark: SparkSession, folder: str) -> DataFrame:
-    """Sibling diagnosis codes mapped to the new etiology codes, slot by slot."""
-    df = prepared(spark, folder)
+    """Sibling diagnosis codes mapped to the new etiology codes, slot by slot;
+    the target ends in ``tpr``, so unmapped codes become null."""
+    # Padded diagnosis code -> etiology code.
     levels = [("040", "01"), ("050", "02"), ("070", "03"), ("080", "04"), ("100", "05")]
-    slots = REPEATING_GROUPS["sib"]
-    return _show(df, **{f"sib{i}etpr": R.map_slot(_src(df, f"sib{i}pdx"), levels, strict=True) for i in range(1, slots + 1)})
+    return R.map_repeating(prepared(spark, folder), "sib###pdx", "sib###etpr", REPEATING_GROUPS["sib"], levels, strict=True, keep=KEEP)
 
 
 def zero_pad(spark: SparkSession, folder: str) -> DataFrame:

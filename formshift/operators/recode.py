@@ -324,3 +324,46 @@ def map_slot(src: Source, levels, strict: bool) -> str:
         return src.text()
     branches = [(src.matches(k), v) for k, v in levels if not (is_set_key(k) or is_keyword_key(k))]
     return _case_last_wins(branches, NULL_TEXT if strict else src.text())
+
+
+# ---------------------------------------------------------------- DataFrame forms
+
+
+def form_date_fallback(df, parts, target: str, suffix: str = "_form_dt", keep=()):
+    """Write ``target`` as a date from three part columns; if a part column is
+    absent, copy the date column of the form named by that part instead (such
+    as ``b1_form_dt`` for ``visitday__b1``). Replace. Rules whose date columns
+    are all absent write nothing, so ``df`` then comes back unchanged.
+
+    Returns ``keep`` columns plus the target when written, else ``df``.
+    """
+    columns = {f.name: f.dataType for f in df.schema.fields}
+    missing = [p for p in parts[:3] if p not in columns]
+    if not missing:
+        expr = concat_date([Source.of(p, columns[p]) for p in parts[:3]])
+    else:
+        fallback = date_fallback_column(missing[0], suffix)
+        if fallback is None or fallback not in columns:
+            return df
+        expr = copy_column(Source.of(fallback, columns[fallback]))
+    return df.selectExpr(*[ident(k) for k in keep], f"{expr} AS {ident(target)}")
+
+
+def map_repeating(df, source: str, target: str, slots: int, levels=None, strict: bool = False, keep=()):
+    """Apply one rule to every slot of a repeating group. ``source`` and
+    ``target`` hold ``###`` where the slot number goes (``sib###pdx`` ->
+    ``sib###etpr``); slots whose source column is absent are skipped. Without
+    ``levels`` each slot is copied; with them, codes are mapped and unmapped
+    codes are kept, or become null if ``strict``. Replace.
+
+    Returns ``keep`` columns plus one target column per existing slot, in a
+    single projection.
+    """
+    columns = {f.name: f.dataType for f in df.schema.fields}
+    exprs = []
+    for i in range(1, slots + 1):
+        src = source.replace("###", str(i))
+        if src in columns:
+            e = map_slot(Source.of(src, columns[src]), levels or (), strict)
+            exprs.append(f"{e} AS {ident(target.replace('###', str(i)))}")
+    return df.selectExpr(*[ident(k) for k in keep], *exprs)
