@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from formshift.functions.choices import default_choices as default_choices_col
 from formshift.operators import dictionary as D
-from formshift.plans.audit import audit_drift, audit_report_table
-from formshift.plans.compare import LINE_COLUMNS, compare_releases, report_table
+from formshift.plans.audit import audit_drift, audit_report, audit_report_table
+from formshift.plans.compare import LINE_COLUMNS, compare_releases, compare_report, report_table
 from formshift.session import new_run_path
 from formshift.sources import DICTIONARY_COLUMNS, load_table, names_from_table, read_dictionary as read_csv
 from formshift.sources import write_dictionary_files, write_report as write_sections
@@ -131,7 +131,7 @@ def stack_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def compare_dictionary_releases(spark: SparkSession, folder: str) -> DataFrame:
     """The comparison report of each project's latest two releases, curated variables only."""
-    return report_table(compare_releases(_rows(spark, folder), _curated(spark, folder)))
+    return compare_report(_rows(spark, folder), _curated(spark, folder))
 
 
 def audit_drift_status(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +141,7 @@ def audit_drift_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def audit_rule_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The per-form drift report against each project's latest curated dictionary."""
-    sections = audit_drift(load_table(spark, folder, "target_fields"), _rows(spark, folder), _curated(spark, folder))
-    return audit_report_table(sections)
+    return audit_report(load_table(spark, folder, "target_fields"), _rows(spark, folder), _curated(spark, folder))
 
 
 def write_report(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:

@@ -223,25 +223,31 @@ def repeated_keys(pairs: DataFrame, key: str = KEY, project: str = PROJECT) -> D
     return v.where((F.col("n_prior") > 1) | (F.col("n_new") > 1))
 
 
-def _with_key_counts(pairs: DataFrame, fields, ignore_text, key: str = KEY, project: str = PROJECT) -> DataFrame:
-    """Each paired line with its key's line counts per side and the key's status.
+def keyed_lines(
+    pairs: DataFrame, fields=COMPARED_FIELDS, ignore_text=CURRENT_INSTANCE, key: str = KEY, project: str = PROJECT
+) -> DataFrame:
+    """Each paired line with its key's facts, from one window over (project, key).
 
-    Computed with a window over (project, key), so no join is needed to put
-    key-level facts back on lines.
+    Adds ``n_prior`` and ``n_new`` (the key's lines per side), ``fields`` (an
+    array of field, prior, new, differs, for keys on exactly one line of each
+    side, else null) and ``status`` (``DIFFERENT`` or ``Same`` for such keys,
+    else null). Every section of a comparison projects from this one pass, so
+    the lines are shuffled once however many sections are built.
     """
     w = Window.partitionBy(project, key)
     row = F.struct(*[F.col(f) for f in fields])
-    out = (
-        pairs.withColumn("n_prior", F.count(F.when(F.col("side") == "prior", 1)).over(w))
-        .withColumn("n_new", F.count(F.when(F.col("side") == "new", 1)).over(w))
-        .withColumn("prior", F.max(F.when(F.col("side") == "prior", row)).over(w))
-        .withColumn("new", F.max(F.when(F.col("side") == "new", row)).over(w))
+    side = F.col("side")
+    counted = pairs.select(
+        "*",
+        F.count(F.when(side == "prior", 1)).over(w).alias("n_prior"),
+        F.count(F.when(side == "new", 1)).over(w).alias("n_new"),
+        F.max(F.when(side == "prior", row)).over(w).alias("prior"),
+        F.max(F.when(side == "new", row)).over(w).alias("new"),
     )
-    differs = F.exists(_field_array(fields, ignore_text), lambda x: x["differs"])
     single = (F.col("n_prior") == 1) & (F.col("n_new") == 1)
-    return out.withColumn(
-        "status", F.when(single, F.when(differs, "DIFFERENT").otherwise("Same"))
-    ).drop("prior", "new")
+    with_fields = counted.withColumn("fields", F.when(single, _field_array(fields, ignore_text))).drop("prior", "new")
+    status = F.when(single, F.when(F.exists("fields", lambda x: x["differs"]), "DIFFERENT").otherwise("Same"))
+    return with_fields.withColumn("status", status)
 
 
 def unmatched_entries(pairs: DataFrame, columns, key: str = KEY, project: str = PROJECT) -> DataFrame:
@@ -257,7 +263,7 @@ def changed_entries(
     pairs: DataFrame, columns, fields=COMPARED_FIELDS, ignore_text=CURRENT_INSTANCE
 ) -> DataFrame:
     """Both lines, whole, of every key whose status is ``DIFFERENT``."""
-    k = _with_key_counts(pairs, fields, ignore_text)
+    k = keyed_lines(pairs, fields, ignore_text)
     return k.where(F.col("status") == "DIFFERENT").select("side", *columns)
 
 

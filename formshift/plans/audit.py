@@ -54,11 +54,11 @@ def _every_project(projects: DataFrame, sheets: DataFrame) -> DataFrame:
     return projects.withColumn("__all", F.lit(1)).join(F.broadcast(sheets.withColumn("__all", F.lit(1))), "__all").drop("__all")
 
 
-def audit_drift(sheets: DataFrame, rows: DataFrame, curated: DataFrame | None = None, forms=FORM_CODES) -> dict:
-    """Per project and sheet row: ``sheet_only``, ``DIFFERENT`` or ``Same``,
-    comparing label, levels and labels as whole texts. Returns ``status``,
-    ``unmatched`` (sheet-only rows), ``changed`` (both versions of DIFFERENT
-    rows) and ``differences`` (Variable, Field, Crosswalk, NewDict)."""
+def compared_sheet_rows(sheets: DataFrame, rows: DataFrame, curated: DataFrame | None = None, forms=FORM_CODES) -> DataFrame:
+    """Every (project, sheet row) with its dictionary line's values
+    (``dict_variable``, ``dict_field_label``, ``dict_levels``, ``dict_labels``),
+    a ``pairs`` array of (field, sheet, dict, differs) and a ``status``:
+    ``sheet_only``, ``DIFFERENT`` or ``Same``."""
     dic = dictionary_side(rows, curated)
     sheet = sheet_side(sheets, forms)
     projects = D.rank_releases(rows).where(F.col("rank") == 1).select(D.PROJECT)
@@ -88,7 +88,15 @@ def audit_drift(sheets: DataFrame, rows: DataFrame, curated: DataFrame | None =
         .when(F.exists("pairs", lambda x: x["differs"]), "DIFFERENT")
         .otherwise("Same")
     )
-    compared = joined.withColumn("pairs", pairs).withColumn("status", status)
+    return joined.withColumn("pairs", pairs).withColumn("status", status)
+
+
+def audit_drift(sheets: DataFrame, rows: DataFrame, curated: DataFrame | None = None, forms=FORM_CODES) -> dict:
+    """Per project and sheet row: ``sheet_only``, ``DIFFERENT`` or ``Same``,
+    comparing label, levels and labels as whole texts. Returns ``status``,
+    ``unmatched`` (sheet-only rows), ``changed`` (both versions of DIFFERENT
+    rows) and ``differences`` (Variable, Field, Crosswalk, NewDict)."""
+    compared = compared_sheet_rows(sheets, rows, curated, forms)
     unmatched = compared.where(F.col("status") == "sheet_only").select(
         D.PROJECT, "file", "form", "variable", "field_label", "response_levels", "response_labels"
     )
@@ -152,3 +160,49 @@ def audit_report_table(sections: dict) -> DataFrame:
             )
         )
     )
+
+
+# Columns of the audit report table and their types.
+AUDIT_REPORT_COLUMNS = (
+    ("section", "string"), ("project_id", "bigint"), ("file", "string"), ("form", "string"),
+    ("variable", "string"), ("side", "string"), ("field", "string"), ("sheet_value", "string"),
+    ("dict_value", "string"), ("status", "string"),
+)
+_AUDIT_ROWS = "array<struct<" + ",".join(f"{n}:{t}" for n, t in AUDIT_REPORT_COLUMNS) + ">>"
+
+
+def audit_report(sheets: DataFrame, rows: DataFrame, curated: DataFrame | None = None, forms=FORM_CODES) -> DataFrame:
+    """The drift audit as one long table, built in a single pass: each compared
+    sheet row generates its ``status`` row, an ``unmatched`` row if it is
+    sheet-only, two ``changed`` rows (sheet and dictionary versions) if it
+    differs, and one ``differences`` row per differing field. Equal to
+    :func:`audit_report_table` over :func:`audit_drift`."""
+    compared = compared_sheet_rows(sheets, rows, curated, forms)
+
+    def entry(section, **values):
+        return F.struct(
+            *[
+                (F.lit(section) if n == "section" else values.get(n, F.lit(None))).cast(t).alias(n)
+                for n, t in AUDIT_REPORT_COLUMNS
+            ]
+        )
+
+    base = {c: F.col(c) for c in ("project_id", "file", "form", "variable")}
+    differs = F.col("status") == "DIFFERENT"
+    sheet_text = F.concat_ws(" || ", "field_label", "response_levels", "response_labels")
+    dict_text = F.concat_ws(" || ", "dict_field_label", "dict_levels", "dict_labels")
+    own = F.array(
+        entry("status", **base, status=F.col("status")),
+        F.when(F.col("status") == "sheet_only", entry("unmatched", **base)),
+        F.when(differs, entry("changed", **base, side=F.lit("sheet"), sheet_value=sheet_text)),
+        F.when(differs, entry("changed", **{**base, "variable": F.col("dict_variable")}, side=F.lit("dictionary"),
+                              sheet_value=dict_text)),
+    )
+    diffs = F.when(
+        differs,
+        F.transform(
+            F.filter("pairs", lambda x: x["differs"]),
+            lambda x: entry("differences", **base, field=x["field"], sheet_value=x["sheet"], dict_value=x["dict"]),
+        ),
+    ).otherwise(F.array().cast(_AUDIT_ROWS))
+    return compared.select(F.inline(F.filter(F.concat(own, diffs), lambda x: x.isNotNull())))

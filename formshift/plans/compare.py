@@ -25,6 +25,9 @@ REPORT_COLUMNS = (
 
 LINE_COLUMNS = ("project_id", "release", "row_pos", *DICTIONARY_COLUMNS)
 
+# An array of report rows, as a type name.
+_REPORT_ROWS = "array<struct<" + ",".join(f"{n}:{t}" for n, t in REPORT_COLUMNS) + ">>"
+
 
 def compare_releases(
     rows: DataFrame,
@@ -46,13 +49,24 @@ def compare_releases(
     kept = D.filter_curated(numbered, curated)
     pairs = D.release_pairs(kept)
     cols = (*LINE_COLUMNS, "Index")
-    w_pairs = D._with_key_counts(pairs, fields, ignore_text)
+    lines = D.keyed_lines(pairs, fields, ignore_text)
     other = F.when(F.col("side") == "prior", F.col("n_new")).otherwise(F.col("n_prior"))
-    unmatched = w_pairs.where(other == 0).select("side", *cols)
-    status = D.diff_status(pairs, fields, ignore_text, ignore_keys)
-    changed = w_pairs.where(F.col("status") == "DIFFERENT").select("side", *cols)
-    differences = D.field_differences(pairs, fields, ignore_text)
-    repeated = w_pairs.where((F.col("n_prior") > 1) | (F.col("n_new") > 1)).select("side", *cols)
+    unmatched = lines.where(other == 0).select("side", *cols)
+    changed = lines.where(F.col("status") == "DIFFERENT").select("side", *cols)
+    repeated = lines.where((F.col("n_prior") > 1) | (F.col("n_new") > 1)).select("side", *cols)
+    # One line per compared key carries the key's status and field array.
+    compared = lines.where((F.col("side") == "new") & F.col("status").isNotNull())
+    key_status = F.col("status")
+    if ignore_keys:
+        key_status = F.when(F.col(D.KEY).isin(*ignore_keys), "Ignored").otherwise(key_status)
+    status = compared.select(D.PROJECT, D.KEY, key_status.alias("status"))
+    differences = compared.select(D.PROJECT, D.KEY, F.inline(F.filter("fields", lambda x: x["differs"]))).select(
+        D.PROJECT,
+        F.col(D.KEY).alias("Variable"),
+        F.col("field").alias("Field"),
+        F.col("prior").alias("PriorDict"),
+        F.col("new").alias("NewDict"),
+    )
     return {
         "unmatched": unmatched,
         "status": status,
@@ -102,3 +116,58 @@ def report_table(sections: dict) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def compare_report(
+    rows: DataFrame,
+    curated: DataFrame | None = None,
+    fields=D.COMPARED_FIELDS,
+    ignore_text=CURRENT_INSTANCE,
+    ignore_keys=(),
+) -> DataFrame:
+    """The comparison of each project's latest two releases as one long table
+    (the columns of ``REPORT_COLUMNS``), built in a single pass.
+
+    Every line goes through one window over (project, variable); each line then
+    generates its own report rows: ``unmatched``, ``changed`` and ``repeated``
+    rows for the line itself, and on the new side of a compared variable its
+    ``status`` row and one ``differences`` row per differing field. One shuffle
+    serves all sections, and nothing is unioned or joined back.
+    """
+    numbered = D.add_position(rows)
+    pairs = D.release_pairs(D.filter_curated(numbered, curated))
+    lines = D.keyed_lines(pairs, fields, ignore_text)
+
+    def entry(section, **values):
+        out = []
+        for name, dtype in REPORT_COLUMNS:
+            if name == "section":
+                v = F.lit(section)
+            else:
+                v = values.get(name, F.lit(None))
+            out.append(v.cast(dtype).alias(name))
+        return F.struct(*out)
+
+    line = {c: F.col(c) for c in ("project_id", "variable_field_name", "side", "release", "row_pos", "Index")}
+    other = F.when(F.col("side") == "prior", F.col("n_new")).otherwise(F.col("n_prior"))
+    compared = (F.col("side") == "new") & F.col("status").isNotNull()
+    key_status = F.col("status")
+    if ignore_keys:
+        key_status = F.when(F.col(D.KEY).isin(*ignore_keys), "Ignored").otherwise(key_status)
+    own = F.array(
+        F.when(other == 0, entry("unmatched", **line)),
+        F.when(F.col("status") == "DIFFERENT", entry("changed", **line)),
+        F.when((F.col("n_prior") > 1) | (F.col("n_new") > 1), entry("repeated", **line)),
+        F.when(compared, entry("status", project_id=F.col("project_id"),
+                               variable_field_name=F.col(D.KEY), status=key_status)),
+    )
+    diffs = F.when(
+        compared,
+        F.transform(
+            F.filter("fields", lambda x: x["differs"]),
+            lambda x: entry("differences", project_id=F.col("project_id"), variable_field_name=F.col(D.KEY),
+                            field=x["field"], prior_value=x["prior"], new_value=x["new"]),
+        ),
+    ).otherwise(F.array().cast(_REPORT_ROWS))
+    rows_out = F.filter(F.concat(own, diffs), lambda x: x.isNotNull())
+    return lines.select(F.inline(rows_out))

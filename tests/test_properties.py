@@ -104,3 +104,28 @@ def test_built_rules_flatten_to_one_pair_per_joined_mapping_row(spark, sf001):
         variables.select("file", F.col("variable").alias("target_element")), ["file", "target_element"]
     ).where(F.col("source_element").isNotNull())
     assert flat.count() == joined.count()
+
+
+def test_one_pass_report_equals_the_sections(spark, odd):
+    from collections import Counter
+
+    from formshift.plans.compare import compare_releases, compare_report, report_table
+
+    rows = load_table(spark, odd, "dictionary_rows")
+    curated = D.curated_names(load_table(spark, odd, "name_lists"))
+    sections = Counter(map(tuple, report_table(compare_releases(rows, curated)).collect()))
+    one_pass = Counter(map(tuple, compare_report(rows, curated).collect()))
+    assert sections == one_pass
+
+
+def test_one_pass_audit_equals_the_sections(spark, odd):
+    from collections import Counter
+
+    from formshift.plans.audit import audit_drift, audit_report, audit_report_table
+
+    sheets = load_table(spark, odd, "target_fields")
+    rows = load_table(spark, odd, "dictionary_rows")
+    curated = D.curated_names(load_table(spark, odd, "name_lists"))
+    sections = Counter(map(tuple, audit_report_table(audit_drift(sheets, rows, curated)).collect()))
+    one_pass = Counter(map(tuple, audit_report(sheets, rows, curated).collect()))
+    assert sections == one_pass
