@@ -223,40 +223,66 @@ def repeated_keys(pairs: DataFrame, key: str = KEY, project: str = PROJECT) -> D
     return v.where((F.col("n_prior") > 1) | (F.col("n_new") > 1))
 
 
+def key_counts(pairs: DataFrame, key: str = KEY, project: str = PROJECT) -> DataFrame:
+    """Lines per side of each (project, key): ``n_prior`` and ``n_new``.
+
+    A plain aggregate, so each task combines its own lines before the shuffle
+    and a key on a third of all lines still sends one row per task.
+    """
+    side = F.col("side")
+    return pairs.groupBy(project, key).agg(
+        F.count(F.when(side == "prior", 1)).alias("n_prior"),
+        F.count(F.when(side == "new", 1)).alias("n_new"),
+    )
+
+
 def keyed_lines(
-    pairs: DataFrame, fields=COMPARED_FIELDS, ignore_text=CURRENT_INSTANCE, key: str = KEY, project: str = PROJECT
+    pairs: DataFrame,
+    fields=COMPARED_FIELDS,
+    ignore_text=CURRENT_INSTANCE,
+    key: str = KEY,
+    project: str = PROJECT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Each paired line with its key's facts, from one window over (project, key).
+    """Each paired line with its key's facts.
 
     Adds ``n_prior`` and ``n_new`` (the key's lines per side), ``fields`` (an
     array of field, prior, new, differs, for keys on exactly one line of each
     side, else null) and ``status`` (``DIFFERENT`` or ``Same`` for such keys,
-    else null). Every section of a comparison projects from this one pass, so
-    the lines are shuffled once however many sections are built.
+    else null). Every section of a comparison projects from this one pass.
+
+    Line counts come from :func:`key_counts` (or ``counts``, when the caller
+    has them from a cheaper plan of the same lines) and are joined back (Spark
+    broadcasts them when small, or splits a hot key's partition when not). The
+    two versions of a compared key meet in a window over (project, key, salt):
+    a compared key has exactly two lines and salt 0, while lines of repeated
+    keys, which are never compared, are salted by their own hash, so a key on
+    many lines spreads over many tasks.
     """
-    w = Window.partitionBy(project, key)
+    counts = counts if counts is not None else key_counts(pairs, key, project)
+    counted = pairs.join(counts, [project, key])
+    single = (F.col("n_prior") == 1) & (F.col("n_new") == 1)
+    salt = F.when(single, F.lit(0)).otherwise(F.xxhash64(*[F.col(c) for c in pairs.columns]))
+    w = Window.partitionBy(project, key, "__salt")
     row = F.struct(*[F.col(f) for f in fields])
     side = F.col("side")
-    counted = pairs.select(
-        "*",
-        F.count(F.when(side == "prior", 1)).over(w).alias("n_prior"),
-        F.count(F.when(side == "new", 1)).over(w).alias("n_new"),
+    versions = counted.withColumn("__salt", salt).select(
+        *pairs.columns,
+        "n_prior",
+        "n_new",
         F.max(F.when(side == "prior", row)).over(w).alias("prior"),
         F.max(F.when(side == "new", row)).over(w).alias("new"),
     )
-    single = (F.col("n_prior") == 1) & (F.col("n_new") == 1)
-    with_fields = counted.withColumn("fields", F.when(single, _field_array(fields, ignore_text))).drop("prior", "new")
+    with_fields = versions.withColumn("fields", F.when(single, _field_array(fields, ignore_text))).drop("prior", "new")
     status = F.when(single, F.when(F.exists("fields", lambda x: x["differs"]), "DIFFERENT").otherwise("Same"))
     return with_fields.withColumn("status", status)
 
 
 def unmatched_entries(pairs: DataFrame, columns, key: str = KEY, project: str = PROJECT) -> DataFrame:
     """Whole lines whose key does not occur in the other release of the pair."""
-    w = Window.partitionBy(project, key)
-    other = F.when(F.col("side") == "prior", F.count(F.when(F.col("side") == "new", 1)).over(w)).otherwise(
-        F.count(F.when(F.col("side") == "prior", 1)).over(w)
-    )
-    return pairs.withColumn("__other", other).where(F.col("__other") == 0).select("side", *columns)
+    counted = pairs.join(key_counts(pairs, key, project), [project, key])
+    other = F.when(F.col("side") == "prior", F.col("n_new")).otherwise(F.col("n_prior"))
+    return counted.where(other == 0).select("side", *columns)
 
 
 def changed_entries(

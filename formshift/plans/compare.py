@@ -49,7 +49,8 @@ def compare_releases(
     kept = D.filter_curated(numbered, curated)
     pairs = D.release_pairs(kept)
     cols = (*LINE_COLUMNS, "Index")
-    lines = D.keyed_lines(pairs, fields, ignore_text)
+    counts = D.key_counts(D.release_pairs(D.filter_curated(rows.select(D.PROJECT, D.RELEASE, D.KEY), curated)))
+    lines = D.keyed_lines(pairs, fields, ignore_text, counts=counts)
     other = F.when(F.col("side") == "prior", F.col("n_new")).otherwise(F.col("n_prior"))
     unmatched = lines.where(other == 0).select("side", *cols)
     changed = lines.where(F.col("status") == "DIFFERENT").select("side", *cols)
@@ -136,7 +137,9 @@ def compare_report(
     """
     numbered = D.add_position(rows)
     pairs = D.release_pairs(D.filter_curated(numbered, curated))
-    lines = D.keyed_lines(pairs, fields, ignore_text)
+    # Line counts need no positions, so they come from a plan that reads only keys.
+    counts = D.key_counts(D.release_pairs(D.filter_curated(rows.select(D.PROJECT, D.RELEASE, D.KEY), curated)))
+    lines = D.keyed_lines(pairs, fields, ignore_text, counts=counts)
 
     def entry(section, **values):
         out = []

@@ -129,3 +129,14 @@ def test_one_pass_audit_equals_the_sections(spark, odd):
     sections = Counter(map(tuple, audit_report_table(audit_drift(sheets, rows, curated)).collect()))
     one_pass = Counter(map(tuple, audit_report(sheets, rows, curated).collect()))
     assert sections == one_pass
+
+
+def test_hot_variable_is_spread_and_reported_as_repeated(spark):
+    lines = [_line(1, "1", i, "hot", f"v{i % 3}") for i in range(1, 3001)]
+    lines += [_line(1, "2", 1, "hot", "x"), _line(1, "1", 5000, "a", "x"), _line(1, "2", 2, "a", "y")]
+    pairs = D.release_pairs(_frame(spark, lines))
+    keyed = D.keyed_lines(pairs)
+    plan = keyed._jdf.queryExecution().executedPlan().toString()
+    assert "__salt" in plan
+    got = keyed.groupBy("variable_field_name", "n_prior", "n_new", "status").count().collect()
+    assert {tuple(r) for r in got} == {("hot", 3000, 1, None, 3001), ("a", 1, 1, "DIFFERENT", 2)}
