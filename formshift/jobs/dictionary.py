@@ -129,6 +129,20 @@ def stack_entries(spark: SparkSession, folder: str) -> DataFrame:
     return D.stack_entries(_pairs(spark, folder), LINE_COLUMNS)
 
 
+def repeated_dictionary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of variables that sit on more than one line of either release of a
+    pair; the comparison reports these instead of comparing them."""
+    pairs = _pairs(spark, folder)
+    counted = pairs.join(D.key_counts(pairs), [D.PROJECT, D.KEY])
+    return counted.where((F.col("n_prior") > 1) | (F.col("n_new") > 1)).select("side", *LINE_COLUMNS)
+
+
+def audit_drift_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each differing field of each workbook target variable against each
+    project's latest dictionary: the sheet's text and the dictionary's."""
+    return audit_drift(load_table(spark, folder, "target_fields"), _rows(spark, folder))["differences"]
+
+
 def compare_dictionary_releases(spark: SparkSession, folder: str) -> DataFrame:
     """The comparison report of each project's latest two releases, curated variables only."""
     return compare_report(_rows(spark, folder), _curated(spark, folder))
@@ -327,7 +341,9 @@ FROM pairs p JOIN changed c ON c.project_id = p.project_id AND c.variable_field_
 
 STACK_ENTRIES_SQL = f"WITH {_PAIRS_CTE} SELECT side, {_LINE} FROM pairs"
 
-AUDIT_DRIFT_STATUS_SQL = r"""
+# Each project's latest release as upper-cased keys on one line, with levels and labels,
+# every project, and the form code of every workbook.
+_AUDIT_CTE = r"""
 WITH latest AS (
   SELECT d.* FROM dictionary_rows d
   JOIN (SELECT project_id, max(release) AS release FROM dictionary_rows GROUP BY project_id) m
@@ -362,6 +378,9 @@ forms AS (
                 WHERE contains(file, f) ORDER BY length(f) DESC, f LIMIT 1) AS form
   FROM (SELECT DISTINCT file FROM target_fields)
 )
+"""
+
+AUDIT_DRIFT_STATUS_SQL = _AUDIT_CTE + """
 SELECT p.project_id, t.file, t.variable, fm.form,
        CASE WHEN s.k IS NULL THEN 'sheet_only'
             WHEN coalesce(t.field_label, '') <> coalesce(s.field_label, '')
@@ -372,3 +391,27 @@ FROM projects p CROSS JOIN target_fields t
 JOIN forms fm ON fm.file = t.file
 LEFT JOIN single s ON s.project_id = p.project_id AND s.k = upper(t.variable)
 """
+
+REPEATED_DICTIONARY_KEYS_SQL = f"""
+WITH {_PAIRS_CTE}
+SELECT p.side, {", ".join("p." + c for c in ("project_id", "release", "row_pos", *_TEXT))}
+FROM pairs p JOIN counts c ON c.project_id = p.project_id AND c.variable_field_name = p.variable_field_name
+WHERE c.np > 1 OR c.nn > 1
+"""
+
+AUDIT_DRIFT_DIFFERENCES_SQL = _AUDIT_CTE + """, grid AS (
+  SELECT p.project_id, t.file, t.variable, fm.form, t.field_label, t.response_levels, t.response_labels,
+         s.field_label AS d_label, s.levels AS d_levels, s.labels AS d_labels
+  FROM projects p CROSS JOIN target_fields t
+  JOIN forms fm ON fm.file = t.file
+  JOIN single s ON s.project_id = p.project_id AND s.k = upper(t.variable)
+)
+SELECT project_id, file, form, variable AS "Variable", 'field_label' AS "Field", field_label AS "Crosswalk",
+       d_label AS "NewDict" FROM grid WHERE coalesce(field_label, '') <> coalesce(d_label, '')
+UNION ALL
+SELECT project_id, file, form, variable, 'response_levels', response_levels, d_levels
+FROM grid WHERE coalesce(response_levels, '') <> coalesce(d_levels, '')
+UNION ALL
+SELECT project_id, file, form, variable, 'response_labels', response_labels, d_labels
+FROM grid WHERE coalesce(response_labels, '') <> coalesce(d_labels, '')
+"""

@@ -20,6 +20,8 @@ CASES = [
     ("changed_entries", J.changed_entries, J.CHANGED_ENTRIES_SQL),
     ("stack_entries", J.stack_entries, J.STACK_ENTRIES_SQL),
     ("audit_drift_status", J.audit_drift_status, J.AUDIT_DRIFT_STATUS_SQL),
+    ("audit_drift_differences", J.audit_drift_differences, J.AUDIT_DRIFT_DIFFERENCES_SQL),
+    ("repeated_dictionary_keys", J.repeated_dictionary_keys, J.REPEATED_DICTIONARY_KEYS_SQL),
 ]
 
 
