@@ -30,14 +30,19 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    Uses ``spark.checkpoint.dir`` as the cluster names it. Only where it is unset,
-    as in a local session, a fresh folder is made and set as the checkpoint folder.
+    Uses ``spark.checkpoint.dir`` as the cluster names it (or the checkpoint
+    folder already set on the context). Only a local session may go without
+    one: it gets a fresh folder, which is also set as its checkpoint folder.
+    On a cluster a machine-local folder would be lost with its executor, so a
+    missing setting is an error there.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not root and jdir.isDefined():
+        root = jdir.get()
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder; written tables and checkpoints go there")
         root = tempfile.mkdtemp(prefix="formshift-")
     if spark.sparkContext._jsc.sc().getCheckpointDir().isEmpty():
         spark.sparkContext.setCheckpointDir(root)
