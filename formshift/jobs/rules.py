@@ -101,6 +101,14 @@ def build_rule_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ops.build_rule_documents(_mappings(spark, folder), _variables(spark, folder))
 
 
+def rebuilt_rule_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the stored rule documents depart from what the mapping sheets build
+    now: rules only one side has, rules whose class moved, and rules whose value
+    pairs were edited. Review this before replacing stored rules with a rebuild."""
+    built = flatten_rule_documents(ops.build_rule_documents(_mappings(spark, folder), _variables(spark, folder)))
+    return ops.rule_drift(_rule_table(spark, folder), built)
+
+
 def tag_form(spark: SparkSession, folder: str) -> DataFrame:
     """The form code in each workbook file name."""
     files = _variables(spark, folder).select("file").distinct()

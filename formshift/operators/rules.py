@@ -299,3 +299,39 @@ def build_rule_documents(mappings: DataFrame, variables: DataFrame, built_at: Co
     classified = attach_class(joined)
     docs = nest_rules(normalize_rule_values(classified), built_at)
     return clean_text(docs)
+
+
+def rule_drift(stored: DataFrame, built: DataFrame) -> DataFrame:
+    """Compare two rule tables rule by rule: the stored (possibly hand-edited)
+    rules and the rules a fresh build produces.
+
+    Rules are keyed by (file, source, target). Each side's value pairs are
+    gathered per rule in entry and pair order (kind, both values, reversible
+    flag, note). One row per rule on either side with both classes, both pair
+    counts and a ``status``: ``stored_only``, ``built_only``,
+    ``class_changed``, ``pairs_changed`` or ``Same``. A rule holds a sheet's
+    worth of pairs at most, so gathering them per rule stays small.
+    """
+    key = ["file", "source", "target"]
+    pair = F.struct("entry_pos", "pair_pos", "kind", "source_value", "target_value", "reversible", "note")
+
+    def summary(t: DataFrame, side: str) -> DataFrame:
+        return t.where(F.col("source").isNotNull() & F.col("target").isNotNull()).groupBy(*key).agg(
+            F.min("rule_class").alias(f"{side}_class"),
+            F.array_sort(F.collect_list(F.when(F.col("pair_pos").isNotNull(), pair))).alias(f"{side}_pairs"),
+        )
+
+    joined = summary(stored, "stored").join(summary(built, "built"), key, "full_outer")
+    status = (
+        F.when(F.col("built_class").isNull(), "stored_only")
+        .when(F.col("stored_class").isNull(), "built_only")
+        .when(F.col("stored_class") != F.col("built_class"), "class_changed")
+        .when(~F.col("stored_pairs").eqNullSafe(F.col("built_pairs")), "pairs_changed")
+        .otherwise("Same")
+    )
+
+    def pair_count(side: str) -> Column:
+        n = F.when(F.col(f"{side}_class").isNotNull(), F.size(f"{side}_pairs"))
+        return n.cast("long").alias(f"{side}_pairs")
+
+    return joined.select(*key, "stored_class", "built_class", pair_count("stored"), pair_count("built"), status.alias("status"))
