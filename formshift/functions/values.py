@@ -70,8 +70,14 @@ def finite_or_null(e: str) -> str:
     return f"CASE WHEN isnan({e}) OR abs({e}) = {INFINITY} THEN NULL ELSE {e} END"
 
 
-def number_text(e: str, dtype: T.DataType) -> str:
-    """Print a value as text; whole numbers have no decimal point or exponent."""
+def number_text(e: str, dtype: T.DataType, nonfinite_null: bool = False) -> str:
+    """Print a value as text; whole numbers have no decimal point or exponent.
+
+    For floating-point values NaN and infinities fail both numeric branches and
+    reach the last one, which prints them (``NaN``, ``Infinity``) or, with
+    ``nonfinite_null``, makes them null; so the common case tests each value
+    only once or twice.
+    """
     if isinstance(dtype, T.StringType):
         return e
     if isinstance(dtype, _INTEGRAL):
@@ -82,12 +88,14 @@ def number_text(e: str, dtype: T.DataType) -> str:
             f"regexp_replace(regexp_replace(CAST(CAST({d} AS DECIMAL(38,12)) AS STRING), "
             f"{string('0+$')}, ''), {string(r'\.$')}, '')"
         )
+        last = f"CAST({d} AS STRING)"
+        if nonfinite_null:
+            last = f"CASE WHEN isnan({d}) OR abs({d}) = {INFINITY} THEN NULL ELSE {last} END"
         return (
-            f"CASE WHEN isnan({d}) OR abs({d}) = {INFINITY} THEN CAST({d} AS STRING) "
-            f"WHEN abs({d}) < {LONG_LIMIT} AND {d} = CAST(CAST({d} AS BIGINT) AS DOUBLE) "
+            f"CASE WHEN abs({d}) < {LONG_LIMIT} AND {d} = CAST(CAST({d} AS BIGINT) AS DOUBLE) "
             f"THEN CAST(CAST({d} AS BIGINT) AS STRING) "
             f"WHEN abs({d}) < 1.0E25D THEN {fractional} "
-            f"ELSE CAST({d} AS STRING) END"
+            f"ELSE {last} END"
         )
     if isinstance(dtype, T.DecimalType):
         return f"regexp_replace(regexp_replace(CAST({e} AS STRING), {string(r'(\.\d*?)0+$')}, '$1'), {string(r'\.$')}, '')"
@@ -99,7 +107,7 @@ def value_text(e: str, dtype: T.DataType, tokens=MISSING_TOKENS) -> str:
     if isinstance(dtype, T.StringType):
         return null_if_missing(e, tokens)
     if isinstance(dtype, _FLOATING):
-        return number_text(finite_or_null(e), dtype)
+        return number_text(e, dtype, nonfinite_null=True)
     return number_text(e, dtype)
 
 
