@@ -8,6 +8,35 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Settings for large inputs on a cluster. AQE re-plans joins from runtime
+# sizes, merges small shuffle partitions and splits skewed ones (a centre or
+# project holding a large share of rows); scans are cut into 256 MB splits so
+# tasks stay well inside executor memory. Broadcasts are left to AQE's runtime
+# size check, bounded by the threshold below.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
+
+
+def configure(builder: SparkSession.Builder, conf: dict | None = None) -> SparkSession.Builder:
+    """Apply :data:`CLUSTER_CONF` (or ``conf``) to a session builder. The
+    cluster's own ``spark.checkpoint.dir`` names the shared folder for written
+    tables and checkpoints; it must be set there."""
+    for k, v in (conf or CLUSTER_CONF).items():
+        builder = builder.config(k, v)
+    return builder
+
+
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "formshift") -> SparkSession:
     """A local session for development and tests (no web UI, UTC time)."""
     builder = (
