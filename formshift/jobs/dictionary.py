@@ -10,8 +10,8 @@ from pyspark.sql import types as T
 
 from formshift.functions.choices import default_choices as default_choices_col
 from formshift.operators import dictionary as D
-from formshift.plans.audit import audit_drift, audit_report, audit_report_table
-from formshift.plans.compare import LINE_COLUMNS, compare_releases, compare_report, report_table
+from formshift.plans.audit import audit_drift, audit_report
+from formshift.plans.compare import LINE_COLUMNS, compare_releases, compare_report
 from formshift.session import new_run_path
 from formshift.sources import DICTIONARY_COLUMNS, load_table, names_from_table, read_dictionary as read_csv
 from formshift.sources import write_dictionary_files, write_report as write_sections

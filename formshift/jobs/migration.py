@@ -25,10 +25,19 @@ def _rule_table(spark, folder):
     return flatten_rule_documents(load_table(spark, folder, "rule_documents"))
 
 
+# Most names an output-order list may hold; the list becomes the output schema.
+MAX_OUTPUT_COLUMNS = 100_000
+# Most distinct load years split into upload batches.
+MAX_LOAD_YEARS = 1_000
+
+
 def output_order(spark: SparkSession, folder: str) -> list:
     """Output column names (lower-case) in list order; a list of names is schema metadata."""
     names = names_from_table(load_table(spark, folder, "name_lists").where(F.col("list_name") == "output_order"))
-    return [r["name"] for r in sorted(names.select("line_no", "name").collect(), key=lambda r: r["line_no"])]
+    rows = names.select("line_no", "name").limit(MAX_OUTPUT_COLUMNS + 1).collect()
+    if len(rows) > MAX_OUTPUT_COLUMNS:
+        raise ValueError(f"more than {MAX_OUTPUT_COLUMNS} names in the output order")
+    return [r["name"] for r in sorted(rows, key=lambda r: r["line_no"])]
 
 
 def apply_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +95,10 @@ def latest_visit_submissions(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_batches(visits: DataFrame, batches: int = 4) -> list:
     """Split uploads into arrival batches: contiguous ranges of load year."""
-    years = sorted(r[0] for r in visits.select(F.year("received_at")).distinct().collect())
+    found = visits.select(F.year("received_at")).distinct().limit(MAX_LOAD_YEARS + 1).collect()
+    if len(found) > MAX_LOAD_YEARS:
+        raise ValueError(f"more than {MAX_LOAD_YEARS} load years")
+    years = sorted(r[0] for r in found)
     size = max(1, -(-len(years) // batches))
     return [years[i : i + size] for i in range(0, len(years), size)]
 

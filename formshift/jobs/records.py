@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from formshift.functions.values import ident
+from formshift.jobs.migration import output_order
 from formshift.operators import records as ops
 from formshift.operators import recode as R
 from formshift.plans.migrate import cascade_nulls as cascade, fill_defaults as defaults
 from formshift.plans.migrate import prepare_records, select_ordered as ordered
 from formshift.profile import REPEATING_GROUPS, study_profile
 from formshift.session import new_run_path
-from formshift.sources import load_table, names_from_table, read_records_text, records_from_table, write_records as write_csv
+from formshift.sources import load_table, read_records_text, records_from_table, write_records as write_csv
 
 KEEP = ("record_id", "received_at")
 SHOWN = (
@@ -63,8 +63,7 @@ def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_ordered(spark: SparkSession, folder: str) -> DataFrame:
     """The record columns named in the output-order list, in list order."""
-    names = names_from_table(load_table(spark, folder, "name_lists").where(F.col("list_name") == "output_order"))
-    order = [r["name"] for r in names.orderBy("line_no").select("name").collect()]
+    order = output_order(spark, folder)
     return ordered(ops.normalize_names(visits(spark, folder)), order, keep=KEEP)
 
 
