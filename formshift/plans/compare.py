@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from formshift.functions.compare import CURRENT_INSTANCE
 from formshift.operators import dictionary as D
@@ -48,7 +49,7 @@ def compare_releases(
     numbered = D.add_position(rows)
     kept = D.filter_curated(numbered, curated)
     pairs = D.release_pairs(kept)
-    cols = (*LINE_COLUMNS, "Index")
+    cols = (*rows.columns, "Index")
     counts = D.key_counts(D.release_pairs(D.filter_curated(rows.select(D.PROJECT, D.RELEASE, D.KEY), curated)))
     lines = D.keyed_lines(pairs, fields, ignore_text, counts=counts)
     other = F.when(F.col("side") == "prior", F.col("n_new")).otherwise(F.col("n_prior"))
@@ -174,3 +175,45 @@ def compare_report(
     ).otherwise(F.array().cast(_REPORT_ROWS))
     rows_out = F.filter(F.concat(own, diffs), lambda x: x.isNotNull())
     return lines.select(F.inline(rows_out))
+
+
+def compare_dictionaries(
+    prior: DataFrame,
+    new: DataFrame,
+    curated: DataFrame | None = None,
+    fields=None,
+    ignore_text=CURRENT_INSTANCE,
+    ignore_keys=(),
+) -> dict:
+    """Compare two dictionaries given as their own tables (two files' lines),
+    returning the sections of :func:`compare_releases`.
+
+    Both need ``variable_field_name`` and ``row_pos`` (the line's position in
+    its file, as :func:`formshift.sources.read_dictionary` gives with
+    ``positions=True``). Columns are reconciled first: a column only the prior
+    has is dropped if it holds no value and is an error otherwise; a column only
+    the new one has is compared with null. The sides are set by the
+    arguments: ``release`` becomes ``1`` (prior) and ``2`` (new), and without a
+    ``project_id`` column both get project 0. ``fields`` defaults to every text
+    column of the new dictionary but the key and ``release``.
+    """
+    prior_only = [c for c in prior.columns if c not in new.columns]
+    if prior_only:
+        counts = prior.agg(*[F.count(F.col(c)).alias(c) for c in prior_only]).first()
+        filled = [c for c in prior_only if counts[c]]
+        if filled:
+            raise ValueError(f"columns only the prior dictionary has hold values: {filled}")
+        prior = prior.drop(*prior_only)
+    for f in new.schema.fields:
+        if f.name not in prior.columns:
+            prior = prior.withColumn(f.name, F.lit(None).cast(f.dataType))
+    sides = []
+    for df, release in ((prior, "1"), (new, "2")):
+        if D.PROJECT not in df.columns:
+            df = df.withColumn(D.PROJECT, F.lit(0).cast("long"))
+        sides.append(df.withColumn(D.RELEASE, F.lit(release)))
+    rows = sides[0].unionByName(sides[1].select(*sides[0].columns))
+    if fields is None:
+        skip = {D.PROJECT, D.RELEASE, D.KEY, "row_pos"}
+        fields = [f.name for f in new.schema.fields if f.name not in skip and isinstance(f.dataType, T.StringType)]
+    return compare_releases(rows, curated, fields, ignore_text, ignore_keys)

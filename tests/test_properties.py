@@ -140,3 +140,29 @@ def test_hot_variable_is_spread_and_reported_as_repeated(spark):
     assert "__salt" in plan
     got = keyed.groupBy("variable_field_name", "n_prior", "n_new", "status").count().collect()
     assert {tuple(r) for r in got} == {("hot", 3000, 1, None, 3001), ("a", 1, 1, "DIFFERENT", 2)}
+
+
+def test_two_dictionary_tables_compare_with_reconciled_columns(spark):
+    import pytest
+
+    from formshift.plans.compare import compare_dictionaries
+
+    prior = spark.createDataFrame(
+        [(1, "a", "A", None), (2, "old", "gone", None), (3, "b", "B", None)],
+        "row_pos long, variable_field_name string, field_label string, legacy string",
+    )
+    new = spark.createDataFrame(
+        [(1, "a", "A", None), (2, "b", "B", "note"), (3, "new", "added", None)],
+        "row_pos long, variable_field_name string, field_label string, field_note string",
+    )
+    out = compare_dictionaries(prior, new)
+    assert {(r["variable_field_name"], r["status"]) for r in out["status"].collect()} == {("a", "Same"), ("b", "DIFFERENT")}
+    assert {(r["Variable"], r["Field"], r["PriorDict"], r["NewDict"]) for r in out["differences"].collect()} == {
+        ("b", "field_note", None, "note")
+    }
+    assert {(r["side"], r["variable_field_name"], r["Index"]) for r in out["unmatched"].collect()} == {
+        ("prior", "old", 2), ("new", "new", 3)
+    }
+    filled = prior.withColumn("legacy", F.lit("x"))
+    with pytest.raises(ValueError):
+        compare_dictionaries(filled, new)
