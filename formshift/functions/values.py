@@ -84,10 +84,8 @@ def number_text(e: str, dtype: T.DataType, nonfinite_null: bool = False) -> str:
         return f"CAST({e} AS STRING)"
     if isinstance(dtype, _FLOATING):
         d = f"CAST({e} AS DOUBLE)"
-        fractional = (
-            f"regexp_replace(regexp_replace(CAST(CAST({d} AS DECIMAL(38,12)) AS STRING), "
-            f"{string('0+$')}, ''), {string(r'\.$')}, '')"
-        )
+        # Twelve decimals, then trailing zeros and a bare point removed.
+        fractional = f"regexp_replace(CAST(CAST({d} AS DECIMAL(38,12)) AS STRING), {string(r'\.?0+$')}, '')"
         last = f"CAST({d} AS STRING)"
         if nonfinite_null:
             last = f"CASE WHEN isnan({d}) OR abs({d}) = {INFINITY} THEN NULL ELSE {last} END"
