@@ -12,7 +12,7 @@ from formshift.plans.core import CORE_OUTPUT, core_rule_table, migrate_core
 from formshift.profile import REPEATING_GROUPS, study_profile
 from formshift.session import new_run_path
 from formshift.sources import flatten_rule_documents, load_table, names_from_table, read_records_text, write_records
-from formshift.streaming import migrate_stream
+from formshift.streaming import migrate_stream, upsert_stream
 
 KEEP = ("record_id", "received_at")
 
@@ -117,6 +117,25 @@ def upsert_migrated_visits(spark: SparkSession, folder: str) -> DataFrame:
     return store.read().select(*KEEP, *CORE_OUTPUT)
 
 
+def upsert_migrated_visits_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed store of migrated visits kept current by a stream of uploads:
+    each micro-batch is migrated under the core rules and merged by record id."""
+    visits = _visits(spark, folder)
+    run = new_run_path(spark, "migrated_store_stream")
+    store = VersionedStore(spark, f"{run}/store")
+    query = upsert_stream(
+        spark,
+        folder,
+        visits.schema,
+        migrate_core,
+        store,
+        checkpoint_path=f"{run}/checkpoint",
+        glob="visit_forms.parquet",
+    )
+    query.awaitTermination()
+    return store.read().select(*KEEP, *CORE_OUTPUT)
+
+
 def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which rules can run: does every source column a rule names exist in the records?"""
     profile = study_profile()
@@ -217,3 +236,6 @@ SELECT file, rule_class, CAST(rule_pos AS BIGINT) AS rule_pos, source, CAST(len(
               ELSE list_contains(c, n) END)), false) AS present
 FROM parts
 """
+
+# The streamed store ends the same as merging every upload once.
+UPSERT_MIGRATED_VISITS_STREAM_SQL = UPSERT_MIGRATED_VISITS_SQL

@@ -1,5 +1,5 @@
 """Structured Streaming versions of the migration."""
 
-from formshift.streaming.visits import migrate_stream
+from formshift.streaming.visits import migrate_stream, upsert_stream
 
-__all__ = ["migrate_stream"]
+__all__ = ["migrate_stream", "upsert_stream"]

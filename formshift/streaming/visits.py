@@ -56,3 +56,37 @@ def migrate_stream(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def upsert_stream(
+    spark: SparkSession,
+    source_folder: str,
+    schema: T.StructType,
+    migrate,
+    store,
+    checkpoint_path: str,
+    glob: str = "*.parquet",
+    files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep a keyed store current as uploads arrive.
+
+    Each micro-batch of uploaded rows goes through ``migrate`` (a function of a
+    DataFrame) and is merged into ``store`` (a
+    :class:`formshift.operators.visits.VersionedStore`): a newer submission
+    replaces the stored row, older or repeated ones change nothing. Because a
+    merge is idempotent, a batch replayed after a restart from the checkpoint
+    leaves the store as it was, so the store ends exactly as if every row had
+    been merged once.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    uploads = reader.parquet(source_folder)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        store.merge(migrate(batch))
+
+    writer = uploads.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()

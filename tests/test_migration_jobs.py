@@ -8,6 +8,7 @@ CASES = [
     ("migrate_core_visits_stream", J.migrate_core_visits_stream, J.MIGRATE_CORE_VISITS_STREAM_SQL),
     ("latest_visit_submissions", J.latest_visit_submissions, J.LATEST_VISIT_SUBMISSIONS_SQL),
     ("upsert_migrated_visits", J.upsert_migrated_visits, J.UPSERT_MIGRATED_VISITS_SQL),
+    ("upsert_migrated_visits_stream", J.upsert_migrated_visits_stream, J.UPSERT_MIGRATED_VISITS_STREAM_SQL),
     ("rule_coverage", J.rule_coverage, J.RULE_COVERAGE_SQL),
 ]
 
@@ -17,3 +18,31 @@ CASES = [
 def test_migration_job_matches_sql(spark, request, which, name, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_streamed_upsert_over_several_uploads_and_a_replay(spark, odd):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from formshift.operators.visits import VersionedStore
+    from formshift.plans.core import CORE_OUTPUT, migrate_core
+    from formshift.sources import load_table
+    from formshift.streaming import upsert_stream
+
+    visits = load_table(spark, odd, "visit_forms")
+    run = tempfile.mkdtemp(prefix="run-upsert-")
+    uploads = os.path.join(run, "uploads")
+    # Uploads arrive as separate files, newest load years first, so corrections
+    # often come before the rows they replace.
+    years = sorted((r[0] for r in visits.select(F.year("received_at")).distinct().collect()), reverse=True)
+    for i, chunk in enumerate([years[k::3] for k in range(3)]):
+        visits.where(F.year("received_at").isin(*chunk)).coalesce(1).write.parquet(os.path.join(uploads, f"part{i}"))
+    store = VersionedStore(spark, os.path.join(run, "store"))
+    keep = ("record_id", "received_at")
+    for checkpoint in ("first", "replay"):
+        upsert_stream(spark, os.path.join(uploads, "*"), visits.schema, migrate_core, store, os.path.join(run, checkpoint),
+                      files_per_trigger=1).awaitTermination()
+        assert_same(store.read().select(*keep, *CORE_OUTPUT), odd, J.UPSERT_MIGRATED_VISITS_SQL)
+    assert len(store._commits()) >= 6
