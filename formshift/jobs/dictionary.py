@@ -14,7 +14,8 @@ from formshift.plans.audit import audit_drift, audit_report
 from formshift.plans.compare import LINE_COLUMNS, compare_releases, compare_report
 from formshift.session import new_run_path
 from formshift.sources import DICTIONARY_COLUMNS, load_table, names_from_table, read_dictionary as read_csv
-from formshift.sources import write_dictionary_files, write_report as write_sections
+from formshift.sources import write_dictionary_files
+from formshift.sources.reports import write_report_table
 
 
 def _rows(spark, folder):
@@ -159,25 +160,29 @@ def audit_rule_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_report(spark: SparkSession, folder: str, run_date: str | None = None) -> DataFrame:
-    """Comparison and audit sections stored as dated tables, audits split by form.
+    """The comparison and audit reports stored as dated tables, split by
+    section and run date, the audit also by form.
 
-    Returns, per written section and partition, the number of rows stored.
+    Each report is built in one pass and written in one job, so the dictionary
+    is not re-read per section. Returns, per written section and partition,
+    the number of rows stored.
     """
     run_date = run_date or _dt.date.today().isoformat()
     rows = _rows(spark, folder)
-    comparison = compare_releases(rows)
-    audit = audit_drift(load_table(spark, folder, "target_fields"), rows)
-    sections = {f"comparison_{k}": v for k, v in comparison.items()}
-    sections.update({f"audit_{k}": v for k, v in audit.items()})
     path = new_run_path(spark, "reports")
-    written = write_sections(sections, path, run_date)
+    written = {
+        "comparison": write_report_table(compare_report(rows), f"{path}/comparison", run_date),
+        "audit": write_report_table(audit_report(load_table(spark, folder, "target_fields"), rows), f"{path}/audit", run_date),
+    }
     out = None
     for name, p in written.items():
         back = spark.read.parquet(p)
         form = F.col("form") if "form" in back.columns else F.lit(None).cast("string")
-        part = back.groupBy(F.col("run_date").cast("string").alias("run_date"), form.alias("form")).agg(
-            F.count(F.lit(1)).alias("rows")
-        ).select(F.lit(name).alias("section"), "run_date", "form", "rows")
+        part = back.groupBy(
+            F.concat(F.lit(f"{name}_"), F.col("section")).alias("section"),
+            F.col("run_date").cast("string").alias("run_date"),
+            form.alias("form"),
+        ).agg(F.count(F.lit(1)).alias("rows"))
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -12,7 +12,8 @@ from formshift.sources.rules import (
 from formshift.sources.records import read_records, records_from_table, write_records, read_records_text
 from formshift.sources.dictionary import DICTIONARY_COLUMNS, read_dictionary, write_dictionary_files
 from formshift.sources.name_lists import read_name_list, names_from_table
-from formshift.sources.reports import write_report
+from formshift.sources.reports import write_report, write_report_table
+from formshift.sources.workbooks import read_workbooks
 
 __all__ = [
     "DICTIONARY_COLUMNS",
@@ -31,5 +32,7 @@ __all__ = [
     "write_dictionary_files",
     "write_records",
     "write_report",
+    "write_report_table",
+    "read_workbooks",
     "write_rules",
 ]

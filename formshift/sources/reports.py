@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,3 +23,22 @@ def write_report(sections: dict, path: str, run_date: str, fmt: str = "parquet",
         writer.save(target)
         out[name] = target
     return out
+
+
+def write_report_table(
+    table: DataFrame, path: str, run_date: str, by=("section",), fmt: str = "parquet", mode: str = "append"
+) -> str:
+    """Write a long report table (one row per report row, a ``section`` column
+    naming its section) in one pass, split by ``by`` columns, then
+    ``run_date`` and, where the table has one, ``form``. Each section lands in
+    its own folder, so a reader of one section reads only its files.
+    Returns the written path.
+    """
+    df = table.withColumn("run_date", F.lit(run_date))
+    parts = [*by, "run_date"] + (["form"] if "form" in df.columns else [])
+    writer = df.write.mode(mode).partitionBy(*parts).format(fmt)
+    if fmt == "csv":
+        writer = writer.option("header", True).option("escape", '"')
+    target = path.rstrip("/")
+    writer.save(target)
+    return target
