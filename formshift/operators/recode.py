@@ -255,7 +255,6 @@ def match_columns(sources, values, how: str, value, prev: str | None = None) ->
     return _fill(prev, f"CASE WHEN {op.join(tests)} THEN {_value(value)} END")
 
 
-_FORMULA_OK = re.compile(r"^[\sA-Za-z0-9_.+\-*/()]+$")
 _IDENT = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
 
 
@@ -264,14 +263,46 @@ def formula_columns(formula: str):
     return [n.lower() for n in _IDENT.findall(formula.replace("–", "-"))]
 
 
+_TOKEN = re.compile(r"\s*(?:(\d+(?:\.\d+)?)|([A-Za-z_][A-Za-z0-9_]*)|([-+*/])|(\()|(\)))")
+
+
 def formula_sql(formula: str) -> str | None:
     """Column arithmetic from a small formula text: column names, numbers,
     ``+ - * /`` and parentheses only (an en dash means minus). Names are read
-    as numbers. Returns ``None`` for anything else."""
+    as numbers. Returns ``None`` for anything else, including calls, two
+    operands in a row and unbalanced parentheses, so a bad formula skips its
+    rule instead of failing the projection."""
     text = formula.replace("–", "-").strip()
-    if not text or not _FORMULA_OK.match(text) or "--" in text or "/*" in text or "*/" in text:
+    out, pos, depth, want_operand = [], 0, 0, True
+    while pos < len(text):
+        m = _TOKEN.match(text, pos)
+        if not m or m.end() == pos:
+            return None
+        pos = m.end()
+        number, name, op, opening, closing = m.groups()
+        if number or name:
+            if not want_operand:
+                return None
+            out.append(number if number else f"try_cast({ident(name.lower())} AS DOUBLE)")
+            want_operand = False
+        elif opening:
+            if not want_operand:
+                return None
+            out.append("(")
+            depth += 1
+        elif closing:
+            if want_operand or depth == 0:
+                return None
+            out.append(")")
+            depth -= 1
+        elif op:
+            if want_operand and op != "-":
+                return None
+            out.append(f" {op} ")
+            want_operand = True
+    if want_operand or depth != 0 or not out:
         return None
-    return "(" + _IDENT.sub(lambda m: f"try_cast({ident(m.group(0).lower())} AS DOUBLE)", text) + ")"
+    return "(" + "".join(out) + ")"
 
 
 def derive_gated(value: str, src: Source, gate: Source, sentinel=(9999, 999), prev: str | None = None) -> str:

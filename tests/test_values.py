@@ -42,3 +42,33 @@ def test_zero_pad(spark):
     df = spark.createDataFrame([(v,) for v in (40.0, 2.5, 3.5, -5.0, 1234.0, math.nan, None)], "x double")
     got = [r[0] for r in df.selectExpr(f"{zero_pad('x')} AS t").collect()]
     assert got == ["040", "002", "004", "-05", "1234", None, None]
+
+
+@pytest.mark.parametrize(
+    "formula,ok",
+    [
+        ("PDYR – BIRTHYR", True),
+        ("(A - B) / 2", True),
+        ("-A + 3.5", True),
+        ("A -- B", True),
+        ("PDYR (BIRTHYR)", False),
+        ("2PDYR", False),
+        ("abs(A)", False),
+        ("A /* x */", False),
+        ("(A - B", False),
+        ("A - B)", False),
+        ("A B", False),
+        ("", False),
+        ("A; DROP", False),
+    ],
+)
+def test_formulas_admit_only_arithmetic(spark, formula, ok):
+    from formshift.operators.recode import formula_sql
+
+    sql = formula_sql(formula)
+    assert (sql is not None) == ok
+    if ok:
+        # Every admitted formula parses and evaluates over numeric columns.
+        df = spark.createDataFrame([(10.0, 4.0, 2000.0, 1950.0)], "a double, b double, pdyr double, birthyr double")
+        assert df.selectExpr(f"{sql} AS v").count() == 1
+        assert "--" not in sql
