@@ -113,7 +113,11 @@ def upsert_migrated_visits(spark: SparkSession, folder: str) -> DataFrame:
     migrated = migrate_core(visits)
     store = VersionedStore(spark, new_run_path(spark, "migrated_store"))
     for years in upload_batches(visits):
-        store.merge(migrated.where(F.year("received_at").isin(*years)))
+        # A range of load times (years in the session time zone), which the
+        # Parquet scan can use to skip row groups.
+        start = F.to_timestamp(F.lit(f"{years[0]:04d}-01-01 00:00:00"))
+        end = F.to_timestamp(F.lit(f"{years[-1] + 1:04d}-01-01 00:00:00"))
+        store.merge(migrated.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
     return store.read().select(*KEEP, *CORE_OUTPUT)
 
 
