@@ -93,6 +93,12 @@ def latest_visit_submissions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _store_buckets(spark: SparkSession) -> int:
+    """Buckets of a migrated-visit store: one per task slot, so a merge that
+    touches every bucket still keeps every core busy."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 def upload_batches(visits: DataFrame, batches: int = 4) -> list:
     """Split uploads into arrival batches: contiguous ranges of load year."""
     found = visits.select(F.year("received_at")).distinct().limit(MAX_LOAD_YEARS + 1).collect()
@@ -111,7 +117,7 @@ def upsert_migrated_visits(spark: SparkSession, folder: str) -> DataFrame:
     """
     visits = _visits(spark, folder)
     migrated = migrate_core(visits)
-    store = VersionedStore(spark, new_run_path(spark, "migrated_store"))
+    store = VersionedStore(spark, new_run_path(spark, "migrated_store"), buckets=_store_buckets(spark))
     for years in upload_batches(visits):
         # A range of load times (years in the session time zone), which the
         # Parquet scan can use to skip row groups.
@@ -126,7 +132,7 @@ def upsert_migrated_visits_stream(spark: SparkSession, folder: str) -> DataFrame
     each micro-batch is migrated under the core rules and merged by record id."""
     visits = _visits(spark, folder)
     run = new_run_path(spark, "migrated_store_stream")
-    store = VersionedStore(spark, f"{run}/store")
+    store = VersionedStore(spark, f"{run}/store", buckets=_store_buckets(spark))
     query = upsert_stream(
         spark,
         folder,

@@ -26,23 +26,40 @@ def latest_submissions(df: DataFrame, key: str = "record_id", order: str = "rece
 class VersionedStore:
     """A table keyed by one column, merged batch by batch.
 
-    Each merge writes a complete new version folder and then a commit marker;
-    readers take the highest committed version, so a failed merge leaves the
-    previous version intact and a rerun is safe. The merge shuffles on the
-    key, so each version's files are clustered by key.
+    Rows live in ``buckets`` hash buckets of the key. A merge rewrites only the
+    buckets its batch touches: it reads those buckets' current files, keeps the
+    latest row per key among them and the batch, and writes them into a new
+    version folder. A version's manifest lists, for every bucket, the folder
+    holding its current files, so untouched buckets are carried over without
+    being read or written. A small batch against a large store therefore costs
+    a few buckets, not a full rewrite.
+
+    The manifest is written last and is the commit: readers take the highest
+    committed version, so a failed merge leaves the previous version intact,
+    and since a merge is idempotent a rerun is safe.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str = "record_id", order: str = "received_at"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: str = "record_id",
+        order: str = "received_at",
+        buckets: int = 256,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
+        self.buckets = buckets
 
-    def _commits(self) -> list:
+    def _fs(self, path: str):
         jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/_commits")
-        fs = p.getFileSystem(conf)
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _commits(self) -> list:
+        p, fs = self._fs(f"{self.path}/_commits")
         if not fs.exists(p):
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("v"))
@@ -51,22 +68,42 @@ class VersionedStore:
         commits = self._commits()
         return commits[-1] if commits else None
 
+    def _manifest(self, version: str | None) -> dict:
+        """Bucket -> folder of its current files, for a committed version."""
+        if version is None:
+            return {}
+        rows = self.spark.read.json(f"{self.path}/_commits/{version}").collect()
+        return {int(r["bucket"]): r["folder"] for r in rows}
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
     def read(self, schema=None) -> DataFrame | None:
-        v = self.current_version()
-        if v is None:
+        manifest = self._manifest(self.current_version())
+        if not manifest:
             return None
-        return self.spark.read.parquet(f"{self.path}/{v}")
+        return self.spark.read.parquet(*sorted(set(manifest.values())))
 
     def merge(self, batch: DataFrame) -> str:
         """Merge a batch: a newer submission replaces the stored row; older or
         repeated ones change nothing. Returns the new version name."""
-        current = self.read()
-        incoming = latest_submissions(batch, self.key, self.order)
-        combined = incoming if current is None else current.unionByName(incoming.select(*current.columns))
-        merged = latest_submissions(combined, self.key, self.order)
+        manifest = self._manifest(self.current_version())
+        incoming = latest_submissions(batch, self.key, self.order).withColumn("__bucket", self._bucket())
+        touched = [r[0] for r in incoming.select("__bucket").distinct().collect()]
         version = f"v{len(self._commits()) + 1:08d}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("errorifexists").parquet(f"{self.path}/{version}")
-        self.spark.createDataFrame([(version,)], "version string").coalesce(1).write.mode("errorifexists").json(
+        if touched:
+            old = [manifest[b] for b in touched if b in manifest]
+            combined = incoming
+            if old:
+                stored = self.spark.read.parquet(*sorted(set(old))).withColumn("__bucket", self._bucket())
+                combined = stored.unionByName(incoming.select(*stored.columns))
+            merged = latest_submissions(combined, self.key, self.order)
+            merged.repartition("__bucket").write.mode("errorifexists").partitionBy("__bucket").parquet(
+                f"{self.path}/{version}"
+            )
+            manifest.update({b: f"{self.path}/{version}/__bucket={b}" for b in touched})
+        rows = [(b, f) for b, f in sorted(manifest.items())]
+        self.spark.createDataFrame(rows, "bucket int, folder string").coalesce(1).write.mode("errorifexists").json(
             f"{self.path}/_commits/{version}"
         )
         return version

@@ -39,10 +39,34 @@ def test_streamed_upsert_over_several_uploads_and_a_replay(spark, odd):
     years = sorted((r[0] for r in visits.select(F.year("received_at")).distinct().collect()), reverse=True)
     for i, chunk in enumerate([years[k::3] for k in range(3)]):
         visits.where(F.year("received_at").isin(*chunk)).coalesce(1).write.parquet(os.path.join(uploads, f"part{i}"))
-    store = VersionedStore(spark, os.path.join(run, "store"))
+    store = VersionedStore(spark, os.path.join(run, "store"), buckets=16)
     keep = ("record_id", "received_at")
     for checkpoint in ("first", "replay"):
         upsert_stream(spark, os.path.join(uploads, "*"), visits.schema, migrate_core, store, os.path.join(run, checkpoint),
                       files_per_trigger=1).awaitTermination()
         assert_same(store.read().select(*keep, *CORE_OUTPUT), odd, J.UPSERT_MIGRATED_VISITS_SQL)
     assert len(store._commits()) >= 6
+
+
+def test_small_merge_rewrites_only_the_buckets_it_touches(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from formshift.operators.visits import VersionedStore
+
+    t0, t1 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
+    base = spark.createDataFrame([(i, t0, f"v{i}") for i in range(200)], "record_id long, received_at timestamp, v string")
+    store = VersionedStore(spark, tempfile.mkdtemp(prefix="run-store-"), buckets=16)
+    first = store.merge(base)
+    assert len(os.listdir(os.path.join(store.path, first))) >= 16
+    # One corrected record and one stale copy of another.
+    second = store.merge(spark.createDataFrame([(7, t1, "new"), (8, dt.datetime(2019, 1, 1), "old")],
+                                               "record_id long, received_at timestamp, v string"))
+    written = [d for d in os.listdir(os.path.join(store.path, second)) if d.startswith("__bucket=")]
+    assert 1 <= len(written) <= 2
+    rows = {r["record_id"]: r["v"] for r in store.read().collect()}
+    assert len(rows) == 200 and rows[7] == "new" and rows[8] == "v8"
+    # Merging the same batch again changes nothing.
+    store.merge(spark.createDataFrame([(7, t1, "new")], "record_id long, received_at timestamp, v string"))
+    assert {r["record_id"]: r["v"] for r in store.read().collect()} == rows
