@@ -70,3 +70,37 @@ def test_small_merge_rewrites_only_the_buckets_it_touches(spark):
     # Merging the same batch again changes nothing.
     store.merge(spark.createDataFrame([(7, t1, "new")], "record_id long, received_at timestamp, v string"))
     assert {r["record_id"]: r["v"] for r in store.read().collect()} == rows
+
+
+def test_stream_restart_from_checkpoint_neither_loses_nor_repeats_rows(spark, odd):
+    import os
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from formshift.plans.core import CORE_OUTPUT, core_rule_table
+    from formshift.sources import load_table
+    from formshift.streaming import migrate_stream
+
+    visits = load_table(spark, odd, "visit_forms")
+    run = tempfile.mkdtemp(prefix="run-stream-")
+    uploads, sink, checkpoint = (os.path.join(run, n) for n in ("uploads", "table", "checkpoint"))
+    parity = F.col("record_id") % 3
+    keep = ("record_id", "received_at")
+
+    def upload(i):
+        visits.where(parity == i).coalesce(1).write.parquet(os.path.join(uploads, f"part{i}"))
+
+    def run_stream():
+        migrate_stream(spark, os.path.join(uploads, "*"), visits.schema, core_rule_table(spark), sink, checkpoint,
+                       keep=keep, output=CORE_OUTPUT, files_per_trigger=1).awaitTermination()
+
+    upload(0)
+    upload(1)
+    run_stream()
+    first = spark.read.parquet(sink).count()
+    upload(2)
+    run_stream()
+    run_stream()
+    assert first < visits.count()
+    assert_same(spark.read.parquet(sink).select(*keep, *CORE_OUTPUT), odd, J.MIGRATE_CORE_VISITS_SQL)
