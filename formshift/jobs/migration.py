@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formshift.operators.rules import resolve_aliases
+from formshift.operators.records import fill_rates
 from formshift.operators.visits import VersionedStore, latest_submissions
 from formshift.plans import migrate as M
 from formshift.plans.core import CORE_OUTPUT, core_rule_table, migrate_core
@@ -146,6 +147,16 @@ def upsert_migrated_visits_stream(spark: SparkSession, folder: str) -> DataFrame
     return store.read().select(*KEEP, *CORE_OUTPUT)
 
 
+def migration_fill_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """For each centre and migrated target column: how many visits the centre
+    has and how many of them the migration gave a value. A target that is
+    empty everywhere points at a rule that never fires; one empty at a single
+    centre points at data that centre sends differently."""
+    out = M.migrate(_visits(spark, folder), _rule_table(spark, folder), output_order(spark, folder),
+                    keep=("record_id", "adc_cntr_id"))
+    return fill_rates(out.drop("record_id"), ["adc_cntr_id"])
+
+
 def rule_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which rules can run: does every source column a rule names exist in the records?"""
     profile = study_profile()

@@ -79,3 +79,33 @@ def test_report_tables_hold_every_section_row(spark, odd):
     assert {k: v for k, v in want.items() if v} == got
     # Audit sections are split by form as well as by date.
     assert any(r["form"] is not None for r in written if r["section"].startswith("audit_"))
+
+
+def test_fill_rates_match_a_brute_force_count(spark):
+    from collections import Counter
+
+    from formshift.operators.records import fill_rates
+
+    # Centre 43 holds most rows; values include nulls and empty text.
+    rows = [(43, "a" if i % 3 else None, None if i % 5 else "") for i in range(300)]
+    rows += [(7, None, "x"), (7, "b", None), (None, "c", "y")]
+    df = spark.createDataFrame(rows, "centre long, t1 string, `t.2` string")
+    got = {(r["centre"], r["column"]): (r["rows"], r["filled"]) for r in fill_rates(df, ["centre"]).collect()}
+    total = Counter(c for c, _, _ in rows)
+    want = {}
+    for i, col in ((1, "t1"), (2, "t.2")):
+        filled = Counter(r[0] for r in rows if r[i] is not None)
+        for c in total:
+            want[(c, col)] = (total[c], filled.get(c, 0))
+    assert got == want
+
+
+def test_migration_fill_rates_cover_every_centre_and_target(spark, odd):
+    out = MJ.migration_fill_rates(spark, odd)
+    visits = load_table(spark, odd, "visit_forms")
+    centres = visits.select("ADC_CNTR_ID").distinct().count()
+    targets = len(MJ.migrate_visits(spark, odd).columns) - 2
+    assert out.count() == centres * targets
+    rows = {r["adc_cntr_id"]: r["rows"] for r in out.select("adc_cntr_id", "rows").distinct().collect()}
+    assert sum(rows.values()) == visits.count()
+    assert out.where("filled > rows").count() == 0
