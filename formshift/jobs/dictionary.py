@@ -144,6 +144,13 @@ def audit_drift_differences(spark: SparkSession, folder: str) -> DataFrame:
     return audit_drift(load_table(spark, folder, "target_fields"), _rows(spark, folder))["differences"]
 
 
+def release_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per project, the release pair compared and how many variables were
+    added, removed, changed, unchanged or repeated: the headline of a
+    comparison report."""
+    return D.release_summary(_pairs(spark, folder))
+
+
 def compare_dictionary_releases(spark: SparkSession, folder: str) -> DataFrame:
     """The comparison report of each project's latest two releases, curated variables only."""
     return compare_report(_rows(spark, folder), _curated(spark, folder))
@@ -420,3 +427,25 @@ UNION ALL
 SELECT project_id, file, form, variable, 'response_labels', response_labels, d_labels
 FROM grid WHERE coalesce(response_labels, '') <> coalesce(d_labels, '')
 """
+
+RELEASE_SUMMARY_SQL = f"""
+WITH {_PAIRS_CTE},
+kinds AS (
+  SELECT c.project_id,
+         CASE WHEN c.np = 0 THEN 'added' WHEN c.nn = 0 THEN 'removed'
+              WHEN NOT (c.np = 1 AND c.nn = 1) THEN 'repeated'
+              WHEN b.status = 'DIFFERENT' THEN 'changed' ELSE 'unchanged' END AS kind
+  FROM counts c
+  LEFT JOIN (SELECT project_id, variable_field_name, {_STATUS_SQL} AS status FROM both_sides) b
+    ON b.project_id = c.project_id AND b.variable_field_name = c.variable_field_name
+)
+SELECT r.project_id, r.prior_release, r.new_release,
+       count(*) FILTER (WHERE kind = 'added') AS added, count(*) FILTER (WHERE kind = 'removed') AS removed,
+       count(*) FILTER (WHERE kind = 'changed') AS changed, count(*) FILTER (WHERE kind = 'unchanged') AS unchanged,
+       count(*) FILTER (WHERE kind = 'repeated') AS repeated
+FROM (SELECT project_id, max(release) FILTER (WHERE side = 'prior') AS prior_release,
+             max(release) FILTER (WHERE side = 'new') AS new_release
+      FROM pairs GROUP BY project_id) r
+JOIN kinds k ON k.project_id = r.project_id
+GROUP BY r.project_id, r.prior_release, r.new_release
+"""

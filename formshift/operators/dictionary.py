@@ -301,3 +301,32 @@ def with_choice_parts(rows: DataFrame, field_type: str = "field_type", choices:
     filled = default_choices_col(F.col(field_type), F.col(choices))
     levels, labels = split_choices_col(filled)
     return rows.withColumn("levels", levels).withColumn("labels", labels)
+
+
+def release_summary(pairs: DataFrame, fields=COMPARED_FIELDS, ignore_text=CURRENT_INSTANCE) -> DataFrame:
+    """Per project: the two releases compared and how many variables were
+    ``added`` (new only), ``removed`` (prior only), ``changed`` (DIFFERENT),
+    ``unchanged`` (Same) and ``repeated`` (on several lines of a release, so
+    not compared). Keys are counted once each, from map-side-combined
+    aggregates; nothing is gathered per project."""
+    v = keyed_versions(pairs, fields)
+    single = (F.col("n_prior") == 1) & (F.col("n_new") == 1)
+    differs = F.exists(_field_array(fields, ignore_text), lambda x: x["differs"])
+    kind = (
+        F.when(F.col("n_prior") == 0, "added")
+        .when(F.col("n_new") == 0, "removed")
+        .when(~single, "repeated")
+        .when(differs, "changed")
+        .otherwise("unchanged")
+    )
+    per_key = v.select(PROJECT, kind.alias("kind"))
+    counts = per_key.groupBy(PROJECT).agg(
+        *[F.count(F.when(F.col("kind") == k, 1)).alias(k) for k in ("added", "removed", "changed", "unchanged", "repeated")]
+    )
+    releases = pairs.groupBy(PROJECT).agg(
+        F.max(F.when(F.col("side") == "prior", F.col(RELEASE))).alias("prior_release"),
+        F.max(F.when(F.col("side") == "new", F.col(RELEASE))).alias("new_release"),
+    )
+    return releases.join(counts, PROJECT).select(
+        PROJECT, "prior_release", "new_release", "added", "removed", "changed", "unchanged", "repeated"
+    )

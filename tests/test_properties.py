@@ -166,3 +166,17 @@ def test_two_dictionary_tables_compare_with_reconciled_columns(spark):
     filled = prior.withColumn("legacy", F.lit("x"))
     with pytest.raises(ValueError):
         compare_dictionaries(filled, new)
+
+
+def test_release_summary_counts_each_kind_of_change(spark):
+    lines = [
+        _line(1, "2020.1", 1, "same", "x"), _line(1, "2021.1", 1, "same", "x"),
+        _line(1, "2020.1", 2, "edit", "x"), _line(1, "2021.1", 2, "edit", "y"),
+        _line(1, "2020.1", 3, "gone", "x"), _line(1, "2021.1", 3, "new", "x"),
+        _line(1, "2020.1", 4, "twice", "x"), _line(1, "2020.1", 5, "twice", "x"), _line(1, "2021.1", 4, "twice", "x"),
+        _line(1, "2019.1", 1, "older", "x"),
+        _line(2, "a", 1, "v", "x"), _line(2, "b", 1, "v", "x"),
+        _line(3, "only", 1, "v", "x"),
+    ]
+    got = {tuple(r) for r in D.release_summary(D.release_pairs(_frame(spark, lines))).collect()}
+    assert got == {(1, "2020.1", "2021.1", 1, 1, 1, 1, 1), (2, "a", "b", 0, 0, 0, 1, 0)}
