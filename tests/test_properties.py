@@ -180,3 +180,30 @@ def test_release_summary_counts_each_kind_of_change(spark):
     ]
     got = {tuple(r) for r in D.release_summary(D.release_pairs(_frame(spark, lines))).collect()}
     assert got == {(1, "2020.1", "2021.1", 1, 1, 1, 1, 1), (2, "a", "b", 0, 0, 0, 1, 0)}
+
+
+def test_dictionary_files_read_with_their_line_positions(spark):
+    import csv
+
+    from formshift.sources import read_dictionary
+
+    folder = tempfile.mkdtemp(prefix="run-dict-")
+    # Made-up dictionary lines; one label spans two physical lines and holds a comma and quotes.
+    files = {
+        "r1.csv": [("a", "form_a1", 'Label, with "quotes"\nand a break'), ("b", "form_a1", "plain")],
+        "r2.csv": [("c", "form_b1", "x"), ("d", "form_b1", "y"), ("e", "form_b1", "z")],
+    }
+    for name, lines in files.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            out = csv.writer(fh, lineterminator="\n")
+            out.writerow(DICTIONARY_COLUMNS)
+            for key, form, label in lines:
+                row = dict.fromkeys(DICTIONARY_COLUMNS, "")
+                row.update(variable_field_name=key, form_name=form, field_label=label)
+                out.writerow([row[c] for c in DICTIONARY_COLUMNS])
+    df = read_dictionary(spark, folder, positions=True)
+    got = sorted((r["variable_field_name"], r["row_pos"], r["field_label"]) for r in df.collect())
+    assert got == [
+        ("a", 1, 'Label, with "quotes"\nand a break'), ("b", 2, "plain"),
+        ("c", 1, "x"), ("d", 2, "y"), ("e", 3, "z"),
+    ]
