@@ -68,5 +68,8 @@ def read_dictionary(
         schema = T.StructType([T.StructField(c, T.StringType()) for c in DICTIONARY_COLUMNS])
     df = reader.schema(schema).csv(list(paths))
     if positions:
-        df = line_positions(df.withColumn("file_path", F.col("_metadata.file_path"))).drop("file_path")
+        located = df.select(
+            "*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("file_block_start")
+        )
+        df = line_positions(located).drop("file_path")
     return df

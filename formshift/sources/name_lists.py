@@ -17,7 +17,9 @@ def read_name_list(spark: SparkSession, path: str, lower: bool = False) -> DataF
 
     Returns ``(line_no, name)``; line numbers are taken at the scan.
     """
-    df = spark.read.text(path).withColumn("file_path", F.col("_metadata.file_path"))
+    df = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("file_block_start")
+    )
     df = line_positions(df, pos_col="line_no")
     name = _strip(F.col("value"))
     return df.select("line_no", (F.lower(name) if lower else name).alias("name"))

@@ -207,3 +207,20 @@ def test_dictionary_files_read_with_their_line_positions(spark):
         ("a", 1, 'Label, with "quotes"\nand a break'), ("b", 2, "plain"),
         ("c", 1, "x"), ("d", 2, "y"), ("e", 3, "z"),
     ]
+
+
+def test_name_list_lines_are_numbered_exactly_when_a_file_is_split(spark):
+    from formshift.sources import read_name_list
+
+    folder = tempfile.mkdtemp(prefix="run-names-")
+    names = [f" Name{i}\r" if i % 7 else f"\tname{i}  " for i in range(1, 401)]
+    with open(os.path.join(folder, "order.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(names))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    try:
+        df = read_name_list(spark, folder, lower=True)
+        got = sorted((r["line_no"], r["name"]) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i, f"name{i}") for i in range(1, 401)]
