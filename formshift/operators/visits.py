@@ -89,7 +89,8 @@ class VersionedStore:
         repeated ones change nothing. Returns the new version name."""
         manifest = self._manifest(self.current_version())
         incoming = latest_submissions(batch, self.key, self.order).withColumn("__bucket", self._bucket())
-        touched = [r[0] for r in incoming.select("__bucket").distinct().collect()]
+        # Buckets touched: from the batch's keys alone, so only the key column is read.
+        touched = [r[0] for r in batch.select(self._bucket().alias("b")).distinct().collect()]
         version = f"v{len(self._commits()) + 1:08d}-{uuid.uuid4().hex[:8]}"
         if touched:
             old = [manifest[b] for b in touched if b in manifest]
