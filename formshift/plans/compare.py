@@ -130,11 +130,13 @@ def compare_report(
     """The comparison of each project's latest two releases as one long table
     (the columns of ``REPORT_COLUMNS``), built in a single pass.
 
-    Every line goes through one window over (project, variable); each line then
+    Lines get their variable's line counts (a map-side-combined aggregate over
+    a plan that reads only keys) and meet the other version of a compared
+    variable in one salted window (see ``keyed_lines``). Each line then
     generates its own report rows: ``unmatched``, ``changed`` and ``repeated``
     rows for the line itself, and on the new side of a compared variable its
-    ``status`` row and one ``differences`` row per differing field. One shuffle
-    serves all sections, and nothing is unioned or joined back.
+    ``status`` row and one ``differences`` row per differing field. One pass
+    over the lines serves all sections; nothing is unioned or recomputed.
     """
     numbered = D.add_position(rows)
     pairs = D.release_pairs(D.filter_curated(numbered, curated))
