@@ -72,3 +72,12 @@ def test_formulas_admit_only_arithmetic(spark, formula, ok):
         df = spark.createDataFrame([(10.0, 4.0, 2000.0, 1950.0)], "a double, b double, pdyr double, birthyr double")
         assert df.selectExpr(f"{sql} AS v").count() == 1
         assert "--" not in sql
+
+
+def test_normalize_names_renames_and_upper_cases_keys(spark):
+    from formshift.operators.records import normalize_names
+
+    df = spark.createDataFrame([("a1", "x ", 1)], "`Variable` string, `Field Label` string, N long")
+    out = normalize_names(df, rename={"field label": "field_label"}, upper_keys=("variable",))
+    assert out.columns == ["variable", "field_label", "n"]
+    assert tuple(out.first()) == ("A1", "x ", 1)
