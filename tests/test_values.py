@@ -81,3 +81,16 @@ def test_normalize_names_renames_and_upper_cases_keys(spark):
     out = normalize_names(df, rename={"field label": "field_label"}, upper_keys=("variable",))
     assert out.columns == ["variable", "field_label", "n"]
     assert tuple(out.first()) == ("A1", "x ", 1)
+
+
+def test_field_differs(spark):
+    from pyspark.sql import functions as F
+
+    from formshift.functions.compare import field_differs
+
+    rows = [("a", "a"), (None, ""), ("a", "A"), ("x", "[current-instance]='1'"), ("@HIDDEN x", "y"), (None, "z")]
+    df = spark.createDataFrame(rows, "a string, b string")
+    plain = [r[0] for r in df.select(field_differs(F.col("a"), F.col("b"))).collect()]
+    assert plain == [False, False, True, False, True, True]
+    tagged = [r[0] for r in df.select(field_differs(F.col("a"), F.col("b"), None, r"^@HIDDEN")).collect()]
+    assert tagged == [False, False, True, True, False, True]
