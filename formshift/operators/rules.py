@@ -126,26 +126,55 @@ def _pairs(df: DataFrame, cond: Column, cols) -> Column:
 
 
 def rule_summaries(rule_table: DataFrame, profile: Profile) -> DataFrame:
-    """One row per rule, in precedence order, with what the compiler needs:
-    resolved names, the merged level map, conformity pairs, structured pairs
-    and whether the conformity domains match."""
+    """One row per rule with what the compiler needs: resolved names, the merged
+    level map, conformity pairs, structured pairs and whether the conformity
+    domains match (null without conformity entries).
+
+    One aggregate per rule gathers its pairs in entry and pair order; the level
+    map is then merged inside the row: keys in order of first appearance, each
+    with the value of its last pair (a null key is a key of its own), as
+    :func:`level_maps` gives. A rule holds a sheet's worth of pairs at most.
+    """
     kind = F.col("kind")
+    is_conf = kind == "Conformity"
+    is_level = kind.startswith("Response LEVELS")
     structured = (kind == "Structured mapping") & (F.col("rule_class") != "direct")
-    conf = _pairs(rule_table, kind == "Conformity", ["source_value", "target_value", "note"])
-    struct_pairs = _pairs(rule_table, structured, ["source_value", "target_value"])
-    per_rule = rule_table.groupBy(*RULE_KEY).agg(conf.alias("conformity"), struct_pairs.alias("structured"))
-    levels = level_maps(rule_table).groupBy(*RULE_KEY).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct("key_pos", "source_value", "target_value"))),
-            lambda x: x.dropFields("key_pos"),
-        ).alias("levels")
+    pos = F.struct("entry_pos", "pair_pos")
+    agg = rule_table.groupBy(*RULE_KEY).agg(
+        F.min("source").alias("__source"),
+        F.min("target").alias("__target"),
+        _pairs(rule_table, is_conf, ["source_value", "target_value", "note"]).alias("conformity"),
+        _pairs(rule_table, structured, ["source_value", "target_value"]).alias("structured"),
+        F.array_sort(F.collect_list(F.when(is_level, F.struct(pos.alias("pos"), "source_value", "target_value")))).alias(
+            "__levels"
+        ),
+        F.bool_or(is_conf).alias("__has_conformity"),
+        F.array_sort(F.collect_set(F.when(is_conf, normalized_conformity_source(F.col("source_value"))))).alias(
+            "__source_domain"
+        ),
+        F.array_sort(F.collect_set(F.when(is_conf, F.col("target_value")))).alias("__target_domain"),
     )
-    names = resolve_aliases(rule_table, profile.aliases)
-    matches = conformity_domains_match(rule_table)
-    return (
-        names.join(per_rule, list(RULE_KEY), "left")
-        .join(levels, list(RULE_KEY), "left")
-        .join(matches, list(RULE_KEY), "left")
+    keys = F.array_distinct(F.transform("__levels", lambda x: x["source_value"]))
+    levels = F.transform(
+        keys,
+        lambda k: F.struct(
+            k.alias("source_value"),
+            F.element_at(F.filter("__levels", lambda x: x["source_value"].eqNullSafe(k)), -1)["target_value"].alias(
+                "target_value"
+            ),
+        ),
+    )
+    lower_src = F.lower("__source")
+    hit = F.try_element_at(_alias_map(profile.aliases), lower_src) if profile.aliases else F.lit(None).cast("string")
+    return agg.select(
+        *RULE_KEY,
+        F.coalesce(hit, lower_src).alias("source"),
+        F.lower("__target").alias("target"),
+        hit.isNotNull().alias("aliased"),
+        "conformity",
+        "structured",
+        F.when(F.size("__levels") > 0, levels).alias("levels"),
+        F.when(F.col("__has_conformity"), F.col("__source_domain") == F.col("__target_domain")).alias("matches"),
     )
 
 

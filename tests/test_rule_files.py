@@ -77,3 +77,21 @@ def test_written_documents_read_back_without_loss(spark, odd):
     want = flatten_rule_documents(docs)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     assert back.select("file").distinct().count() == docs.select(F.col("file")).distinct().count()
+
+
+def test_summary_level_maps_equal_the_level_map_operator(spark, odd):
+    from formshift.operators.rules import RULE_KEY, level_maps, rule_summaries
+    from formshift.profile import study_profile
+    from formshift.sources import flatten_rule_documents
+
+    table = flatten_rule_documents(load_table(spark, odd, "rule_documents"))
+    summary = {
+        tuple(r[k] for k in RULE_KEY): [tuple(x) for x in (r["levels"] or [])]
+        for r in rule_summaries(table, study_profile()).collect()
+    }
+    merged = {}
+    for r in level_maps(table).collect():
+        merged.setdefault(tuple(r[k] for k in RULE_KEY), []).append((r["key_pos"], r["source_value"], r["target_value"]))
+    for key, pairs in merged.items():
+        assert summary[key] == [(s, t) for _, s, t in sorted(pairs)]
+    assert all(not v for k, v in summary.items() if k not in merged)
