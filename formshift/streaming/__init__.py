@@ -1,4 +1,4 @@
-"""Structured Streaming versions of the migration."""
+"""Structured Streaming versions of the migration and of the keyed-store upsert."""
 
 from formshift.streaming.visits import migrate_stream, upsert_stream
 

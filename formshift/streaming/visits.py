@@ -5,6 +5,10 @@ to each new file and appends the migrated rows to a Parquet table. The file
 sink and the checkpoint make the output exactly-once: after a stop, a restart
 from the same checkpoint neither loses nor repeats rows. The migration is a
 pure projection, so the query keeps no state.
+
+A second query keeps a keyed store of migrated visits current: each
+micro-batch is merged into the store, and since merges are idempotent a batch
+replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
