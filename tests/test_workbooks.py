@@ -56,3 +56,21 @@ def test_first_matching_sheet_with_header_on_row_two(spark):
         ("a.xlsx", "Template Mappings", 3, " padded ", "FALSE", "2.5"),
         ("a.xlsx", "Template Mappings", 4, "rich", "x", None),
     ]
+
+
+def test_absolute_part_paths_and_no_shared_strings(spark):
+    folder = tempfile.mkdtemp(prefix="run-xlsx-")
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{MAIN}" xmlns:r="{REL}"><sheets>'
+                   '<sheet name="Data Mappings" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   f'<Relationships xmlns="{PKG}"><Relationship Id="rId7" Target="/xl/worksheets/data.xml"/></Relationships>')
+        z.writestr("xl/worksheets/data.xml", f'<worksheet xmlns="{MAIN}"><sheetData>'
+                   '<row r="2"><c r="B2" t="inlineStr"><is><t>code</t></is></c></row>'
+                   '<row r="3"><c r="B3"><v>12</v></c></row>'
+                   "</sheetData></worksheet>")
+    with open(os.path.join(folder, "abs.xlsx"), "wb") as fh:
+        fh.write(buf.getvalue())
+    rows = [tuple(r) for r in read_workbooks(spark, folder, "Mappings").collect()]
+    assert rows == [("abs.xlsx", "Data Mappings", 3, "12")]
