@@ -104,3 +104,16 @@ def test_stream_restart_from_checkpoint_neither_loses_nor_repeats_rows(spark, od
     run_stream()
     assert first < visits.count()
     assert_same(spark.read.parquet(sink).select(*keep, *CORE_OUTPUT), odd, J.MIGRATE_CORE_VISITS_SQL)
+
+
+def test_latest_submission_limits_each_key_before_the_shuffle(spark, odd):
+    from formshift.operators.visits import latest_submissions
+    from formshift.sources import load_table
+
+    plan = latest_submissions(load_table(spark, odd, "visit_forms"))._jdf.queryExecution().executedPlan().toString()
+    # The plan prints top-down: what follows the exchange runs before it. A
+    # partial limit there means a hot record id sends one row per task.
+    exchange = plan.find("Exchange hashpartitioning(record_id")
+    assert exchange != -1
+    below = plan[exchange:]
+    assert "WindowGroupLimit" in below and "Partial" in below
