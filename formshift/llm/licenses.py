@@ -11,7 +11,9 @@ counted in full, so every match is found and none is guessed.
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,17 +108,19 @@ def phrase_places(documents: DataFrame) -> DataFrame:
     ends and punctuation: rows ``(doc_id, label, n_places, first_word,
     last_word)``, words counted from 0. The join finds the texts that contain all
     words of a phrase; only these are searched for their order."""
-    texts = documents.select("doc_id", "text", words(F.col("text")).alias("words"))
-    phrase = F.create_map(*(F.lit(x) for label, text in PHRASES for x in (label, text)))[F.col("label")]
-    starts = F.filter(
-        F.sequence(F.lit(0), F.size("words") - 1),
-        lambda i: F.slice("words", i + 1, F.size("phrase")) == F.col("phrase"),
-    )
+    texts = documents.select("doc_id", words(F.col("text")).alias("all_words")).withColumn("words", F.col("all_words"))
+    places = F.sequence(F.lit(0), F.size("all_words") - 1)
+
+    def starts(phrase: list[str]) -> Column:
+        at = lambda i: [F.get("all_words", i + k) == word for k, word in enumerate(phrase)]
+        return F.filter(places, lambda i: reduce(and_, at(i)))
+
+    found = F.coalesce(*(F.when(F.col("label") == label, starts(text.split())) for label, text in PHRASES))
     return (
-        # Texts without two words of the phrases are gone before the first write.
+        # Texts without two words of the phrases are gone before the first write,
+        # and the others' words come back from there.
         matching_blocks(texts, PHRASES, 1.0)
-        .select("doc_id", "label", words(F.col("text")).alias("words"), F.split(phrase, " ").alias("phrase"))
-        .select("doc_id", "label", starts.alias("starts"))
+        .select("doc_id", "label", found.alias("starts"))
         .where(F.size("starts") > 0)
         .select("doc_id", "label", F.size("starts").cast("long").alias("n_places"),
                 F.element_at("starts", 1).cast("long").alias("first_word"),
