@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,27 +29,42 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 REMEMBERED_WORDS = 500_000
 
 
+@lru_cache(maxsize=1)
 def token_encoder(tokenizer_path: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids as little-endian 32-bit integers.
 
-    The tokenizer must drop white space and never join tokens across a space. Then
-    the ids of a text are those of its words in turn, and each different word is
-    encoded once.
+    The tokenizer must ignore case, drop white space, and never join tokens across
+    a space or from letters to punctuation. Then the ids of a text are those of its
+    words in turn, and each different word is encoded once, without the comma or
+    full stop that may follow it. A worker process keeps the words it has seen.
     """
     from tokenizers import Tokenizer
 
-    tokenizer, known = Tokenizer.from_file(tokenizer_path), {}
+    tokenizer, known, stems = Tokenizer.from_file(tokenizer_path), {}, {}
+
+    def stem(word: str) -> tuple[str, str]:
+        mark = word[-1:] if word[-1:] in (",", ".") and word[:-1].lower().isalpha() else ""
+        word = word[: len(word) - len(mark)]
+        return (word.lower() if word.isascii() and word.isalpha() else word), mark
+
+    def learn(words: set[str]) -> None:
+        parts = {word: stem(word) for word in words}
+        new = list({part for pair in parts.values() for part in pair}.difference(stems))
+        for i in range(0, len(new), 10_000):
+            some = new[i : i + 10_000]
+            for part, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                stems[part] = pack(f"<{len(found)}I", *found.ids)
+        for word, (part, mark) in parts.items():
+            known[word] = stems[part] + stems[mark]
 
     def encode(texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(known))
-        if len(known) + len(new) > REMEMBERED_WORDS:
+        words = set().union(*split)
+        if len(known) > REMEMBERED_WORDS:
             known.clear()
-            new = list(set().union(*split))
-        for i in range(0, len(new), 10_000):
-            words = new[i : i + 10_000]
-            for word, found in zip(words, tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+        if len(stems) > REMEMBERED_WORDS:
+            stems.clear()
+        learn(words.difference(known))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
