@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formshift.operators.rules import resolve_aliases
 from formshift.operators.records import fill_rates
-from formshift.operators.visits import VersionedStore, latest_submissions
+from formshift.operators.visits import VisitStore, latest_submissions
 from formshift.plans import migrate as M
 from formshift.plans.core import CORE_OUTPUT, core_rule_table, migrate_core
 from formshift.profile import REPEATING_GROUPS, study_profile
@@ -26,25 +26,18 @@ def _rule_table(spark, folder):
     return flatten_rule_documents(load_table(spark, folder, "rule_documents"))
 
 
-# Most names an output-order list may hold; the list becomes the output schema.
-MAX_OUTPUT_COLUMNS = 100_000
-# Most distinct load years split into upload batches.
-MAX_LOAD_YEARS = 1_000
-
-
 def output_order(spark: SparkSession, folder: str) -> list:
     """Output column names (lower-case) in list order; a list of names is schema metadata."""
     names = names_from_table(load_table(spark, folder, "name_lists").where(F.col("list_name") == "output_order"))
-    rows = names.select("line_no", "name").limit(MAX_OUTPUT_COLUMNS + 1).collect()
-    if len(rows) > MAX_OUTPUT_COLUMNS:
-        raise ValueError(f"more than {MAX_OUTPUT_COLUMNS} names in the output order")
+    # A name decides about one output column however often it is listed.
+    rows = names.groupBy("name").agg(F.min("line_no").alias("line_no")).collect()
     return [r["name"] for r in sorted(rows, key=lambda r: r["line_no"])]
 
 
 def apply_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every rule document applied to every visit record, in precedence order."""
     profile = study_profile()
-    prepared = M.prepare_records(M.spread(_visits(spark, folder)), profile)
+    prepared = M.prepare_records(_visits(spark, folder), profile)
     return M.apply_rules(prepared, _rule_table(spark, folder), profile, keep=KEEP)
 
 
@@ -61,6 +54,14 @@ def migrate_core_visits(spark: SparkSession, folder: str) -> DataFrame:
     return migrate_core(_visits(spark, folder))
 
 
+def _upload_files(spark: SparkSession, folder: str) -> tuple[str, str]:
+    """Where a stream finds the visit files, and their names: a table may be one
+    file or a folder of parts, and a stream watches folders only."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/visit_forms.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (path.toString(), "*.parquet") if files.getFileStatus(path).isDirectory() else (folder, "visit_forms.parquet")
+
+
 def migrate_core_visits_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The core migration as a streaming query over the uploaded visit files.
 
@@ -69,16 +70,17 @@ def migrate_core_visits_stream(spark: SparkSession, folder: str) -> DataFrame:
     """
     schema = _visits(spark, folder).schema
     run = new_run_path(spark, "core_visits_stream")
+    source, names = _upload_files(spark, folder)
     query = migrate_stream(
         spark,
-        folder,
+        source,
         schema,
         core_rule_table(spark),
         sink_path=f"{run}/table",
         checkpoint_path=f"{run}/checkpoint",
         keep=KEEP,
         output=CORE_OUTPUT,
-        glob="visit_forms.parquet",
+        glob=names,
     )
     query.awaitTermination()
     return spark.read.parquet(f"{run}/table").select(*KEEP, *CORE_OUTPUT)
@@ -94,38 +96,30 @@ def latest_visit_submissions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _store_buckets(spark: SparkSession) -> int:
-    """Buckets of a migrated-visit store: one per task slot, so a merge that
-    touches every bucket still keeps every core busy."""
-    return max(1, spark.sparkContext.defaultParallelism)
-
-
-def upload_batches(visits: DataFrame, batches: int = 4) -> list:
-    """Split uploads into arrival batches: contiguous ranges of load year."""
-    found = visits.select(F.year("received_at")).distinct().limit(MAX_LOAD_YEARS + 1).collect()
-    if len(found) > MAX_LOAD_YEARS:
-        raise ValueError(f"more than {MAX_LOAD_YEARS} load years")
-    years = sorted(r[0] for r in found)
-    size = max(1, -(-len(years) // batches))
-    return [years[i : i + size] for i in range(0, len(years), size)]
+def upload_periods(visits: DataFrame, periods: int = 4) -> list:
+    """Cut the uploads' load times into ``periods`` equal stretches, each given as
+    its first time and the first time after it (null for the last)."""
+    first, last = visits.agg(F.min("received_at"), F.max("received_at")).first()
+    if first is None:
+        return []
+    starts = [first + (last - first) * i / periods for i in range(periods)]
+    return list(zip(starts, [*starts[1:], None], strict=True))
 
 
 def upsert_migrated_visits(spark: SparkSession, folder: str) -> DataFrame:
     """One migrated row per visit record, merged upload batch by upload batch.
 
-    Uploads arrive in batches by load year; each batch is migrated under the
-    core rules and merged into a versioned store keyed by record id.
+    Uploads arrive in stretches of load time; each is migrated under the core
+    rules and merged into a store keyed by record id.
     """
     visits = _visits(spark, folder)
     migrated = migrate_core(visits)
-    store = VersionedStore(spark, new_run_path(spark, "migrated_store"), buckets=_store_buckets(spark))
-    for years in upload_batches(visits):
-        # A range of load times (years in the session time zone), which the
-        # Parquet scan can use to skip row groups.
-        start = F.to_timestamp(F.lit(f"{years[0]:04d}-01-01 00:00:00"))
-        end = F.to_timestamp(F.lit(f"{years[-1] + 1:04d}-01-01 00:00:00"))
-        store.merge(migrated.where((F.col("received_at") >= start) & (F.col("received_at") < end)))
-    return store.read().select(*KEEP, *CORE_OUTPUT)
+    store = VisitStore(spark, new_run_path(spark, "migrated_store"))
+    at = F.col("received_at")
+    for start, end in upload_periods(visits):
+        # A range of load times, which the Parquet scan can use to skip row groups.
+        store.merge(migrated.where((at >= F.lit(start)) & ((at < F.lit(end)) if end else F.lit(True))))
+    return store.read(migrated.schema).select(*KEEP, *CORE_OUTPUT)
 
 
 def upsert_migrated_visits_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,18 +127,13 @@ def upsert_migrated_visits_stream(spark: SparkSession, folder: str) -> DataFrame
     each micro-batch is migrated under the core rules and merged by record id."""
     visits = _visits(spark, folder)
     run = new_run_path(spark, "migrated_store_stream")
-    store = VersionedStore(spark, f"{run}/store", buckets=_store_buckets(spark))
+    store = VisitStore(spark, f"{run}/store")
+    source, names = _upload_files(spark, folder)
     query = upsert_stream(
-        spark,
-        folder,
-        visits.schema,
-        migrate_core,
-        store,
-        checkpoint_path=f"{run}/checkpoint",
-        glob="visit_forms.parquet",
+        spark, source, visits.schema, migrate_core, store, checkpoint_path=f"{run}/checkpoint", glob=names
     )
     query.awaitTermination()
-    return store.read().select(*KEEP, *CORE_OUTPUT)
+    return store.read(migrate_core(visits).schema).select(*KEEP, *CORE_OUTPUT)
 
 
 def migration_fill_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
+from formshift.functions.rule_syntax import form_of, search_terms
 from formshift.functions.values import (
     NULL_TEXT,
     ident,
@@ -128,17 +129,6 @@ def is_keyword_key(key) -> bool:
     return key is not None and "grep(" in key
 
 
-_GREP = re.compile(r'grep\("(.*?)",')
-
-
-def keyword_terms(key: str):
-    """Search terms of a ``grep("a or b", COL)`` key, lower-cased."""
-    m = _GREP.search(key)
-    if not m:
-        return None
-    return m.group(1).lower().split(" or ")
-
-
 def recode_fill(src: Source, levels, prev: str | None = None) -> str:
     """Exact code map; set and keyword keys are skipped, unmapped codes write
     nothing. Fill. ``levels`` is an ordered list of (key, value)."""
@@ -168,7 +158,7 @@ def _keyword_branches(src: Source, levels):
     for k, v in levels:
         if not is_keyword_key(k):
             continue
-        terms = keyword_terms(k)
+        terms = search_terms(k)
         if terms:
             out.append(("(" + " OR ".join(f"contains({text}, {string(t)})" for t in terms) + ")", v))
     return out
@@ -326,16 +316,10 @@ def concat_date(parts) -> str:
     return f"concat({a.text()}, '/', {b.text()}, '/', {c.text()})"
 
 
-_FORM_SUFFIX = re.compile(r"_{1,2}([a-d]\d*(d2)?)$")
-
-
 def date_fallback_column(part_name: str, suffix: str = "_form_dt") -> str | None:
     """The form date column named by a date part such as ``visitday__b1``."""
-    m = _FORM_SUFFIX.search(part_name)
-    if not m:
-        return None
-    form = m.group(1)
-    return f"d2{suffix}" if "d2" in form else f"{form}{suffix}"
+    form = form_of(part_name)
+    return form and form + suffix
 
 
 def row_max(sources) -> str:

@@ -279,7 +279,8 @@ def attach_dictionary(rows: DataFrame, variables: DataFrame) -> DataFrame:
 def nest_rules(rows: DataFrame, built_at: Column | None = None, name_suffix: str = "_mappings.json") -> DataFrame:
     """Classified mapping rows -> one rule document per workbook.
 
-    Rows group into rules by (source, target); null names drop out. A rule's
+    Rows equal in ``file`` and ``row_pos`` are copies of one sheet row and count
+    once. Rows group into rules by (source, target); null names drop out. A rule's
     entries keep sheet order, one entry per row; each class list is sorted by
     (source, target). The document's ``file`` is the workbook stem plus
     ``name_suffix``.
@@ -292,7 +293,8 @@ def nest_rules(rows: DataFrame, built_at: Column | None = None, name_suffix: str
     )
     entry = F.struct(F.col("mapping_type").alias("mapping_type"), F.array(pair).alias("mappings"))
     rules = (
-        rows.where(F.col("source_element").isNotNull() & F.col("target_element").isNotNull())
+        rows.dropDuplicates(["file", "row_pos"])
+        .where(F.col("source_element").isNotNull() & F.col("target_element").isNotNull())
         .groupBy("file", "class", "source_element", "target_element")
         .agg(F.array_sort(F.collect_list(F.struct("row_pos", entry.alias("entry")))).alias("entries"))
         .select(
@@ -335,7 +337,8 @@ def rule_drift(stored: DataFrame, built: DataFrame) -> DataFrame:
     rules and the rules a fresh build produces.
 
     Rules are keyed by (file, source, target). Each side's value pairs are
-    gathered per rule in entry and pair order (kind, both values, reversible
+    gathered per rule in entry and pair order and compared without their positions,
+    so it doesn't matter how pairs are spread over entries (kind, both values, reversible
     flag, note). One row per rule on either side with both classes, both pair
     counts and a ``status``: ``stored_only``, ``built_only``,
     ``class_changed``, ``pairs_changed`` or ``Same``. A rule holds a sheet's
@@ -347,7 +350,10 @@ def rule_drift(stored: DataFrame, built: DataFrame) -> DataFrame:
     def summary(t: DataFrame, side: str) -> DataFrame:
         return t.where(F.col("source").isNotNull() & F.col("target").isNotNull()).groupBy(*key).agg(
             F.min("rule_class").alias(f"{side}_class"),
-            F.array_sort(F.collect_list(F.when(F.col("pair_pos").isNotNull(), pair))).alias(f"{side}_pairs"),
+            F.transform(
+                F.array_sort(F.collect_list(F.when(F.col("pair_pos").isNotNull(), pair))),
+                lambda p: p.dropFields("entry_pos", "pair_pos"),
+            ).alias(f"{side}_pairs"),
         )
 
     joined = summary(stored, "stored").join(summary(built, "built"), key, "full_outer")

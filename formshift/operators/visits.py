@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def latest_submissions(df: DataFrame, key: str = "record_id", order: str = "received_at") -> DataFrame:
@@ -23,88 +24,50 @@ def latest_submissions(df: DataFrame, key: str = "record_id", order: str = "rece
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-class VersionedStore:
-    """A table keyed by one column, merged batch by batch.
+class VisitStore:
+    """A table with one current row per key, kept as a log of batches.
 
-    Rows live in ``buckets`` hash buckets of the key. A merge rewrites only the
-    buckets its batch touches: it reads those buckets' current files, keeps the
-    latest row per key among them and the batch, and writes them into a new
-    version folder. A version's manifest lists, for every bucket, the folder
-    holding its current files, so untouched buckets are carried over without
-    being read or written. A small batch against a large store therefore costs
-    a few buckets, not a full rewrite.
-
-    The manifest is written last and is the commit: readers take the highest
-    committed version, so a failed merge leaves the previous version intact,
-    and since a merge is idempotent a rerun is safe.
+    A merge writes its batch's rows and nothing else. Reading takes the latest row
+    per key over all batches, so older and repeated submissions change nothing and
+    a merge may be repeated. :meth:`compact` writes the current rows as one new
+    batch, from which later reads start. A batch counts from the moment Spark has
+    finished writing it. One writer at a time may use a store.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: str = "record_id",
-        order: str = "received_at",
-        buckets: int = 256,
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: str = "record_id", order: str = "received_at"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
-        self.buckets = buckets
-
-    def _fs(self, path: str):
-        jvm = self.spark._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
-    def _commits(self) -> list:
-        p, fs = self._fs(f"{self.path}/_commits")
-        if not fs.exists(p):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("v"))
-
-    def current_version(self) -> str | None:
-        commits = self._commits()
-        return commits[-1] if commits else None
-
-    def _manifest(self, version: str | None) -> dict:
-        """Bucket -> folder of its current files, for a committed version."""
-        if version is None:
-            return {}
-        rows = self.spark.read.json(f"{self.path}/_commits/{version}").collect()
-        return {int(r["bucket"]): r["folder"] for r in rows}
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
-
-    def read(self, schema=None) -> DataFrame | None:
-        manifest = self._manifest(self.current_version())
-        if not manifest:
-            return None
-        return self.spark.read.parquet(*sorted(set(manifest.values())))
+
+    def batches(self) -> list[str]:
+        """Folders that make up the table, oldest first."""
+        root = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        done = root.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(
+            self.spark._jvm.org.apache.hadoop.fs.Path(root, "*/_SUCCESS"))
+        names = sorted(s.getPath().getParent().getName() for s in done or ())
+        compacted = [i for i, name in enumerate(names) if name.endswith("-all")]
+        return names[compacted[-1] if compacted else 0 :]
+
+    def _write(self, rows: DataFrame, kind: str) -> str:
+        found = self.batches()
+        number = int(found[-1].split("-")[0]) + 1 if found else 0
+        name = f"{number:012d}-{uuid.uuid4().hex[:8]}-{kind}"
+        rows.write.parquet(f"{self.path}/{name}")
+        return name
 
     def merge(self, batch: DataFrame) -> str:
-        """Merge a batch: a newer submission replaces the stored row; older or
-        repeated ones change nothing. Returns the new version name."""
-        manifest = self._manifest(self.current_version())
-        incoming = latest_submissions(batch, self.key, self.order).withColumn("__bucket", self._bucket())
-        # Buckets touched: from the batch's keys alone, so only the key column is read.
-        touched = [r[0] for r in batch.select(self._bucket().alias("b")).distinct().collect()]
-        version = f"v{len(self._commits()) + 1:08d}-{uuid.uuid4().hex[:8]}"
-        if touched:
-            old = [manifest[b] for b in touched if b in manifest]
-            combined = incoming
-            if old:
-                stored = self.spark.read.parquet(*sorted(set(old))).withColumn("__bucket", self._bucket())
-                combined = stored.unionByName(incoming.select(*stored.columns))
-            merged = latest_submissions(combined, self.key, self.order)
-            merged.repartition("__bucket").write.mode("errorifexists").partitionBy("__bucket").parquet(
-                f"{self.path}/{version}"
-            )
-            manifest.update({b: f"{self.path}/{version}/__bucket={b}" for b in touched})
-        rows = [(b, f) for b, f in sorted(manifest.items())]
-        self.spark.createDataFrame(rows, "bucket int, folder string").coalesce(1).write.mode("errorifexists").json(
-            f"{self.path}/_commits/{version}"
-        )
-        return version
+        """Add a batch of submissions. Returns the name of its folder."""
+        return self._write(latest_submissions(batch, self.key, self.order), "new")
+
+    def compact(self) -> str:
+        """Write the current rows as one batch that replaces all before it."""
+        return self._write(self.read(), "all")
+
+    def read(self, schema: StructType | None = None) -> DataFrame:
+        """The latest row per key. A store without batches is an empty table of the
+        given ``schema``."""
+        found = self.batches()
+        if not found:
+            return self.spark.createDataFrame([], schema or StructType())
+        return latest_submissions(self.spark.read.parquet(*(f"{self.path}/{b}" for b in found)), self.key, self.order)

@@ -14,8 +14,8 @@ from formshift.profile import FORM_CODES
 # Sheet column -> dictionary column compared with it.
 DRIFT_FIELDS = (("field_label", "field_label"), ("response_levels", "levels"), ("response_labels", "labels"))
 
-# Largest sheet table paired with every project.
-MAX_SHEET_ROWS = 1_000_000
+# Parts into which the sheet rows are dealt to meet the projects.
+SHEET_CHUNKS = 64
 
 
 def dictionary_side(rows: DataFrame, curated: DataFrame | None = None) -> DataFrame:
@@ -45,13 +45,11 @@ def sheet_side(sheets: DataFrame, forms=FORM_CODES) -> DataFrame:
 
 
 def _every_project(projects: DataFrame, sheets: DataFrame) -> DataFrame:
-    """Every (project, sheet row): the sheet table is bounded (one row per
-    workbook variable), so after checking its size it is broadcast to the
-    projects instead of shuffling the product."""
-    n = sheets.count()
-    if n > MAX_SHEET_ROWS:
-        raise ValueError(f"{n} sheet rows; at most {MAX_SHEET_ROWS} are paired with every project")
-    return projects.withColumn("__all", F.lit(1)).join(F.broadcast(sheets.withColumn("__all", F.lit(1))), "__all").drop("__all")
+    """Every (project, sheet row). Sheet rows are dealt into chunks and each project
+    meets every chunk, so the product spreads over tasks at any size."""
+    chunked = sheets.withColumn("__chunk", F.pmod(F.xxhash64("file", "variable"), F.lit(SHEET_CHUNKS)))
+    chunks = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHEET_CHUNKS - 1).cast("long")))
+    return projects.withColumn("__chunk", chunks).join(chunked, "__chunk").drop("__chunk")
 
 
 def compared_sheet_rows(sheets: DataFrame, rows: DataFrame, curated: DataFrame | None = None, forms=FORM_CODES) -> DataFrame:

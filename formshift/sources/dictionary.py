@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from formshift.sources.headers import read_csv_by_name
 from formshift.sources.tables import line_positions
 
 # Text columns of a dictionary line, in file order.
@@ -55,6 +56,7 @@ def read_dictionary(
 ) -> DataFrame:
     """Read dictionary CSV files, keeping every text verbatim.
 
+    Columns are found by their header names, whatever their order in a file.
     ``paths`` is a file, a folder or a list; a missing path is an error. With
     ``positions=True`` each line gets ``row_pos``, its 1-based position in its
     file, taken at the scan.
@@ -66,10 +68,7 @@ def read_dictionary(
         reader = reader.option("basePath", base_path)
     if schema is None:
         schema = T.StructType([T.StructField(c, T.StringType()) for c in DICTIONARY_COLUMNS])
-    df = reader.schema(schema).csv(list(paths))
-    if positions:
-        located = df.select(
-            "*", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("file_block_start")
-        )
-        df = line_positions(located).drop("file_path")
-    return df
+    if not positions:
+        return read_csv_by_name(spark, reader, list(paths), schema)
+    place = ("_metadata.file_path", "_metadata.file_block_start")
+    return line_positions(read_csv_by_name(spark, reader, list(paths), schema, place)).drop("file_path")

@@ -33,8 +33,6 @@ _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _DOC_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
-# Most distinct header names accepted across all workbooks of one read.
-MAX_COLUMNS = 10_000
 # Rows per Arrow batch sent back from a task.
 BATCH_ROWS = 10_000
 
@@ -230,9 +228,7 @@ def read_workbooks(
         _header_pass(sheet_regex, header_row), "file string, sheet string, col_pos long, name string"
     )
     first = heads.groupBy("name").agg(F.min(F.struct("col_pos", "file")).alias("at"))
-    found = first.orderBy("at.col_pos", "at.file", "name").limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"more than {MAX_COLUMNS} distinct header names across the workbooks")
+    found = first.orderBy("at.col_pos", "at.file", "name").collect()
     names = [r["name"] for r in found]
     schema = T.StructType(
         [T.StructField("file", T.StringType()), T.StructField("sheet", T.StringType()),

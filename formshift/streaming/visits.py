@@ -77,7 +77,7 @@ def upsert_stream(
 
     Each micro-batch of uploaded rows goes through ``migrate`` (a function of a
     DataFrame) and is merged into ``store`` (a
-    :class:`formshift.operators.visits.VersionedStore`): a newer submission
+    :class:`formshift.operators.visits.VisitStore`): a newer submission
     replaces the stored row, older or repeated ones change nothing. Because a
     merge is idempotent, a batch replayed after a restart from the checkpoint
     leaves the store as it was, so the store ends exactly as if every row had

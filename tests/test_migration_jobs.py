@@ -26,7 +26,7 @@ def test_streamed_upsert_over_several_uploads_and_a_replay(spark, odd):
 
     from pyspark.sql import functions as F
 
-    from formshift.operators.visits import VersionedStore
+    from formshift.operators.visits import VisitStore
     from formshift.plans.core import CORE_OUTPUT, migrate_core
     from formshift.sources import load_table
     from formshift.streaming import upsert_stream
@@ -39,37 +39,44 @@ def test_streamed_upsert_over_several_uploads_and_a_replay(spark, odd):
     years = sorted((r[0] for r in visits.select(F.year("received_at")).distinct().collect()), reverse=True)
     for i, chunk in enumerate([years[k::3] for k in range(3)]):
         visits.where(F.year("received_at").isin(*chunk)).coalesce(1).write.parquet(os.path.join(uploads, f"part{i}"))
-    store = VersionedStore(spark, os.path.join(run, "store"), buckets=16)
+    store = VisitStore(spark, os.path.join(run, "store"))
     keep = ("record_id", "received_at")
     for checkpoint in ("first", "replay"):
         upsert_stream(spark, os.path.join(uploads, "*"), visits.schema, migrate_core, store, os.path.join(run, checkpoint),
                       files_per_trigger=1).awaitTermination()
         assert_same(store.read().select(*keep, *CORE_OUTPUT), odd, J.UPSERT_MIGRATED_VISITS_SQL)
-    assert len(store._commits()) >= 6
+    assert len(store.batches()) >= 6
 
 
-def test_small_merge_rewrites_only_the_buckets_it_touches(spark):
+def test_store_keeps_all_rows_when_reopened_and_writes_only_its_batches(spark):
     import datetime as dt
-    import os
     import tempfile
 
-    from formshift.operators.visits import VersionedStore
+    from formshift.operators.visits import VisitStore
 
+    schema = "record_id long, received_at timestamp, v string"
     t0, t1 = dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1)
-    base = spark.createDataFrame([(i, t0, f"v{i}") for i in range(200)], "record_id long, received_at timestamp, v string")
-    store = VersionedStore(spark, tempfile.mkdtemp(prefix="run-store-"), buckets=16)
-    first = store.merge(base)
-    assert len(os.listdir(os.path.join(store.path, first))) >= 16
+    path = tempfile.mkdtemp(prefix="run-store-")
+    current = lambda: {r["record_id"]: r["v"] for r in VisitStore(spark, path).read().collect()}
+    assert VisitStore(spark, path).read(spark.createDataFrame([], schema).schema).columns == ["record_id", "received_at", "v"]
+    VisitStore(spark, path).merge(spark.createDataFrame([(i, t0, f"v{i}") for i in range(200)], schema))
     # One corrected record and one stale copy of another.
-    second = store.merge(spark.createDataFrame([(7, t1, "new"), (8, dt.datetime(2019, 1, 1), "old")],
-                                               "record_id long, received_at timestamp, v string"))
-    written = [d for d in os.listdir(os.path.join(store.path, second)) if d.startswith("__bucket=")]
-    assert 1 <= len(written) <= 2
-    rows = {r["record_id"]: r["v"] for r in store.read().collect()}
+    small = spark.createDataFrame([(7, t1, "new"), (8, dt.datetime(2019, 1, 1), "old")], schema)
+    for _ in range(2):
+        name = VisitStore(spark, path).merge(small)
+        assert spark.read.parquet(f"{path}/{name}").count() == 2
+    rows = current()
     assert len(rows) == 200 and rows[7] == "new" and rows[8] == "v8"
-    # Merging the same batch again changes nothing.
-    store.merge(spark.createDataFrame([(7, t1, "new")], "record_id long, received_at timestamp, v string"))
-    assert {r["record_id"]: r["v"] for r in store.read().collect()} == rows
+    VisitStore(spark, path).compact()
+    assert len(VisitStore(spark, path).batches()) == 1 and current() == rows
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_tables_stored_as_folders(spark, odd, tmp_path, parts):
+    spark.read.parquet(f"{odd}/visit_forms.parquet").repartition(parts).write.parquet(str(tmp_path / "visit_forms.parquet"))
+    for job, sql in ((J.migrate_core_visits_stream, J.MIGRATE_CORE_VISITS_STREAM_SQL),
+                     (J.upsert_migrated_visits_stream, J.UPSERT_MIGRATED_VISITS_STREAM_SQL)):
+        assert_same(job(spark, str(tmp_path)), odd, sql)
 
 
 def test_stream_restart_from_checkpoint_neither_loses_nor_repeats_rows(spark, odd):

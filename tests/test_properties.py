@@ -97,13 +97,14 @@ def test_records_csv_round_trip_keeps_odd_texts(spark):
 def test_built_rules_flatten_to_one_pair_per_joined_mapping_row(spark, sf001):
     mappings = load_table(spark, sf001, "mapping_rows")
     variables = load_table(spark, sf001, "target_fields")
+    # The table repeats some sheet rows; the documents hold each once.
     docs = build_rule_documents(mappings, variables, F.lit("2024-01-01 00:00:00").cast("timestamp"))
     assert docs.count() == mappings.select("file").distinct().count()
     flat = flatten_rule_documents(docs).where(F.col("pair_pos").isNotNull())
     joined = mappings.join(
         variables.select("file", F.col("variable").alias("target_element")), ["file", "target_element"]
     ).where(F.col("source_element").isNotNull())
-    assert flat.count() == joined.count()
+    assert flat.count() == joined.dropDuplicates(["file", "row_pos"]).count() < joined.count()
 
 
 def test_one_pass_report_equals_the_sections(spark, odd):
