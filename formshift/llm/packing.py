@@ -9,6 +9,7 @@ windows. A document that crosses a window's edge continues in the next window.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from struct import pack
@@ -26,7 +27,10 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose token ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 700_000
+# A comma or full stop between a letter and a space. The letter that turns into
+# two characters in lower case is left out.
+MARK_AFTER_LETTER = re.compile(r"[,.](?<=[^\W\d_İ][,.])(?= |$)")
 
 
 @lru_cache(maxsize=1)
@@ -40,30 +44,30 @@ def token_encoder(tokenizer_path: str) -> Callable[[list[str]], list[bytes]]:
     """
     from tokenizers import Tokenizer
 
-    tokenizer, known, stems = Tokenizer.from_file(tokenizer_path), {}, {}
-
-    def stem(word: str) -> tuple[str, str]:
-        mark = word[-1:] if word[-1:] in (",", ".") and word[:-1].lower().isalpha() else ""
-        word = word[: len(word) - len(mark)]
-        return (word.lower() if word.isascii() and word.isalpha() else word), mark
+    # The tasks already keep all cores busy.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer, known = Tokenizer.from_file(tokenizer_path), {}
+    model = tokenizer.model
 
     def learn(words: set[str]) -> None:
-        parts = {word: stem(word) for word in words}
-        new = list({part for pair in parts.values() for part in pair}.difference(stems))
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            for part, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                stems[part] = pack(f"<{len(found)}I", *found.ids)
-        for word, (part, mark) in parts.items():
-            known[word] = stems[part] + stems[mark]
+        other = []
+        for word in words:
+            if word.isascii() and word.isalpha() and word.islower():
+                # Plain lower-case letters reach the model as they are.
+                found = model.tokenize(word)
+                known[word] = pack(f"<{len(found)}I", *[token.id for token in found])
+            else:
+                other.append(word)
+        for i in range(0, len(other), 10_000):
+            some = other[i : i + 10_000]
+            for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                known[word] = pack(f"<{len(found)}I", *found.ids)
 
     def encode(texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+        split = [MARK_AFTER_LETTER.sub(r" \g<0>", text.replace("\n", " ")).split(" ") for text in texts]
         words = set().union(*split)
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        if len(stems) > REMEMBERED_WORDS:
-            stems.clear()
         learn(words.difference(known))
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
