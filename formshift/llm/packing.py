@@ -28,9 +28,33 @@ END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose token ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 700_000
-# A comma or full stop between a letter and a space. The letter that turns into
-# two characters in lower case is left out.
-MARK_AFTER_LETTER = re.compile(r"[,.](?<=[^\W\d_İ][,.])(?= |$)")
+# Marks that end a word after a letter or digit. The letter that turns into two
+# characters in lower case is left out.
+MARKS_AT_END = re.compile(r"[,.!?;:$%&*#](?<=[^\W_İ].)[,.!?;:$%&*#]*(?= |$)")
+
+
+class WordTokens(dict):
+    """Token ids of words as little-endian 32-bit integers, found when first asked
+    for. A word of letters is encoded once for all its spellings in capitals."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer, self.model = tokenizer, tokenizer.model
+
+    def __missing__(self, word: str) -> bytes:
+        # Lower case of a final sigma depends on the letters around it.
+        lowered = word.lower() if word.isalpha() and "Σ" not in word else word
+        if lowered != word:
+            ids = self[lowered]
+        else:
+            if word.isascii() and word.isalpha():
+                # Plain lower-case letters reach the model as they are.
+                found = [token.id for token in self.model.tokenize(word)]
+            else:
+                found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -39,36 +63,19 @@ def token_encoder(tokenizer_path: str) -> Callable[[list[str]], list[bytes]]:
 
     The tokenizer must ignore case, drop white space, and never join tokens across
     a space or from letters to punctuation. Then the ids of a text are those of its
-    words in turn, and each different word is encoded once, without the comma or
-    full stop that may follow it. A worker process keeps the words it has seen.
+    words in turn, and each different word is encoded once, without the marks that
+    may follow it. A worker process keeps the words it has seen.
     """
     from tokenizers import Tokenizer
 
     # The tasks already keep all cores busy.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer, known = Tokenizer.from_file(tokenizer_path), {}
-    model = tokenizer.model
-
-    def learn(words: set[str]) -> None:
-        other = []
-        for word in words:
-            if word.isascii() and word.isalpha() and word.islower():
-                # Plain lower-case letters reach the model as they are.
-                found = model.tokenize(word)
-                known[word] = pack(f"<{len(found)}I", *[token.id for token in found])
-            else:
-                other.append(word)
-        for i in range(0, len(other), 10_000):
-            some = other[i : i + 10_000]
-            for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                known[word] = pack(f"<{len(found)}I", *found.ids)
+    known = WordTokens(Tokenizer.from_file(tokenizer_path))
 
     def encode(texts: list[str]) -> list[bytes]:
-        split = [MARK_AFTER_LETTER.sub(r" \g<0>", text.replace("\n", " ")).split(" ") for text in texts]
-        words = set().union(*split)
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-        learn(words.difference(known))
+        split = (MARKS_AT_END.sub(r" \g<0>", text.replace("\n", " ")).split(" ") for text in texts)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode
