@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose token ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 700_000
+REMEMBERED_WORDS = 350_000
 # Marks that end a word after a letter or digit. The letter that turns into two
 # characters in lower case is left out.
 MARKS_AT_END = re.compile(r"[,.!?;:$%&*#](?<=[^\W_İ].)[,.!?;:$%&*#]*(?= |$)")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 # Texts are hashed in groups of about this many bytes, which bounds the memory
 # of the vector operations; one longer text forms a group of its own.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _POWER = np.uint64(0xD1342543DE82EF95)  # odd, so it has an inverse modulo 2**64
 _POWER_INVERSE = np.uint64(pow(int(_POWER), -1, 2**64))
