@@ -9,8 +9,21 @@ from formshift.functions.forms import tag_form as tag_form_col
 from formshift.operators import rules as ops
 from formshift.profile import FORM_CODES, study_profile
 from formshift.session import new_run_path
-from formshift.sources import flatten_rule_documents, load_table, read_rule_documents, write_rules as write_docs
-from formshift.sources.rules import RULE_DOCUMENT_SCHEMA
+from formshift.sources import flatten_rule_documents, load_table, read_rule_documents, sheet_rows, write_rules as write_docs
+from formshift.sources.rules import CLASS_LISTS, RULE_DOCUMENT_SCHEMA, export_rule_files as export_docs
+
+# Headers of a mapping workbook's sheets and the columns they fill.
+MAPPING_HEADERS = {
+    "Source data element": "source_element", "Target data element": "target_element", "Mapping type": "mapping_type",
+    "Source value": "source_value", "Target value": "target_value", "Reversible": "reversible",
+    "Notes and discussion points": "notes", "Special mapping": "special_mapping",
+    "Conformity change": "conformity_change", "Data type change": "data_type_change", "Change in form": "change_in_form",
+}
+TARGET_HEADERS = {
+    "Target data element name": "variable", "Target form": "form", "Field label": "field_label",
+    "Response LEVELS": "response_levels", "Response LABELS": "response_labels",
+}
+MAPPING_SHEET, TARGET_SHEET, DECISION_SHEET = "^Template Mappings$", "Target Fields$", "Mappings - Decisions$"
 
 
 def _rule_table(spark, folder):
@@ -109,6 +122,53 @@ def rebuilt_rule_drift(spark: SparkSession, folder: str) -> DataFrame:
     return ops.rule_drift(_rule_table(spark, folder), built)
 
 
+def export_rule_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule documents as one JSON file each, in the layout that existing
+    migration scripts read, and the rule table read back from those files."""
+    path = new_run_path(spark, "rule-files")
+    export_docs(load_table(spark, folder, "rule_documents"), path)
+    table = flatten_rule_documents(read_rule_documents(spark, path, layout="legacy"))
+    names = F.create_map(*[F.lit(x) for name, col in CLASS_LISTS for x in (name, col.title())])
+    return table.withColumn("rule_class", names[F.col("rule_class")]).withColumnRenamed("rule_class", "class_list")
+
+
+def _workbooks(spark, folder, name):
+    return load_table(spark, folder, "workbook_files").select(F.col(name).alias("file"), "content")
+
+
+def ingest_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The mapping sheets of all sites' workbooks as one table of sheet rows."""
+    return sheet_rows(_workbooks(spark, folder, "file_name"), MAPPING_SHEET, columns=MAPPING_HEADERS)
+
+
+def build_rules_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each site's workbooks turned into rule documents, written as JSON, and their
+    rules. File names repeat between sites, so a document is named by its workbook's id."""
+    books = _workbooks(spark, folder, "workbook_id").withColumn("file", F.col("file").cast("string"))
+    path = new_run_path(spark, "workbook-mappings")
+    sheet_rows(books, MAPPING_SHEET, columns=MAPPING_HEADERS).write.parquet(path)
+    mappings = spark.read.parquet(path)
+    docs = ops.build_rule_documents(mappings, sheet_rows(books, TARGET_SHEET, columns=TARGET_HEADERS))
+    path = new_run_path(spark, "workbook-rules")
+    write_docs(docs, path)
+    return flatten_rule_documents(read_rule_documents(spark, path)).select(
+        F.substring_index("file", "_", 1).cast("long").alias("workbook_id"),
+        "rule_class", "rule_pos", "entry_pos", "source", "target", "kind",
+        "source_value", "target_value", "reversible", "note",
+    )
+
+
+def check_site_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of the rules left to each site stand in its mapping sheet by now:
+    ``adopted``, ``changed`` (with another target value) or ``open``."""
+    books = _workbooks(spark, folder, "workbook_id")
+    decisions, mappings = (
+        ops.clean_text(sheet_rows(books, sheet, columns=MAPPING_HEADERS)) for sheet in (DECISION_SHEET, MAPPING_SHEET))
+    return ops.decision_status(decisions, mappings).select(
+        F.col("file").alias("workbook_id"), F.col("row_pos").alias("sheet_row"), F.col("source_element").alias("source"),
+        F.col("target_element").alias("target"), F.col("mapping_type").alias("kind"), "source_value", "target_value", "status")
+
+
 def tag_form(spark: SparkSession, folder: str) -> DataFrame:
     """The form code in each workbook file name."""
     files = _variables(spark, folder).select("file").distinct()
@@ -155,6 +215,14 @@ flat AS (
 
 READ_RULES_SQL = f"WITH {RULE_TABLE_CTE} SELECT * FROM flat"
 
+EXPORT_RULE_FILES_SQL = f"""
+WITH {RULE_TABLE_CTE}
+SELECT file, CASE rule_class WHEN 'direct' THEN 'Direct_Mappings' WHEN 'conditional' THEN 'Conditional_Consistency'
+                             WHEN 'structured' THEN 'Structured_Transformations' ELSE 'High_Complexity' END AS class_list,
+       * EXCLUDE (file, rule_class)
+FROM flat
+"""
+
 WRITE_RULES_SQL = "SELECT * FROM rule_documents"
 
 RESOLVE_ALIASES_SQL = f"""

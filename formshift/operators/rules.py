@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -332,6 +335,27 @@ def build_rule_documents(mappings: DataFrame, variables: DataFrame, built_at: Co
     return clean_text(docs)
 
 
+def decision_status(decisions: DataFrame, mappings: DataFrame) -> DataFrame:
+    """Add ``status`` to ``decisions``: how each row stands among the same file's
+    ``mappings``, both laid out as mapping rows.
+
+    Rows belong together if they agree in source and target name (in any case),
+    mapping type and source value; nulls agree. ``open`` has no such row,
+    ``adopted`` has one with the same target value, ``changed`` has others only.
+    """
+    def keys(rows: DataFrame) -> list[Column]:
+        return [rows["file"], F.lower(rows["source_element"]), F.lower(rows["target_element"]),
+                rows["mapping_type"], rows["source_value"]]
+
+    names = ["__file", "__source", "__target", "__kind", "__value"]
+    taken = mappings.groupBy(*(k.alias(n) for k, n in zip(keys(mappings), names))).agg(
+        F.collect_set(F.struct("target_value")).alias("__taken"))
+    same = reduce(and_, (k.eqNullSafe(taken[n]) for k, n in zip(keys(decisions), names)))
+    adopted = F.exists("__taken", lambda t: t["target_value"].eqNullSafe(F.col("target_value")))
+    status = F.when(F.col("__taken").isNull(), "open").when(adopted, "adopted").otherwise("changed")
+    return decisions.join(taken, same, "left").select(*(decisions[c] for c in decisions.columns), status.alias("status"))
+
+
 def rule_drift(stored: DataFrame, built: DataFrame) -> DataFrame:
     """Compare two rule tables rule by rule: the stored (possibly hand-edited)
     rules and the rules a fresh build produces.

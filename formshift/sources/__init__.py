@@ -4,6 +4,7 @@ workbooks and reports."""
 from formshift.sources.tables import load_table, line_positions
 from formshift.sources.rules import (
     RULE_DOCUMENT_SCHEMA,
+    export_rule_files,
     flatten_rule_documents,
     read_rules,
     read_rule_documents,
@@ -13,11 +14,12 @@ from formshift.sources.records import read_records, records_from_table, write_re
 from formshift.sources.dictionary import DICTIONARY_COLUMNS, read_dictionary, write_dictionary_files
 from formshift.sources.name_lists import read_name_list, names_from_table
 from formshift.sources.reports import write_report, write_report_table
-from formshift.sources.workbooks import read_workbooks
+from formshift.sources.workbooks import read_workbooks, sheet_rows
 
 __all__ = [
     "DICTIONARY_COLUMNS",
     "RULE_DOCUMENT_SCHEMA",
+    "export_rule_files",
     "flatten_rule_documents",
     "line_positions",
     "load_table",
@@ -34,5 +36,6 @@ __all__ = [
     "write_report",
     "write_report_table",
     "read_workbooks",
+    "sheet_rows",
     "write_rules",
 ]

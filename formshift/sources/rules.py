@@ -8,6 +8,9 @@ value pairs. The flat rule table has one row per value pair with explicit
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,7 +170,8 @@ def read_rule_documents(spark: SparkSession, folder: str, layout: str = "table")
         )
     if layout == "legacy":
         raw = reader.schema(_LEGACY_SCHEMA).option("pathGlobFilter", "*.json").json(folder)
-        raw = raw.withColumn("file", F.col("_metadata.file_name"))
+        # Spark gives the name as in a URL, where a plus stands for itself.
+        raw = raw.withColumn("file", F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))))
         return _from_legacy(raw)
     raise ValueError(f"unknown layout {layout!r}")
 
@@ -177,6 +181,48 @@ def read_rules(spark: SparkSession, folder: str, layout: str = "table") -> DataF
     return flatten_rule_documents(read_rule_documents(spark, folder, layout))
 
 
+def _to_legacy(list_col: str, entries_name: str):
+    def pair(m):
+        return F.struct(
+            m["source_value"].alias("UDS3_value"), m["target_value"].alias("UDS4_value"),
+            m["reversible"].alias("reversible"), m["note"].alias("note"))
+
+    def filled(values, convert):
+        return F.coalesce(F.transform(values, convert), F.array())
+
+    def entry(e):
+        return F.struct(e["mapping_type"].alias("mapping_type"), filled(e["mappings"], pair).alias("mappings"))
+
+    return filled(F.col(list_col), lambda r: F.struct(
+        r["source_variable"].alias("UDS3_variable"), r["target_variable"].alias("UDS4_variable"),
+        filled(r["entries"], entry).alias(entries_name)))
+
+
+def export_rule_files(docs: DataFrame, folder: str) -> None:
+    """Write each rule document as ``folder/<file>``, in the layout that
+    ``read_rule_documents(..., layout="legacy")`` reads.
+
+    Null values are written as JSON null; class, entry and pair lists that are
+    empty or null as empty lists. Tasks write the documents into a folder of their
+    own, from which each file then moves to its name: one rename per document.
+    """
+    spark = docs.sparkSession
+    written = f"{folder.rstrip('/')}/_written-{uuid4().hex}"
+    lists = [
+        _to_legacy(col, "crosswalk_remappings" if name == "direct" else "crosswalk_mappings").alias(legacy)
+        for legacy, (name, col) in zip(_LEGACY_LISTS, CLASS_LISTS)
+    ]
+    docs.select("file", *lists).repartition("file").write.partitionBy("file").option("ignoreNullFields", False).json(written)
+
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store = path(written).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for found in store.globStatus(path(f"{written}/file=*/*.json")):
+        name = unquote(found.getPath().getParent().getName().removeprefix("file="))
+        if not store.rename(found.getPath(), path(path(folder), name)):
+            raise FileExistsError(f"{folder}/{name} can't be written; does it exist?")
+    store.delete(path(written), True)
+
+
 def write_rules(docs: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write one JSON document per rule document, keeping null fields as JSON null.
 

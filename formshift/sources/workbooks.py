@@ -9,10 +9,10 @@ one input row, so workbooks spread over tasks the way files do; cells are
 streamed with ``iterparse`` and emitted in batches, so a large sheet is never
 held whole in a worker.
 
-Two passes keep cells off the shuffle: the first reads only up to the header
-row of each workbook and returns the header names (a few per workbook, so the
-union is small and its size is checked); the second emits one wide row per
-sheet row under that schema. Nothing is pivoted or joined.
+Header names are matched in any case and order. Where the caller doesn't name the
+columns it wants, a first pass reads up to the header row of each workbook and
+returns the different header names, which are the schema. Cells never pass
+through a shuffle; nothing is pivoted or joined.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from datetime import datetime, timedelta
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -38,6 +39,11 @@ BATCH_ROWS = 10_000
 
 _REF = re.compile(r"([A-Z]+)(\d+)")
 
+# Built-in number formats that show a date or a time.
+DATE_FORMATS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
+# What a format code shows literally: quoted text, escaped characters, colours and locales.
+_LITERAL = re.compile(r'"[^"]*"|\\.|_.|\[(?!h+\]|m+\]|s+\])[^\]]*\]', re.I)
+
 
 def column_index(ref: str) -> int:
     """1-based column of a cell reference such as ``B3`` (2) or ``AA10`` (27)."""
@@ -58,18 +64,38 @@ def _text(el) -> str:
     return "".join(r.findtext(f"{_MAIN}t") or "" for r in el.findall(f"{_MAIN}r"))
 
 
+def number_text(stored: str) -> str:
+    """A stored number as text, a whole one without a decimal point."""
+    number = float(stored)
+    return str(int(number)) if number.is_integer() else stored
+
+
+def date_text(serial: float, since_1904: bool = False) -> str:
+    """The ISO text of a date that a cell stores as a number of days."""
+    if since_1904:
+        start = datetime(1904, 1, 1)
+    else:
+        # Day 60 is a 29 February 1900 that never was.
+        start = datetime(1899, 12, 31) if serial < 60 else datetime(1899, 12, 30)
+    return (start + timedelta(seconds=round(serial * 86_400))).isoformat()
+
+
 class Workbook:
     """Read access to the sheets of one ``.xlsx`` file."""
 
     def __init__(self, content: bytes):
         self.zip = zipfile.ZipFile(io.BytesIO(content))
         self._strings = None
+        self._date_styles = None
+        self._since_1904 = False
 
     def sheets(self) -> list[tuple[str, str]]:
         """(sheet name, part path) in workbook order."""
         rels = ET.fromstring(self.zip.read("xl/_rels/workbook.xml.rels"))
         targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")}
         book = ET.fromstring(self.zip.read("xl/workbook.xml"))
+        settings = book.find(f"{_MAIN}workbookPr")
+        self._since_1904 = settings is not None and settings.get("date1904") in ("1", "true")
         out = []
         for s in book.iter(f"{_MAIN}sheet"):
             target = targets.get(s.get(f"{_DOC_REL}id"), "")
@@ -86,6 +112,21 @@ class Workbook:
                 self._strings = []
         return self._strings
 
+    def date_styles(self) -> set[str]:
+        """Numbers of the cell styles that show a date or a time."""
+        if self._date_styles is None:
+            self._date_styles = set()
+            if "xl/styles.xml" in self.zip.namelist():
+                root = ET.fromstring(self.zip.read("xl/styles.xml"))
+                dates = {str(n) for n in DATE_FORMATS}
+                for f in root.iter(f"{_MAIN}numFmt"):
+                    if re.search("[ymdhs]", _LITERAL.sub("", f.get("formatCode", "")), re.I):
+                        dates.add(f.get("numFmtId"))
+                styles = root.find(f"{_MAIN}cellXfs")
+                self._date_styles = {
+                    str(i) for i, x in enumerate(styles if styles is not None else ()) if x.get("numFmtId") in dates}
+        return self._date_styles
+
     def rows(self, part: str) -> Iterator[tuple[int, dict]]:
         """(row number, {column: text}) for each non-empty row, streamed."""
         strings = None
@@ -112,6 +153,12 @@ class Workbook:
                         value = strings[int(v.text)]
                     elif kind == "b":
                         value = "TRUE" if v.text.strip() == "1" else "FALSE"
+                    elif kind == "d":
+                        value = datetime.fromisoformat(v.text).isoformat()
+                    elif kind == "n" and c.get("s") in self.date_styles():
+                        value = date_text(float(v.text), self._since_1904)
+                    elif kind == "n":
+                        value = number_text(v.text)
                     else:
                         value = v.text
                     if value is not None:
@@ -147,42 +194,40 @@ def _headers(book: Workbook, part: str, header_row: int) -> dict[int, str]:
     return {}
 
 
-def _file_name(path: str) -> str:
-    return posixpath.basename(path.rstrip("/"))
-
-
 def _header_pass(sheet_regex: str, header_row: int):
     pattern = re.compile(sheet_regex)
 
     def run(batches):
         for pdf in batches:
             out = []
-            for path, content in zip(pdf["path"], pdf["content"]):
+            for file, content in zip(pdf["file"], pdf["content"]):
                 book = Workbook(content)
                 hit = _first_sheet(book, pattern)
                 if hit is None:
                     continue
                 for col, name in _headers(book, hit[1], header_row).items():
-                    out.append((_file_name(path), hit[0], col, name))
-            yield pd.DataFrame(out, columns=["file", "sheet", "col_pos", "name"])
+                    out.append((col, name))
+            yield pd.DataFrame(out, columns=["col_pos", "name"])
 
     return run
 
 
-def _row_pass(sheet_regex: str, header_row: int, names: list[str]):
+def _row_pass(sheet_regex: str, header_row: int, columns: dict[str, str]):
     pattern = re.compile(sheet_regex)
+    wanted = {header.lower(): name for header, name in columns.items()}
+    names = list(columns.values())
     columns = ["file", "sheet", "row_pos", *names]
 
     def run(batches):
         buf = []
         for pdf in batches:
-            for path, content in zip(pdf["path"], pdf["content"]):
+            for file, content in zip(pdf["file"], pdf["content"]):
                 book = Workbook(content)
                 hit = _first_sheet(book, pattern)
                 if hit is None:
                     continue
-                heads = _headers(book, hit[1], header_row)
-                file = _file_name(path)
+                found = _headers(book, hit[1], header_row)
+                heads = {col: wanted[name.lower()] for col, name in found.items() if name.lower() in wanted}
                 for row_no, cells in book.rows(hit[1]):
                     if row_no <= header_row:
                         continue
@@ -200,39 +245,49 @@ def _row_pass(sheet_regex: str, header_row: int, names: list[str]):
     return run
 
 
+def sheet_rows(
+    files: DataFrame, sheet_regex: str, header_row: int = 2, columns: dict[str, str] | None = None
+) -> DataFrame:
+    """One row per non-empty sheet row below the header, from the first sheet of
+    each workbook whose name matches ``sheet_regex``.
+
+    ``files`` has ``file``, which names the workbook, and its bytes as ``content``.
+    Returns ``file``, ``sheet``, ``row_pos`` (sheet row number) and a string column
+    for each header. ``columns`` maps the wanted headers to column names; without
+    it, every header found on ``header_row`` gives a column under its own name, in
+    order of appearance. A workbook without a header leaves its column null.
+
+    Texts come back verbatim, whole numbers without a decimal point, dates as ISO
+    text such as ``2025-03-01T00:00:00``, booleans as ``TRUE`` or ``FALSE``.
+    Workbooks without a matching sheet contribute nothing.
+    """
+    files = files.select("file", "content")
+    if columns is None:
+        heads = files.mapInPandas(_header_pass(sheet_regex, header_row), "col_pos long, name string")
+        found = heads.groupBy(F.lower("name").alias("key")).agg(F.min(F.struct("col_pos", "name")).alias("at"))
+        columns = {r["at"]["name"]: r["at"]["name"] for r in found.orderBy("at").collect()}
+    schema = T.StructType(
+        [files.schema["file"], T.StructField("sheet", T.StringType()), T.StructField("row_pos", T.LongType())]
+        + [T.StructField(name, T.StringType()) for name in columns.values()]
+    )
+    return files.mapInPandas(_row_pass(sheet_regex, header_row, columns), schema)
+
+
 def read_workbooks(
     spark: SparkSession,
     folder: str,
     sheet_regex: str,
     header_row: int = 2,
     glob: str = "*.xlsx",
+    columns: dict[str, str] | None = None,
 ) -> DataFrame:
-    """One row per non-empty sheet row below the header, from the first sheet of
-    each workbook whose name matches ``sheet_regex``.
-
-    Columns: ``file`` (workbook file name), ``sheet``, ``row_pos`` (sheet row
-    number) and one string column per header name found on ``header_row``
-    across the workbooks, in order of first appearance; a workbook without a
-    column leaves it null. Cell values come back as their text: shared and
-    inline strings verbatim, numbers as stored, booleans as ``TRUE``/``FALSE``.
-    Workbooks without a matching sheet contribute nothing.
-    """
+    """The sheet rows of all workbooks below ``folder``, as :func:`sheet_rows`
+    gives them, with the file's name as ``file``."""
     files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .select("path", "content")
-    )
-    heads = files.mapInPandas(
-        _header_pass(sheet_regex, header_row), "file string, sheet string, col_pos long, name string"
-    )
-    first = heads.groupBy("name").agg(F.min(F.struct("col_pos", "file")).alias("at"))
-    found = first.orderBy("at.col_pos", "at.file", "name").collect()
-    names = [r["name"] for r in found]
-    schema = T.StructType(
-        [T.StructField("file", T.StringType()), T.StructField("sheet", T.StringType()),
-         T.StructField("row_pos", T.LongType())]
-        + [T.StructField(n, T.StringType()) for n in names]
+        .select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
     )
-    return files.mapInPandas(_row_pass(sheet_regex, header_row, names), schema)
+    return sheet_rows(files, sheet_regex, header_row, columns)

@@ -67,6 +67,30 @@ def test_legacy_layout_flattens_to_the_rule_table(spark):
     )
 
 
+def test_exported_files_have_their_names_and_keys(spark):
+    # Made-up documents, one with nulls and missing lists.
+    from formshift.sources import RULE_DOCUMENT_SCHEMA, export_rule_files
+
+    pair = (" é\n", None, "Yes", "")
+    rule = ("S", "T", [("Conformity", [pair]), ("Conformity", None)])
+    docs = spark.createDataFrame(
+        [("A 1=x.json", None, [rule], None, [("S", None, None)], []), ("B.json", None, [], [rule], [], [])], RULE_DOCUMENT_SCHEMA)
+    folder = tempfile.mkdtemp(prefix="run-rules-")
+    export_rule_files(docs, folder)
+    assert sorted(f for f in os.listdir(folder) if f[0] != ".") == ["A 1=x.json", "B.json"]
+    with open(os.path.join(folder, "A 1=x.json"), encoding="utf-8") as fh:
+        found = json.load(fh)
+    mapping = {"UDS3_value": " é\n", "UDS4_value": None, "reversible": "Yes", "note": ""}
+    entries = [{"mapping_type": "Conformity", "mappings": [mapping]}, {"mapping_type": "Conformity", "mappings": []}]
+    assert found == {
+        "Direct_Mappings": [{"UDS3_variable": "S", "UDS4_variable": "T", "crosswalk_remappings": entries}],
+        "Conditional_Consistency": [],
+        "Structured_Transformations": [{"UDS3_variable": "S", "UDS4_variable": None, "crosswalk_mappings": []}],
+        "High_Complexity": [],
+    }
+    assert {r.file for r in read_rules(spark, folder, layout="legacy").collect()} == {"A 1=x.json", "B.json"}
+
+
 def test_written_documents_read_back_without_loss(spark, odd):
     docs = load_table(spark, odd, "rule_documents")
     path = os.path.join(tempfile.mkdtemp(prefix="run-rules-"), "docs")
