@@ -9,6 +9,7 @@ from formshift.operators.rules import resolve_aliases
 from formshift.operators.records import fill_rates
 from formshift.operators.visits import VisitStore, latest_submissions
 from formshift.plans import migrate as M
+from formshift.plans.codes import unmapped_codes as find_unmapped_codes
 from formshift.plans.core import CORE_OUTPUT, core_rule_table, migrate_core
 from formshift.profile import REPEATING_GROUPS, study_profile
 from formshift.session import new_run_path
@@ -49,6 +50,11 @@ def migrate_visits(spark: SparkSession, folder: str) -> DataFrame:
     return read_records_text(spark, path, out.columns)
 
 
+def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Answer codes in the visit records that a rule's code map doesn't cover."""
+    return find_unmapped_codes(_visits(spark, folder), _rule_table(spark, folder), study_profile())
+
+
 def migrate_core_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Visits under the three core rules."""
     return migrate_core(_visits(spark, folder))

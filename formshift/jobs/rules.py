@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from formshift.functions.forms import tag_form as tag_form_col
 from formshift.operators import rules as ops
+from formshift.plans.codes import reverse_level_maps
 from formshift.profile import FORM_CODES, study_profile
 from formshift.session import new_run_path
 from formshift.sources import flatten_rule_documents, load_table, read_rule_documents, sheet_rows, write_rules as write_docs
@@ -66,6 +67,11 @@ def level_maps(spark: SparkSession, folder: str) -> DataFrame:
     return ops.level_maps(_rule_table(spark, folder))
 
 
+def reverse_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Code maps that turn target records back into source records."""
+    return reverse_level_maps(_rule_table(spark, folder))
+
+
 def domains_match(spark: SparkSession, folder: str) -> DataFrame:
     """Per rule: do the source and target conformity texts describe the same values?"""
     return ops.domains_match(_rule_table(spark, folder))
@@ -223,6 +229,24 @@ SELECT file, CASE rule_class WHEN 'direct' THEN 'Direct_Mappings' WHEN 'conditio
 FROM flat
 """
 
+REVERSE_RULES_SQL = f"""
+WITH {RULE_TABLE_CTE},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY file, rule_class, rule_pos, source_value ORDER BY entry_pos DESC, pair_pos DESC) AS n
+  FROM flat WHERE starts_with(kind, 'Response LEVELS')
+),
+reversible AS (
+  SELECT * FROM ranked
+  WHERE n = 1 AND ranked.reversible = 'Yes' AND NOT contains(source_value, 'grep(')
+    AND source_value NOT IN ('', 'NA', '<NA>', 'None', 'NULL', 'null', 'nan', 'NaN')
+    AND target_value NOT IN ('', 'NA', '<NA>', 'None', 'NULL', 'null', 'nan', 'NaN')
+)
+SELECT file, rule_class, rule_pos, min(target) AS from_variable, min(source) AS to_variable, target_value AS from_value,
+       CASE WHEN count(*) = 1 AND NOT bool_or(contains(source_value, '|')) THEN min(source_value) END AS to_value,
+       count(*) > 1 OR bool_or(contains(source_value, '|')) AS ambiguous
+FROM reversible GROUP BY file, rule_class, rule_pos, target_value
+"""
+
 WRITE_RULES_SQL = "SELECT * FROM rule_documents"
 
 RESOLVE_ALIASES_SQL = f"""
