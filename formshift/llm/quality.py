@@ -5,6 +5,8 @@ maximisation over the patterns of votes estimates how reliable each heuristic is
 and, from that, how likely a document with a given pattern is good. These
 probabilities serve as labels for a linear scorer on hashed features of the text,
 which then judges every document, also where the heuristics have no opinion.
+Abusive wording is judged in the same way but apart, since abuse often stands in
+otherwise good prose; a document is as good as the worse of the two findings.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from formshift.llm import wording
 from formshift.llm.words import mix, row_groups, text_bytes, word_hashes
 from formshift.sources.tables import load_table
 
@@ -33,6 +36,7 @@ HEURISTICS = (
     ("separators", "words without a letter or digit", 0.05, 0.20),
     ("word length", "bytes per word over 8", 0.4, 4.0),
 )
+ALL_HEURISTICS = HEURISTICS + wording.HEURISTICS
 FEATURES = 1024
 # The scorer is fitted on about this many documents, drawn by a hash of the id.
 # All documents count for the heuristics' reliabilities and all are scored.
@@ -104,7 +108,7 @@ def measures(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def votes(found: np.ndarray) -> np.ndarray:
     """1 for good, 2 for bad, 0 for no opinion."""
-    good, bad = np.array([h[2] for h in HEURISTICS]), np.array([h[3] for h in HEURISTICS])
+    good, bad = np.array([h[2] for h in ALL_HEURISTICS]), np.array([h[3] for h in ALL_HEURISTICS])
     return np.where(found <= good, 1, np.where(found >= bad, 2, 0))
 
 
@@ -158,44 +162,70 @@ def fit_scorer(x: np.ndarray, target: np.ndarray, rounds: int = 400) -> np.ndarr
     return weights
 
 
-def _groups(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
+@dataclass
+class _Group:
+    """Consecutive texts with the heuristics' measures and what the scorers see."""
+
+    first: int
+    last: int
+    data: np.ndarray
+    starts: np.ndarray
+    form: np.ndarray
+    wording: np.ndarray
+    slots: np.ndarray
+    at: np.ndarray
+
+    def codes(self) -> np.ndarray:
+        """The pattern of votes on each text as a number."""
+        return votes(np.column_stack([self.form, self.wording])) @ 3 ** np.arange(len(ALL_HEURISTICS))
+
+    def features(self) -> np.ndarray:
+        return features(self.data, self.starts, self.form)
+
+
+def _groups(texts: pa.Array) -> Iterator[_Group]:
     data, starts = text_bytes(texts)
     for first, last in row_groups(starts):
         part = starts[first : last + 1]
-        own = data[part[0] : part[-1]]
-        yield first, last, own, part - part[0], measures(own, part - part[0])
-
-
-def _codes(found: np.ndarray) -> np.ndarray:
-    return votes(found) @ 3 ** np.arange(len(HEURISTICS))
+        own, part = data[part[0] : part[-1]], part - part[0]
+        yield _Group(first, last, own, part, measures(own, part), *wording.distinct_words(own, part))
 
 
 def _pattern_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for *_, found in _groups(batch["text"]):
-            codes, n = np.unique(_codes(found), return_counts=True)
+        for group in _groups(batch["text"]):
+            codes, n = np.unique(group.codes(), return_counts=True)
             yield pa.RecordBatch.from_pydict({"pattern": codes.astype(np.int64), "n": n.astype(np.int64)})
 
 
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, data, starts, found in _groups(batch["text"]):
-            x = [row.tobytes() for row in features(data, starts, found)]
-            yield pa.RecordBatch.from_pydict({"pattern": _codes(found).astype(np.int64), "x": pa.array(x, pa.binary())})
+        for group in _groups(batch["text"]):
+            x = [row.tobytes() for row in group.features()]
+            slots = [part.astype(np.int32).tobytes() for part in np.split(group.slots, group.at[1:-1])]
+            yield pa.RecordBatch.from_pydict({
+                "pattern": group.codes().astype(np.int64), "x": pa.array(x, pa.binary()), "slots": pa.array(slots, pa.binary())})
 
 
 @dataclass
 class QualityModel:
-    """Weights of the linear scorer; the last is the bias."""
+    """Weights of the linear scorers of form and of wording; the last of each is
+    the bias. ``voted`` holds, for each pattern of votes on wording, the
+    log-odds that the wording is good."""
 
     weights: np.ndarray
+    words: np.ndarray
+    voted: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is good."""
         out = np.zeros(len(texts))
-        for first, last, data, starts, found in _groups(texts):
-            margin = features(data, starts, found) @ self.weights[:-1] + self.weights[-1]
-            out[first:last] = 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
+        for group in _groups(texts):
+            form = group.features() @ self.weights[:-1] + self.weights[-1]
+            # A text with listed words is judged by them, even if the scorer knows it as good.
+            words = np.minimum(wording.margins(group.slots, group.at, self.words), self.voted[group.codes() // 3 ** len(HEURISTICS)])
+            margin = np.where(group.at[1:] > group.at[:-1], np.minimum(form, words), form)
+            out[group.first : group.last] = 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
         return out
 
 
@@ -210,13 +240,21 @@ def learn_quality(documents: DataFrame, sample: int = SAMPLE) -> QualityModel:
         .groupBy("pattern").agg(F.sum("n").alias("n")).toPandas().sort_values("pattern")
     )
     codes, n = counts["pattern"].to_numpy(np.int64), counts["n"].to_numpy(np.float64)
-    patterns = codes[:, None] // 3 ** np.arange(len(HEURISTICS)) % 3
-    p_good = learn_reliabilities(patterns, n)
+    patterns = codes[:, None] // 3 ** np.arange(len(ALL_HEURISTICS)) % 3
+    form, words = np.split(patterns, [len(HEURISTICS)], axis=1)
     share = min(1.0, sample / max(n.sum(), 1))
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(2**31)) < int(share * 2**31)
-    rows = documents.where(drawn).select("text").mapInArrow(_sample_features, "pattern long, x binary").toArrow()
+    rows = documents.where(drawn).select("text").mapInArrow(_sample_features, "pattern long, x binary, slots binary").toArrow()
     x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float32).reshape(-1, FEATURES)
-    return QualityModel(fit_scorer(x, p_good[np.searchsorted(codes, rows["pattern"].to_numpy())]))
+    slots = rows["slots"].to_pylist()
+    at = np.concatenate(([0], np.cumsum([len(s) // 4 for s in slots], dtype=np.int64)))
+    which = np.searchsorted(codes, rows["pattern"].to_numpy())
+    p_clean = learn_reliabilities(words, n)
+    voted = np.full(3 ** len(wording.HEURISTICS), 50.0)
+    voted[codes // 3 ** len(HEURISTICS)] = np.log(np.maximum(p_clean, 1e-20) / np.maximum(1 - p_clean, 1e-20))
+    return QualityModel(
+        fit_scorer(x, learn_reliabilities(form, n)[which]),
+        wording.fit_words(np.frombuffer(b"".join(slots), np.int32), at, p_clean[which]), voted)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
