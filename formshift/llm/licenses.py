@@ -37,6 +37,10 @@ NOTICES = (
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 NOTICE_SHARE = 0.9
+# Notices are searched in windows of this many words. Each begins half a window
+# after the one before, so every run of up to half a window lies in one of them;
+# the longest notice has 19 words.
+WINDOW = 60
 # Phrases whose words must all occur, one after the other, and their labels.
 PHRASES = (("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved"))
 
@@ -96,11 +100,15 @@ def matching_blocks(blocks: DataFrame, templates: tuple[tuple[str, str], ...], s
 
 
 def license_notices(documents: DataFrame) -> DataFrame:
-    """Licence notices of ``documents(doc_id, text)``, line by line: rows
-    ``(doc_id, line, label, score)``. A notice is a line with at least 90 % of a
-    template's words; null and empty texts have none."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    return matching_blocks(lines.select("doc_id", "line", words(F.col("text")).alias("words")), NOTICES, NOTICE_SHARE)
+    """Licence notices of ``documents(doc_id, text)``, also over line ends: rows
+    ``(doc_id, first_word, label, score)``. A notice is a window, from its first
+    word on, with at least 90 % of a template's words, so one notice can show in
+    two windows; null and empty texts have none."""
+    texts = documents.select("doc_id", words(F.col("text")).alias("all_words")).where(F.size("all_words") > 0)
+    last = F.greatest(F.size("all_words") - WINDOW // 2 - 1, F.lit(0))
+    windows = F.transform(F.sequence(F.lit(0), last, F.lit(WINDOW // 2)), lambda at: F.struct(
+        at.alias("first_word"), F.slice("all_words", at + 1, WINDOW).alias("words")))
+    return matching_blocks(texts.select("doc_id", F.inline(windows)), NOTICES, NOTICE_SHARE)
 
 
 def phrase_places(documents: DataFrame) -> DataFrame:
