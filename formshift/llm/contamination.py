@@ -16,8 +16,8 @@ from formshift.sources.tables import load_table
 
 # 1 looks at the word, 0 skips it.
 SEEDS = ("1101100111", "11100101011")
-# An alignment counts as a leak if this many words and this share of the item
-# agree in place.
+# An alignment counts as a leak if it has a stretch, of any length, in which this
+# many words and this share of the stretch agree in place.
 MIN_WORDS, MIN_SHARE = 8, 0.5
 # Up to this many benchmark seed hashes (24 bytes each) are sent to every
 # executor; a larger benchmark is joined by shuffling both sides.
@@ -42,15 +42,26 @@ def _seed_hashes(words: Column, seeds: tuple[str, ...]) -> Column:
     return F.flatten(F.array_compact(F.array(*(placed(n, s) for n, s in enumerate(seeds)))))
 
 
+def _longest_stretch(at: Column) -> Column:
+    """The most places of ``at``, sorted and not empty, in a stretch of which they
+    make up at least :data:`MIN_SHARE`."""
+    dense = lambda n, first, last: n >= MIN_SHARE * (last - first + 1)
+    up_to = lambda last, j: F.array_max(F.transform(
+        at, lambda first, i: F.when((i <= j) & dense(j - i + 1, first, last), j - i + 1)))
+    whole = dense(F.size(at), F.element_at(at, 1), F.element_at(at, -1))
+    return F.when(whole, F.size(at)).when(F.size(at) >= MIN_WORDS, F.array_max(F.transform(at, up_to))).otherwise(0)
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame, seeds: tuple[str, ...] = SEEDS) -> DataFrame:
     """Benchmark items that documents contain, allowing for changed words.
 
     Takes ``documents(doc_id, text)`` and ``benchmark(item_id, text)``; other
     columns are ignored. Returns ``(doc_id, item_id, first_word, n_words,
     n_equal)``: the word of the document at which the item would begin (negative
-    if its beginning is cut off), the item's length and the words that agree. A
-    text that holds an item at several places gives a row for each. Null texts
-    and items shorter than the shortest seed have no leaks.
+    if its beginning is cut off), the item's length and the words that agree in
+    the longest stretch. A text that holds an item, or parts of it, at several
+    places gives a row for each. Null texts and items shorter than the shortest seed
+    have no leaks.
     """
     items = benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.col("item_id").isNotNull())
     wanted = items.select("item_id", F.explode(_seed_hashes(F.col("item"), seeds)).alias("s")).select(
@@ -58,21 +69,22 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, seeds: tuple[str, ...
     if wanted.count() <= BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
     texts = documents.select("doc_id", words(F.col("text")).alias("words"))
+    place = ("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
     hits = (
         texts.select("doc_id", F.explode(_seed_hashes(F.col("words"), seeds)).alias("s"))
         .select("doc_id", "s.hash", "s.at")
-        .join(wanted, "hash")
-        .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
+        .join(wanted, "hash").select(*place)
         .distinct()
     )
-    equal = F.size(F.filter(
+    equal = F.filter(
         F.sequence(F.lit(0), F.size("item") - 1),
         lambda i: F.get("item", i) == F.when(F.col("first_word") + i >= 0, F.get("words", F.col("first_word") + i)),
-    ))
+    )
+    # An array of one, so that the places are computed once for each alignment.
+    stretch = F.filter(F.transform(F.array(equal), _longest_stretch), lambda n: n >= MIN_WORDS)
     return (
         hits.join(items, "item_id").join(texts, "doc_id")
-        .select("doc_id", "item_id", "first_word", F.size("item").alias("n_words"), equal.alias("n_equal"))
-        .where(F.col("n_equal") >= F.greatest(F.lit(MIN_WORDS), F.col("n_words") * MIN_SHARE))
+        .select("doc_id", "item_id", "first_word", F.size("item").alias("n_words"), F.explode(stretch).alias("n_equal"))
     )
 
 
