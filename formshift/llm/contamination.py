@@ -4,12 +4,13 @@ A seed is a mask over consecutive words that looks at some positions and skips
 the rest, so a passage with changed words still agrees with the benchmark under
 some placement of a mask. Hashes of the masked words of documents and benchmark
 items are joined; each hit proposes an alignment of an item with a document, and
-the aligned words are then compared one by one.
+the aligned words are then compared one by one. Short items leave little room for
+masks, so single words propose alignments for them, the rarest of each item.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from formshift.sources.tables import load_table
@@ -19,6 +20,10 @@ SEEDS = ("1101100111", "11100101011")
 # An alignment counts as a leak if it has a stretch, of any length, in which this
 # many words and this share of the stretch agree in place.
 MIN_WORDS, MIN_SHARE = 8, 0.5
+# In items of at least this many words, the seeds find any three changed words.
+# Shorter ones are also found by their rarest words, one more than may change:
+# all that a leak may lack, or this many.
+SHORT_ITEM, MOST_CHANGED = 24, 7
 # Up to this many benchmark seed hashes (24 bytes each) are sent to every
 # executor; a larger benchmark is joined by shuffling both sides.
 BROADCAST_SEEDS = 2_000_000
@@ -42,6 +47,20 @@ def _seed_hashes(words: Column, seeds: tuple[str, ...]) -> Column:
     return F.flatten(F.array_compact(F.array(*(placed(n, s) for n, s in enumerate(seeds)))))
 
 
+def _rare_words(items: DataFrame) -> DataFrame:
+    """``(item_id, word, item_at)`` for the rarest words of each short item. Words
+    count as rare if few items have them, then if they are long."""
+    placed = items.where(F.size("item").between(MIN_WORDS, SHORT_ITEM - 1)).select(
+        "item_id", F.size("item").alias("n"), F.posexplode("item").alias("item_at", "word"))
+    common = items.select(F.explode(F.array_distinct("item")).alias("word")).groupBy("word").count()
+    order = Window.partitionBy("item_id").orderBy("count", -F.length("word"), "item_at")
+    return (
+        placed.join(common, "word").withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= F.least(F.col("n") - MIN_WORDS, F.lit(MOST_CHANGED)) + 1)
+        .select("item_id", "word", "item_at")
+    )
+
+
 def _longest_stretch(at: Column) -> Column:
     """The most places of ``at``, sorted and not empty, in a stretch of which they
     make up at least :data:`MIN_SHARE`."""
@@ -60,8 +79,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, seeds: tuple[str, ...
     n_equal)``: the word of the document at which the item would begin (negative
     if its beginning is cut off), the item's length and the words that agree in
     the longest stretch. A text that holds an item, or parts of it, at several
-    places gives a row for each. Null texts and items shorter than the shortest seed
-    have no leaks.
+    places gives a row for each. Null texts and items of fewer than
+    :data:`MIN_WORDS` words have no leaks.
     """
     items = benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.col("item_id").isNotNull())
     wanted = items.select("item_id", F.explode(_seed_hashes(F.col("item"), seeds)).alias("s")).select(
@@ -69,11 +88,15 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, seeds: tuple[str, ...
     if wanted.count() <= BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
     texts = documents.select("doc_id", words(F.col("text")).alias("words"))
+    rare = _rare_words(items)
+    if rare.count() <= BROADCAST_SEEDS:
+        rare = F.broadcast(rare)
     place = ("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("first_word"))
     hits = (
         texts.select("doc_id", F.explode(_seed_hashes(F.col("words"), seeds)).alias("s"))
         .select("doc_id", "s.hash", "s.at")
         .join(wanted, "hash").select(*place)
+        .union(texts.select("doc_id", F.posexplode("words").alias("at", "word")).join(rare, "word").select(*place))
         .distinct()
     )
     equal = F.filter(
