@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -160,9 +161,8 @@ def predict_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame:
                 part = starts[first : last + 1]
                 shares = shared.value.shares(data[part[0] : part[-1]], part - part[0], chance)
                 best[first:last], score[first:last] = shares.argmax(axis=1), shares.max(axis=1)
-            for i in np.flatnonzero(score < 0.05):
-                if not any(c.isalpha() for c in batch["text"][int(i)].as_py() or ""):
-                    best[i], score[i] = len(names) - 1, 0.0
+            letters = pc.fill_null(pc.match_substring_regex(batch["text"], r"\p{L}"), False).to_numpy(zero_copy_only=False)
+            best[~letters], score[~letters] = len(names) - 1, 0.0
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(names[best], pa.string()), pa.array(score)], names=["doc_id", "lang_pred", "score"])
 
