@@ -11,17 +11,25 @@ from formshift.sources.rules import (
     write_rules,
 )
 from formshift.sources.records import read_records, records_from_table, write_records, read_records_text
-from formshift.sources.dictionary import DICTIONARY_COLUMNS, read_dictionary, write_dictionary_files
+from formshift.sources.dictionary import (
+    DICTIONARY_COLUMNS,
+    EXPORT_HEADERS,
+    load_dictionary_exports,
+    read_dictionary,
+    write_dictionary_files,
+)
 from formshift.sources.name_lists import read_name_list, names_from_table
 from formshift.sources.reports import write_report, write_report_table
 from formshift.sources.workbooks import read_workbooks, sheet_rows
 
 __all__ = [
     "DICTIONARY_COLUMNS",
+    "EXPORT_HEADERS",
     "RULE_DOCUMENT_SCHEMA",
     "export_rule_files",
     "flatten_rule_documents",
     "line_positions",
+    "load_dictionary_exports",
     "load_table",
     "names_from_table",
     "read_dictionary",

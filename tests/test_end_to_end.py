@@ -7,6 +7,8 @@ from collections import Counter
 
 from formshift.plans.migrate import migrate
 from formshift.sources import (
+    RULE_DOCUMENT_SCHEMA,
+    flatten_rule_documents,
     load_table,
     read_name_list,
     read_records,
@@ -70,3 +72,18 @@ def test_two_dictionary_files_compare_like_the_table(spark, odd):
         assert from_files[section].count() == from_table[section].count(), section
     keys = {(r["variable_field_name"], r["status"]) for r in from_files["status"].collect()}
     assert keys == {(r["variable_field_name"], r["status"]) for r in from_table["status"].collect()}
+
+
+def test_a_missing_diagnosis_clears_the_relatives_columns_of_the_output(spark):
+    """Which columns a full migration clears, by the names of the output order:
+    a relative's evaluation method and age at onset, nothing else."""
+    stems = ("etpr", "meval", "ago", "agd", "yob")
+    relatives = ["sib1", "sib20", "kid1", "kid15"]
+    names = ["mometpr", "mommeval", "momageo", "dadetpr", "dadmeval", "dadageo", *(r + s for r in relatives for s in stems)]
+    # Made-up rules that copy every column under its own name.
+    rules = [{"source_variable": n, "target_variable": n, "entries": []} for n in names]
+    documents = spark.createDataFrame([("a.json", None, rules, [], [], [])], RULE_DOCUMENT_SCHEMA)
+    visits = spark.createDataFrame([tuple(None if n.endswith("etpr") else "7" for n in names)], ", ".join(f"{n} string" for n in names))
+    (row,) = migrate(visits, flatten_rule_documents(documents), names).collect()
+    cleared = {n for n in names if row[n] is None and not n.endswith("etpr")}
+    assert cleared == {"mommeval", "momageo", "dadmeval", "dadageo", *(r + s for r in relatives for s in ("meval", "ago"))}
