@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formshift.operators.rules import resolve_aliases
+from formshift.operators.rules import build_rule_documents, resolve_aliases
 from formshift.operators.records import fill_rates
 from formshift.operators.visits import VisitStore, latest_submissions
 from formshift.plans import migrate as M
 from formshift.plans.codes import unmapped_codes as find_unmapped_codes
 from formshift.plans.core import CORE_OUTPUT, core_rule_table, migrate_core
+from formshift.plans.review import dropped_columns, migration_changes, refused_answers, response_codes
 from formshift.profile import REPEATING_GROUPS, study_profile
 from formshift.session import new_run_path
 from formshift.sources import flatten_rule_documents, load_table, names_from_table, read_records_text, write_records
@@ -55,6 +56,45 @@ def unmapped_codes(spark: SparkSession, folder: str) -> DataFrame:
     return find_unmapped_codes(_visits(spark, folder), _rule_table(spark, folder), study_profile())
 
 
+def migrate_visits_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The target columns that the rule documents produce, in output order. They
+    follow from the rules and the records' column names; no record is read."""
+    out = M.migrate(_visits(spark, folder), _rule_table(spark, folder), output_order(spark, folder))
+    return spark.createDataFrame([(c, i) for i, c in enumerate(out.columns, 1)], "column string, position long")
+
+
+def dropped_source_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Record columns that no rule reads, with the number of records whose answers
+    the migration therefore drops."""
+    return dropped_columns(
+        _visits(spark, folder), _rule_table(spark, folder), study_profile(), ignored=("source_file", "received_at")
+    )
+
+
+def compare_migrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Which migrated values would change if rules built from the mapping sheets
+    replaced the stored rule documents."""
+    sheets = (load_table(spark, folder, name) for name in ("mapping_rows", "target_fields"))
+    rebuilt = flatten_rule_documents(build_rule_documents(*sheets))
+    return migration_changes(
+        _visits(spark, folder), _rule_table(spark, folder), rebuilt, output_order(spark, folder), study_profile()
+    )
+
+
+def validate_migrated_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers of migrated visits that the target form set would refuse.
+
+    All visits are written in one pass, those with a refused answer apart from the
+    rest; each such answer is returned with the codes that its variable offers.
+    """
+    out = M.migrate(_visits(spark, folder), _rule_table(spark, folder), output_order(spark, folder), keep=KEEP)
+    checked = refused_answers(out, response_codes(load_table(spark, folder, "target_fields")))
+    path = new_run_path(spark, "validated_visits")
+    checked.withColumn("accepted", F.size("refused") == 0).write.partitionBy("accepted").parquet(path)
+    visits = spark.read.schema(checked.schema.add("accepted", "boolean")).parquet(path)
+    return visits.where("NOT accepted").select(*KEEP, F.inline("refused"))
+
+
 def migrate_core_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Visits under the three core rules."""
     return migrate_core(_visits(spark, folder))
@@ -217,7 +257,7 @@ WITH latest AS (
 SELECT record_id, received_at, {_CORE_COLUMNS} FROM latest
 """
 
-RULE_COVERAGE_SQL = """
+ALIASED_RULES = """
 WITH classes AS (
   SELECT file, 'direct' AS rule_class, direct_mappings AS rules FROM rule_documents
   UNION ALL SELECT file, 'conditional', conditional_consistency FROM rule_documents
@@ -239,7 +279,10 @@ aliased AS (
                      ELSE split_part(s, '__', 2) || '_ex_ini' END
               ELSE s END AS source
   FROM named
-),
+)
+"""
+
+RULE_COVERAGE_SQL = ALIASED_RULES + """,
 cols AS (SELECT list(lower(column_name)) AS c FROM information_schema.columns WHERE table_name = 'visit_forms'),
 parts AS (
   SELECT a.*, cols.c AS c, list_transform(regexp_split_to_array(source, '[|&]'), lambda x: trim(x, E' \\t\\n\\r')) AS names FROM aliased a, cols
@@ -255,3 +298,35 @@ FROM parts
 
 # The streamed store ends the same as merging every upload once.
 UPSERT_MIGRATED_VISITS_STREAM_SQL = UPSERT_MIGRATED_VISITS_SQL
+
+DROPPED_SOURCE_COLUMNS_SQL = ALIASED_RULES + r""",
+entries AS (SELECT unnest(r.entries) AS e FROM rules),
+pairs AS (SELECT e.mapping_type AS kind, unnest(e.mappings) AS m FROM entries),
+gates(target, gate) AS (
+  VALUES ('hrtattage', 'cvhatt'), ('strokage', 'cbstroke'), ('pdage', 'pd'), ('lasttbi', 'tbi'),
+         ('pdothrage', 'pdothr'), ('tiaage', 'cbtia')
+),
+texts AS (
+  SELECT source AS t FROM aliased
+  UNION ALL SELECT m.source_value FROM pairs WHERE kind = 'Structured mapping'
+  UNION ALL SELECT m.target_value FROM pairs WHERE kind = 'Structured mapping'
+  UNION ALL SELECT m.note FROM pairs WHERE contains(m.note, 'MAX(')
+  UNION ALL SELECT gate FROM rules JOIN gates ON lower(r.target_variable) = target
+),
+words AS (SELECT DISTINCT unnest(regexp_extract_all(lower(t), '[\p{L}\p{N}_#]+')) AS w FROM texts),
+mentioned AS (
+  SELECT w FROM words
+  UNION SELECT replace(w, '###', CAST(i AS VARCHAR)) FROM words, range(1, 21) AS slots(i)
+  WHERE regexp_full_match(w, '(sib|kid)###(yob|agd|pdx|ago|moe)')
+),
+texts_of AS (SELECT record_id, CAST(COLUMNS(* EXCLUDE (record_id, source_file, received_at)) AS VARCHAR) FROM visit_forms),
+answers AS (UNPIVOT texts_of ON COLUMNS(* EXCLUDE record_id) INTO NAME c VALUE v),
+counted AS (
+  SELECT lower(c) AS c, count(DISTINCT record_id) AS n FROM answers
+  WHERE v NOT IN ('', 'NA', '<NA>', 'None', 'NULL', 'null', 'nan', 'NaN', 'inf', '-inf') GROUP BY 1
+)
+SELECT lower(column_name) AS "column", coalesce(n, 0) AS records
+FROM information_schema.columns LEFT JOIN counted ON c = lower(column_name)
+WHERE table_name = 'visit_forms' AND lower(column_name) NOT IN ('record_id', 'source_file', 'received_at')
+  AND lower(column_name) NOT IN (SELECT w FROM mentioned)
+"""

@@ -10,6 +10,7 @@ CASES = [
     ("upsert_migrated_visits", J.upsert_migrated_visits, J.UPSERT_MIGRATED_VISITS_SQL),
     ("upsert_migrated_visits_stream", J.upsert_migrated_visits_stream, J.UPSERT_MIGRATED_VISITS_STREAM_SQL),
     ("rule_coverage", J.rule_coverage, J.RULE_COVERAGE_SQL),
+    ("dropped_source_columns", J.dropped_source_columns, J.DROPPED_SOURCE_COLUMNS_SQL),
 ]
 
 
@@ -20,6 +21,12 @@ def test_migration_job_matches_sql(spark, request, which, name, job, sql):
     assert_same(job(spark, folder), folder, sql)
 
 
+def test_produced_columns_are_those_of_the_migrated_visits(spark, odd):
+    columns = {r["column"]: r["position"] for r in J.migrate_visits_columns(spark, odd).collect()}
+    assert [*J.KEEP, *sorted(columns, key=columns.get)] == J.migrate_visits(spark, odd).columns
+    assert sorted(columns.values()) == list(range(1, len(columns) + 1))
+
+
 def test_streamed_upsert_over_several_uploads_and_a_replay(spark, odd):
     import os
     import tempfile
