@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from formshift.llm import wording
+from formshift.llm.wording import Wording, fit_words, read_wording
 from formshift.llm.words import mix, row_groups, text_bytes, word_hashes
 from formshift.sources.tables import load_table
 
@@ -171,13 +172,11 @@ class _Group:
     data: np.ndarray
     starts: np.ndarray
     form: np.ndarray
-    wording: np.ndarray
-    slots: np.ndarray
-    at: np.ndarray
+    wording: Wording
 
     def codes(self) -> np.ndarray:
         """The pattern of votes on each text as a number."""
-        return votes(np.column_stack([self.form, self.wording])) @ 3 ** np.arange(len(ALL_HEURISTICS))
+        return votes(np.column_stack([self.form, self.wording.found])) @ 3 ** np.arange(len(ALL_HEURISTICS))
 
     def features(self) -> np.ndarray:
         return features(self.data, self.starts, self.form)
@@ -188,7 +187,7 @@ def _groups(texts: pa.Array) -> Iterator[_Group]:
     for first, last in row_groups(starts):
         part = starts[first : last + 1]
         own, part = data[part[0] : part[-1]], part - part[0]
-        yield _Group(first, last, own, part, measures(own, part), *wording.distinct_words(own, part))
+        yield _Group(first, last, own, part, measures(own, part), read_wording(own, part))
 
 
 def _pattern_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,30 +200,26 @@ def _pattern_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for group in _groups(batch["text"]):
-            x = [row.tobytes() for row in group.features()]
-            slots = [part.astype(np.int32).tobytes() for part in np.split(group.slots, group.at[1:-1])]
+            words, cuts = group.wording, group.wording.at[1:-1]
+            columns = {"x": list(group.features()), "slots": np.split(words.slots.astype(np.int32), cuts), "counts": np.split(words.counts, cuts)}
             yield pa.RecordBatch.from_pydict({
-                "pattern": group.codes().astype(np.int64), "x": pa.array(x, pa.binary()), "slots": pa.array(slots, pa.binary())})
+                "pattern": group.codes().astype(np.int64),
+                **{name: pa.array([part.tobytes() for part in parts], pa.binary()) for name, parts in columns.items()}})
 
 
 @dataclass
 class QualityModel:
-    """Weights of the linear scorers of form and of wording; the last of each is
-    the bias. ``voted`` holds, for each pattern of votes on wording, the
-    log-odds that the wording is good."""
+    """Weights of the linear scorers of form, with its bias last, and of wording."""
 
     weights: np.ndarray
     words: np.ndarray
-    voted: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is good."""
         out = np.zeros(len(texts))
         for group in _groups(texts):
             form = group.features() @ self.weights[:-1] + self.weights[-1]
-            # A text with listed words is judged by them, even if the scorer knows it as good.
-            words = np.minimum(wording.margins(group.slots, group.at, self.words), self.voted[group.codes() // 3 ** len(HEURISTICS)])
-            margin = np.where(group.at[1:] > group.at[:-1], np.minimum(form, words), form)
+            margin = np.minimum(form, group.wording.margins(self.words))
             out[group.first : group.last] = 1 / (1 + np.exp(-np.clip(margin, -50, 50)))
         return out
 
@@ -234,6 +229,8 @@ def learn_quality(documents: DataFrame, sample: int = SAMPLE) -> QualityModel:
 
     The driver receives the number of documents for each pattern of votes (at most
     3 to the number of heuristics) and the features of about ``sample`` documents.
+    These are drawn by a hash of id and text, and repeated rows count once, so the
+    sample stays as small where ids are null or shared.
     """
     counts = (
         documents.select("text").mapInArrow(_pattern_counts, "pattern long, n long")
@@ -243,18 +240,15 @@ def learn_quality(documents: DataFrame, sample: int = SAMPLE) -> QualityModel:
     patterns = codes[:, None] // 3 ** np.arange(len(ALL_HEURISTICS)) % 3
     form, words = np.split(patterns, [len(HEURISTICS)], axis=1)
     share = min(1.0, sample / max(n.sum(), 1))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(2**31)) < int(share * 2**31)
-    rows = documents.where(drawn).select("text").mapInArrow(_sample_features, "pattern long, x binary, slots binary").toArrow()
-    x = np.frombuffer(b"".join(rows["x"].to_pylist()), np.float32).reshape(-1, FEATURES)
-    slots = rows["slots"].to_pylist()
-    at = np.concatenate(([0], np.cumsum([len(s) // 4 for s in slots], dtype=np.int64)))
+    drawn = documents.select(F.xxhash64("doc_id", "text", F.lit("sample")).alias("draw"), "text")
+    drawn = drawn.where(F.pmod("draw", F.lit(2**31)) < int(share * 2**31)).groupBy("draw").agg(F.first("text").alias("text"))
+    rows = drawn.select("text").mapInArrow(_sample_features, "pattern long, x binary, slots binary, counts binary").toArrow()
+    x, slots, shares = (b"".join(rows[c].to_pylist()) for c in ("x", "slots", "counts"))
+    at = np.concatenate(([0], np.cumsum([len(s) // 4 for s in rows["slots"].to_pylist()], dtype=np.int64)))
     which = np.searchsorted(codes, rows["pattern"].to_numpy())
-    p_clean = learn_reliabilities(words, n)
-    voted = np.full(3 ** len(wording.HEURISTICS), 50.0)
-    voted[codes // 3 ** len(HEURISTICS)] = np.log(np.maximum(p_clean, 1e-20) / np.maximum(1 - p_clean, 1e-20))
     return QualityModel(
-        fit_scorer(x, learn_reliabilities(form, n)[which]),
-        wording.fit_words(np.frombuffer(b"".join(slots), np.int32), at, p_clean[which]), voted)
+        fit_scorer(np.frombuffer(x, np.float32).reshape(-1, FEATURES), learn_reliabilities(form, n)[which]),
+        fit_words(Wording(np.frombuffer(slots, np.int32), np.frombuffer(shares, np.float32), at), learn_reliabilities(words, n)[which]))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
