@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formshift.llm.joins import join_frequent_keys
 from formshift.session import storage_root
 
 
@@ -15,8 +16,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     Each pass moves every node's links to its smallest neighbour, first those to
     larger nodes and then those to smaller ones, until each component is a star
     around its smallest node. Passes are checkpointed in the shared folder; only
-    a count and a checksum of the links come back to decide when to stop. Null
-    ends and links of a node with itself are ignored.
+    a count and a checksum of the links come back to decide when to stop. Links of
+    a node that holds more than a thousandth of them stay where they are instead of
+    meeting in one task. Null ends and links of a node with itself are ignored.
     """
     storage_root(links.sparkSession)
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
@@ -27,10 +29,11 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = now
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        larger = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        least = larger.groupBy("u").agg(F.min("v").alias("m"))
-        smaller = larger.join(least, "u")
+        many = F.col("n") > max(1, now[0] / 1000)
+        least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("n"))
+        larger = join_frequent_keys(both.where("v > u"), least, ["u"], many).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = larger.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
+        smaller = join_frequent_keys(larger, least, ["u"], many)
         edges = (
             smaller.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
             .unionByName(least.select("u", F.col("m").alias("v")))

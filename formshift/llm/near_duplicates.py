@@ -166,10 +166,25 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Keep one document, the one with the smallest id, of each group of near
-    duplicates, with all its columns. Of rows that share that id, one stays."""
-    kept = near_duplicate_components(documents).where("kept").select("doc_id").distinct()
-    return documents.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(documents.columns)
+    """Keep one document of each group of near duplicates, with all its columns: the
+    one with the smallest id.
+
+    Rows are told apart by id and text together, so different texts stay although
+    they have no id or share one. A row without an id is kept only if its whole group
+    has none. Of rows equal in both, one stays; texts without words are no duplicates.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = near_duplicate_components(documents.select(key.alias("doc_id"), "text")).select("doc_id", "component_id").distinct()
+    ids = documents.select(key.alias("key"), "doc_id").distinct().withColumnRenamed("doc_id", "id")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "key"))
+    kept = found.join(ids, found["doc_id"] == ids["key"]).groupBy("component_id").agg(first.alias("first")).select(F.col("first.key").alias("key"))
+    name = "key"
+    while name in documents.columns:
+        name = f"_{name}"
+    return (
+        documents.withColumn(name, key).join(kept.withColumnRenamed("key", name), name)
+        .dropDuplicates([name]).select(documents.columns)
+    )
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
