@@ -2,11 +2,12 @@
 
 A template is a notice's set of words. A block of text matches it if it contains
 at least a given share of that set. Template words are ranked from the rarest in
-the corpus to the most frequent. A block that misses all of a template's rarest
-words, as many as a match may lack plus one, can't match (prefix filter); nor can
-a block with too few words (length filter), or one whose first common word comes
-so late in the template that too few are left (position filter). What remains is
-counted in full, so every match is found and none is guessed.
+the corpus to the most frequent, and so are the words that a block shares with any
+template. A block that misses all of a template's rarest words, as many as a match
+may lack plus one, can't match (prefix filter); nor can one with too few words
+(length filter). Where a word stands in both lists tells how many words can at most
+be common before and after it, which rules out further pairs (position filter).
+What remains is counted in full, so every match is found and none is guessed.
 """
 
 from __future__ import annotations
@@ -58,6 +59,32 @@ def _word_sets(templates: tuple[tuple[str, str], ...]) -> list[tuple[str, set[st
     return [(label, {w for w in "".join(c if c.isalnum() else " " for c in text.lower()).split()}) for label, text in templates]
 
 
+def candidates(blocks: DataFrame, sets: list[tuple[str, set[str]]], share: float) -> DataFrame:
+    """Pairs of a block and a template with a common word among the template's rarest.
+
+    ``blocks`` has ``common``, the block's words that some template knows. Each pair
+    comes with ``need``, the common words that a match takes, and ``most``, how many
+    it can have at most by the places of the word that they met at.
+    """
+    # One count for each template word.
+    counts = {r.word: r["count"] for r in blocks.select(F.explode("common").alias("word")).groupBy("word").count().collect()}
+    order = sorted(set().union(*(found for _, found in sets)), key=lambda w: (counts.get(w, 0), w))
+    prefixes = []
+    for label, found in sets:
+        ranked = [w for w in order if w in found]
+        need = ceil(share * len(ranked))
+        prefixes += [(w, label, ranked, need, i) for i, w in enumerate(ranked[: len(ranked) - need + 1])]
+    table = blocks.sparkSession.createDataFrame(prefixes, "word string, label string, template array<string>, need int, place int")
+    after = F.least(F.size("template") - F.col("place"), F.size("common") - F.col("at"))
+    return (
+        blocks.withColumn("common", F.array_intersect(F.array(*map(F.lit, order)), "common"))
+        .select("*", F.posexplode("common").alias("at", "word"))
+        .join(F.broadcast(table), "word")
+        .withColumn("most", F.least("place", "at") + after)
+        .drop("word", "place", "at")
+    )
+
+
 def matching_blocks(blocks: DataFrame, templates: tuple[tuple[str, str], ...], share: float) -> DataFrame:
     """Find every block that contains at least ``share`` of a template's words.
 
@@ -75,48 +102,43 @@ def matching_blocks(blocks: DataFrame, templates: tuple[tuple[str, str], ...], s
     path = new_run_path(spark, "template-words")
     # Only the words that some template knows take part from here on.
     blocks.select(
-        *names, F.size("words").alias("n_words"),
-        F.array_intersect("words", F.array(*map(F.lit, known))).alias("common"),
+        *names, F.array_intersect("words", F.array(*map(F.lit, known))).alias("common"),
     ).where(F.size("common") >= shortest).write.parquet(path)
-    blocks = spark.read.parquet(path)
-
-    # One count for each template word.
-    counts = {r.word: r["count"] for r in blocks.select(F.explode("common").alias("word")).groupBy("word").count().collect()}
-    prefixes = []
-    for label, found in sets:
-        ranked = sorted(found, key=lambda w: (counts.get(w, 0), w))
-        need = ceil(share * len(ranked))
-        prefixes += [(w, label, ranked, need, len(ranked) - i) for i, w in enumerate(ranked[: len(ranked) - need + 1])]
-    table = spark.createDataFrame(prefixes, "word string, label string, template array<string>, need int, left int")
     overlap = F.size(F.array_intersect("common", "template"))
     return (
-        blocks.select("*", F.explode("common").alias("word"))
-        .join(F.broadcast(table), "word")
-        .where("n_words >= need AND left >= need")
+        candidates(spark.read.parquet(path), sets, share)
+        .where("most >= need")
         .where(overlap >= F.col("need"))
         .select(*names, "label", (overlap / F.size("template")).alias("score"))
         .distinct()
     )
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    """Each text's words under its id and its hash: rows without an id, or with a
+    shared one, are told apart by their texts."""
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("all_words"))
+    return texts.where(F.size("all_words") > 0)
+
+
 def license_notices(documents: DataFrame) -> DataFrame:
     """Licence notices of ``documents(doc_id, text)``, also over line ends: rows
-    ``(doc_id, first_word, label, score)``. A notice is a window, from its first
+    ``(doc_id, text_key, first_word, label, score)``. A notice is a window, from its first
     word on, with at least 90 % of a template's words, so one notice can show in
     two windows; null and empty texts have none."""
-    texts = documents.select("doc_id", words(F.col("text")).alias("all_words")).where(F.size("all_words") > 0)
+    texts = _texts(documents)
     last = F.greatest(F.size("all_words") - WINDOW // 2 - 1, F.lit(0))
     windows = F.transform(F.sequence(F.lit(0), last, F.lit(WINDOW // 2)), lambda at: F.struct(
         at.alias("first_word"), F.slice("all_words", at + 1, WINDOW).alias("words")))
-    return matching_blocks(texts.select("doc_id", F.inline(windows)), NOTICES, NOTICE_SHARE)
+    return matching_blocks(texts.select("doc_id", "text_key", F.inline(windows)), NOTICES, NOTICE_SHARE)
 
 
 def phrase_places(documents: DataFrame) -> DataFrame:
     """Where the words of :data:`PHRASES` stand one after the other, over line
-    ends and punctuation: rows ``(doc_id, label, n_places, first_word,
+    ends and punctuation: rows ``(doc_id, text_key, label, n_places, first_word,
     last_word)``, words counted from 0. The join finds the texts that contain all
     words of a phrase; only these are searched for their order."""
-    texts = documents.select("doc_id", words(F.col("text")).alias("all_words")).withColumn("words", F.col("all_words"))
+    texts = _texts(documents).withColumn("words", F.col("all_words"))
     places = F.sequence(F.lit(0), F.size("all_words") - 1)
 
     def starts(phrase: list[str]) -> Column:
@@ -128,9 +150,9 @@ def phrase_places(documents: DataFrame) -> DataFrame:
         # Texts without two words of the phrases are gone before the first write,
         # and the others' words come back from there.
         matching_blocks(texts, PHRASES, 1.0)
-        .select("doc_id", "label", found.alias("starts"))
+        .select("doc_id", "text_key", "label", found.alias("starts"))
         .where(F.size("starts") > 0)
-        .select("doc_id", "label", F.size("starts").cast("long").alias("n_places"),
+        .select("doc_id", "text_key", "label", F.size("starts").cast("long").alias("n_places"),
                 F.element_at("starts", 1).cast("long").alias("first_word"),
                 F.element_at("starts", -1).cast("long").alias("last_word"))
     )
@@ -143,25 +165,23 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     labels, score)``: the number of places of the phrases, the first and last
     word at which one begins (null without any), their labels, all labels with
     those of the notices, and the best notice's share of words (1 where a phrase
-    stands). Rows that share an id get that id's labels together.
+    stands). Each row is judged by its own text, also if it has no id or shares one.
     """
-    places = phrase_places(documents).groupBy("doc_id").agg(
-        F.sum("n_places").alias("n_base"), F.min("first_word").alias("first_word"),
-        F.max("last_word").alias("last_word"), F.collect_set("label").alias("base"))
-    notices = license_notices(documents).groupBy("doc_id").agg(
-        F.collect_set("label").alias("other"), F.max("score").alias("notice_score"))
-    found = places.join(notices, "doc_id", "full")
+    row = ["doc_id", "text_key"]
+    places = phrase_places(documents).select(*row, "n_places", "first_word", "last_word", F.col("label").alias("base"))
+    notices = license_notices(documents).select(*row, F.col("label").alias("other"), "score")
+    found = places.unionByName(notices, allowMissingColumns=True).groupBy(*row).agg(
+        F.sum("n_places").alias("n_base"), F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"),
+        F.collect_set("base").alias("base"), F.collect_set("other").alias("other"), F.max("score").alias("notice_score"))
     none = F.array().cast("array<string>")
     joined = lambda a: F.array_join(F.array_sort(a), ",")
     base, other = F.coalesce("base", none), F.coalesce("other", none)
-    return (
-        documents.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
-        .join(found, "doc_id", "left")
-        .select(
-            "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
-            joined(base).alias("base_labels"), joined(F.array_union(base, other)).alias("labels"),
-            F.when(F.size(base) > 0, 1.0).otherwise(F.coalesce("notice_score", F.lit(0.0))).alias("score"),
-        )
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.size(words(F.col("text"))).cast("long").alias("n_words"))
+    same = (F.col("t.text_key") == F.col("f.text_key")) & F.col("t.doc_id").eqNullSafe(F.col("f.doc_id"))
+    return texts.alias("t").join(found.alias("f"), same, "left").select(
+        "t.doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
+        joined(base).alias("base_labels"), joined(F.array_union(base, other)).alias("labels"),
+        F.when(F.size(base) > 0, 1.0).otherwise(F.coalesce("notice_score", F.lit(0.0))).alias("score"),
     )
 
 
