@@ -4,7 +4,8 @@ Vectors are dealt into blocks. Each block keeps a coarse copy in which every
 component is only known to lie in one of a few cells. Scanning the cells gives an
 upper and a lower bound of each inner product; the exact vectors are then read
 from the highest upper bound down, until no unread one can still be among the
-best. Queries meet the blocks one by one, and the blocks' best are merged.
+best. Queries are dealt into chunks; each chunk meets each block in a task of its
+own, which holds nothing else, and the best of all blocks are merged.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from formshift.sources.tables import load_table
 
 CELLS = 16
 BLOCK_VECTORS = 16_384
+CHUNK_QUERIES = 16_384
 # Exact vectors are read this many at a time.
 READ_AT_ONCE = 32
 
@@ -72,7 +74,13 @@ def _search_block(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return run
 
 
-def exact_top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
+def _numbers(n: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+
+def exact_top_k(
+    vectors: DataFrame, is_query: str, k: int = 5, block_vectors: int = BLOCK_VECTORS, chunk_queries: int = CHUNK_QUERIES
+) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query.
 
     ``vectors`` has ``vec_id`` and ``vector`` (an array of long); the rows that
@@ -80,22 +88,30 @@ def exact_top_k(vectors: DataFrame, is_query: str, k: int = 5) -> DataFrame:
     query's own is a candidate. Returns ``(query_id, rank, vec_id, score)``; ties
     go to the smaller id. Vectors that are null or hold nulls take no part, and
     vectors are compared with those of the same length only. Equal vectors are
-    scored once: only their k + 1 smallest ids can be in a result.
+    scored once: only their k + 1 smallest ids can be in a result. Of rows that share
+    an id, the one with the smallest vector, compared from its first component on,
+    stands for all. A task holds at most about ``chunk_queries`` queries and
+    ``block_vectors`` vectors.
     """
     size = F.size("vector").alias("size")
-    vectors = vectors.where("vec_id IS NOT NULL AND size(vector) > 0 AND NOT exists(vector, x -> x IS NULL)")
+    vectors = (
+        vectors.where("vec_id IS NOT NULL AND size(vector) > 0 AND NOT exists(vector, x -> x IS NULL)")
+        .groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    ).checkpoint()
     copies = Window.partitionBy("vector").orderBy("vec_id")
     distinct = (
         vectors.select("vec_id", "vector").withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
         .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     ).checkpoint()
-    blocks = -(-distinct.count() // BLOCK_VECTORS) or 1
-    candidates = distinct.select(size, F.pmod(F.xxhash64("vector"), F.lit(blocks)).alias("block"), "vector", "ids")
-    # Every query visits every block.
-    queries = vectors.where(is_query).select(
-        size, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+    queries = vectors.where(is_query)
+    blocks, chunks = -(-distinct.count() // block_vectors) or 1, -(-queries.count() // chunk_queries) or 1
+    candidates = distinct.select(
+        size, F.pmod(F.xxhash64("vector"), F.lit(blocks)).alias("block"), _numbers(chunks).alias("chunk"), "vector", "ids")
+    queries = queries.select(
+        size, _numbers(blocks).alias("block"), F.pmod(F.xxhash64("vec_id"), F.lit(chunks)).alias("chunk"),
         F.col("vec_id").alias("query_id"), "vector")
-    found = queries.groupBy("size", "block").cogroup(candidates.groupBy("size", "block")).applyInArrow(
+    cell = ("size", "chunk", "block")
+    found = queries.groupBy(*cell).cogroup(candidates.groupBy(*cell)).applyInArrow(
         _search_block(k), "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
