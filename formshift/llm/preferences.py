@@ -7,13 +7,20 @@ both sides, with a mask that leaves only the assistant's turns to be learned.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # How a turn is written.
 TURN_FORMAT = "<|%s|>\n%s<|end|>\n"
 
 
+def _quoted(text: Column) -> Column:
+    """A role or text in which no marker of :data:`TURN_FORMAT` can stand: ``<|`` and
+    ``|>`` get a backslash between their signs, and one more if they have some, so
+    taking one out gives the text back."""
+    return F.regexp_replace(F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|"), r"\|(\\*)>", r"|\\$1>")
+
+
 def _turns(side: DataFrame, name: str) -> DataFrame:
     """One row per turn. Repeated rows count once; different texts under one turn
     number follow each other, ordered by role and text."""
@@ -34,7 +41,8 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
     long conversation stays a set of rows, so none has to fit into one task.
 
     Pairs that lack a side or whose sides are equal hold no preference and are left
-    out. Null roles and texts are written as empty. Rows without a pair or a turn
+    out. Markers inside roles and texts are written with a backslash, so a text can't
+    end its turn or begin another. Null roles and texts are written as empty. Rows without a pair or a turn
     number are left out.
     """
     both = _turns(chosen, "chosen").join(_turns(rejected, "rejected"), ["pair_id", "place"], "full")
@@ -55,7 +63,7 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame) -> DataFrame:
         both.join(pairs, "pair_id").select("pair_id", "place", F.inline(written))
         .where("said IS NOT NULL")
         .select(
-            "pair_id", "segment", "place.turn", "place.part", F.format_string(TURN_FORMAT, role, text).alias("text"),
+            "pair_id", "segment", "place.turn", "place.part", F.format_string(TURN_FORMAT, _quoted(role), _quoted(text)).alias("text"),
             ((F.col("segment") != "prompt") & (role == "assistant")).alias("learned"),
         )
     )
