@@ -12,6 +12,7 @@ from formshift.functions.choices import default_choices as default_choices_col
 from formshift.operators import dictionary as D
 from formshift.plans.audit import audit_drift, audit_report
 from formshift.plans.compare import LINE_COLUMNS, compare_releases, compare_report
+from formshift.plans.history import definition_history, repeated_variables
 from formshift.session import new_run_path
 from formshift.sources import DICTIONARY_COLUMNS, load_table, names_from_table, read_dictionary as read_csv
 from formshift.sources import write_dictionary_files
@@ -151,6 +152,14 @@ def release_summary(spark: SparkSession, folder: str) -> DataFrame:
     return D.release_summary(_pairs(spark, folder))
 
 
+def dictionary_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which wording and answer codes each variable had in which releases. Variables
+    repeated within a release can't be followed; they are stored as a report."""
+    lines = _rows(spark, folder)
+    repeated_variables(lines).write.parquet(new_run_path(spark, "repeated-variables"))
+    return definition_history(lines)
+
+
 def compare_dictionary_releases(spark: SparkSession, folder: str) -> DataFrame:
     """The comparison report of each project's latest two releases, curated variables only."""
     return compare_report(_rows(spark, folder), _curated(spark, folder))
@@ -282,6 +291,37 @@ SELECT project_id, release, row_pos,
 FROM items
 """
 
+DICTIONARY_HISTORY_SQL = f"""
+WITH parts AS ({SPLIT_CHOICES_SQL}),
+releases AS (
+  SELECT project_id, release, row_number() OVER (PARTITION BY project_id ORDER BY release) AS n,
+         count(*) OVER (PARTITION BY project_id) AS latest
+  FROM (SELECT DISTINCT project_id, release FROM dictionary_rows)
+),
+entries AS (
+  SELECT project_id, release, n, latest, variable_field_name, field_label, levels, labels,
+         [coalesce(field_label, ''), coalesce(levels, ''), coalesce(labels, '')] AS wording
+  FROM dictionary_rows JOIN parts USING (project_id, release, row_pos) JOIN releases USING (project_id, release)
+  WHERE (project_id, variable_field_name) NOT IN (
+    SELECT (project_id, variable_field_name) FROM dictionary_rows GROUP BY project_id, release, variable_field_name HAVING count(*) > 1)
+),
+starts AS (
+  SELECT e.* FROM entries e ANTI JOIN entries p
+  ON p.project_id = e.project_id AND p.variable_field_name = e.variable_field_name AND p.n = e.n - 1 AND p.wording = e.wording
+),
+ends AS (
+  SELECT e.*, EXISTS (FROM entries f WHERE f.project_id = e.project_id AND f.variable_field_name = e.variable_field_name AND f.n = e.n + 1) AS goes_on
+  FROM entries e ANTI JOIN entries f
+  ON f.project_id = e.project_id AND f.variable_field_name = e.variable_field_name AND f.n = e.n + 1 AND f.wording = e.wording
+)
+SELECT s.project_id, s.variable_field_name,
+       row_number() OVER (PARTITION BY s.project_id, s.variable_field_name ORDER BY s.n) AS version,
+       s.release AS first_release, e.release AS last_release, s.field_label, s.levels, s.labels,
+       CASE WHEN e.n = e.latest THEN 'current' WHEN e.goes_on THEN 'changed' ELSE 'dropped' END AS ending
+FROM starts s ASOF JOIN ends e
+ON s.project_id = e.project_id AND s.variable_field_name = e.variable_field_name AND s.n <= e.n
+"""
+
 _CURATED_CTE = r"""
 curated AS (
   SELECT DISTINCT regexp_replace(line, '^\s+|\s+$', '', 'g') AS name FROM name_lists WHERE list_name = 'curated'

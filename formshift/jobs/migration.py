@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from formshift.operators.rules import build_rule_documents, resolve_aliases
 from formshift.operators.records import fill_rates
-from formshift.operators.visits import VisitStore, latest_submissions
+from formshift.operators.visits import VisitStore, latest_submissions, submission_changes
 from formshift.plans import migrate as M
 from formshift.plans.codes import unmapped_codes as find_unmapped_codes
 from formshift.plans.core import CORE_OUTPUT, core_rule_table, migrate_core
@@ -142,6 +142,11 @@ def latest_visit_submissions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def visit_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """What each corrected submission changed in its visit record, answer by answer."""
+    return submission_changes(_visits(spark, folder), ignored=("source_file",))
+
+
 def upload_periods(visits: DataFrame, periods: int = 4) -> list:
     """Cut the uploads' load times into ``periods`` equal stretches, each given as
     its first time and the first time after it (null for the last)."""
@@ -330,3 +335,23 @@ FROM information_schema.columns LEFT JOIN counted ON c = lower(column_name)
 WHERE table_name = 'visit_forms' AND lower(column_name) NOT IN ('record_id', 'source_file', 'received_at')
   AND lower(column_name) NOT IN (SELECT w FROM mentioned)
 """
+
+_TEXT_ANSWERS = "'ADC_SUB_ID', 'PACKET', 'A1_EX_INI', 'A1_FORM_DT', 'B1_FORM_DT', 'D2_FORM_DT', 'HISPORX', 'ZIP'"
+
+VISIT_CORRECTIONS_SQL = f"""
+WITH submissions AS (
+  SELECT * FROM visit_forms QUALIFY row_number() OVER (PARTITION BY record_id, received_at) = 1
+),
+corrected AS (SELECT * FROM submissions QUALIFY count(*) OVER (PARTITION BY record_id) > 1),
+texts AS (SELECT record_id, received_at, CAST(COLUMNS(* EXCLUDE (record_id, received_at, source_file)) AS VARCHAR) FROM corrected),
+answers AS (FROM texts UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(* EXCLUDE (record_id, received_at))))),
+steps AS (
+  SELECT *, lag(received_at) OVER w AS previous_at, lag(v) OVER w AS old
+  FROM answers WINDOW w AS (PARTITION BY record_id, c ORDER BY received_at)
+)
+SELECT record_id, received_at, previous_at, lower(c) AS "column",
+       CASE WHEN c IN ({_TEXT_ANSWERS}) THEN old END AS old_text, CASE WHEN c IN ({_TEXT_ANSWERS}) THEN v END AS new_text,
+       CASE WHEN c NOT IN ({_TEXT_ANSWERS}) THEN CAST(old AS DOUBLE) END AS old_number,
+       CASE WHEN c NOT IN ({_TEXT_ANSWERS}) THEN CAST(v AS DOUBLE) END AS new_number
+FROM steps WHERE previous_at IS NOT NULL AND v IS DISTINCT FROM old
+"""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from formshift.functions.forms import tag_form as tag_form_col
 from formshift.operators import rules as ops
-from formshift.plans.codes import reverse_level_maps
+from formshift.plans.codes import outdated_codes, reverse_level_maps
+from formshift.plans.sites import mapping_agreement
 from formshift.profile import FORM_CODES, study_profile
 from formshift.session import new_run_path
 from formshift.sources import flatten_rule_documents, load_table, read_rule_documents, sheet_rows, write_rules as write_docs
@@ -72,6 +73,12 @@ def reverse_rules(spark: SparkSession, folder: str) -> DataFrame:
     return reverse_level_maps(_rule_table(spark, folder))
 
 
+def outdated_rule_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules to revise after a dictionary update: they write codes that a project's
+    latest dictionary doesn't offer."""
+    return outdated_codes(_rule_table(spark, folder), load_table(spark, folder, "dictionary_rows"))
+
+
 def domains_match(spark: SparkSession, folder: str) -> DataFrame:
     """Per rule: do the source and target conformity texts describe the same values?"""
     return ops.domains_match(_rule_table(spark, folder))
@@ -175,6 +182,12 @@ def check_site_decisions(spark: SparkSession, folder: str) -> DataFrame:
         F.col("target_element").alias("target"), F.col("mapping_type").alias("kind"), "source_value", "target_value", "status")
 
 
+def compare_site_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    """How each site's mapping workbooks translate the same answers, and whether all agree."""
+    rows = ops.clean_text(sheet_rows(_workbooks(spark, folder, "file_name"), MAPPING_SHEET, columns=MAPPING_HEADERS))
+    return mapping_agreement(rows)
+
+
 def tag_form(spark: SparkSession, folder: str) -> DataFrame:
     """The form code in each workbook file name."""
     files = _variables(spark, folder).select("file").distinct()
@@ -379,3 +392,29 @@ SELECT DISTINCT file,
   END AS form_code
 FROM target_fields
 """
+
+OUTDATED_RULE_CODES_SQL = f"""
+WITH maps AS ({LEVEL_MAPS_SQL}),
+copies AS ({DOMAINS_MATCH_SQL}),
+names AS (SELECT DISTINCT file, rule_class, rule_pos, target FROM ({RESOLVE_ALIASES_SQL})),
+written AS (
+  SELECT DISTINCT file, rule_class, rule_pos, replace(target, '###', CAST(slot AS VARCHAR)) AS name, target_value
+  FROM maps JOIN names USING (file, rule_class, rule_pos), range(1, 21) AS slots(slot)
+  WHERE (slot = 1 OR contains(target, '###')) AND (slot <= 15 OR starts_with(target, 'sib'))
+    AND target_value NOT IN ('', 'NA', '<NA>', 'None', 'NULL', 'null', 'nan', 'NaN')
+    AND (file, rule_class, rule_pos) NOT IN (SELECT (file, rule_class, rule_pos) FROM copies WHERE matches)
+),
+latest AS (
+  SELECT project_id, variable_field_name AS variable, lower(variable_field_name) AS name, field_type,
+         CASE WHEN field_type = 'yesno' THEN '1, Yes | 0, No' ELSE nullif(choices, '') END AS choices
+  FROM dictionary_rows
+  QUALIFY release = max(release) OVER (PARTITION BY project_id) AND count(*) OVER (PARTITION BY project_id, release, lower(variable_field_name)) = 1
+),
+offered AS (
+  SELECT *, list_transform(string_split(choices, '|'),
+    lambda c: regexp_replace(string_split(regexp_replace(c, '^\\s+|\\s+$', '', 'g'), ', ')[1], '^\\s+|\\s+$', '', 'g')) AS codes
+  FROM latest WHERE field_type IN ('radio', 'dropdown', 'checkbox', 'yesno') AND choices IS NOT NULL
+)
+SELECT project_id, file, rule_class, rule_pos, variable, target_value, array_to_string(codes, ' | ') AS levels
+FROM offered JOIN written USING (name) WHERE NOT list_contains(codes, target_value)
+"""

@@ -8,9 +8,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, NumericType, StructType
+
+from formshift.functions.values import ident
 
 
 def latest_submissions(df: DataFrame, key: str = "record_id", order: str = "received_at") -> DataFrame:
@@ -24,6 +26,57 @@ def latest_submissions(df: DataFrame, key: str = "record_id", order: str = "rece
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
+def submission_changes(
+    df: DataFrame, key: str = "record_id", order: str = "received_at", ignored: tuple[str, ...] = ()
+) -> DataFrame:
+    """What each submission changed against the one before it, answer by answer.
+
+    One row per corrected submission and changed column: ``key``, ``order``,
+    ``previous_at``, ``column`` (in lower case), ``old_text`` and ``new_text`` for
+    texts, ``old_number`` and ``new_number`` for numbers. Two nulls are the same, and
+    so are two NaN. Columns in ``ignored`` aren't compared. Rows equal in key and order
+    are copies and count once; a null ``key`` or ``order`` names no submission.
+
+    Which submissions follow each other is found from ``key`` and ``order`` alone.
+    Only corrected records then fetch their answers, by key and time, so a record with
+    very many submissions is spread over many tasks.
+    """
+    before = F.lag(order).over(Window.partitionBy(key).orderBy(order))
+    steps = (
+        df.select(key, order).where(F.col(key).isNotNull() & F.col(order).isNotNull()).distinct()
+        .withColumn("__before", before).where("__before IS NOT NULL"))
+    wanted = steps.select(key, F.col(order).alias("__step"), "__before", F.inline(F.array(
+        F.struct(F.col(order).alias(order), F.lit(True).alias("__new")),
+        F.struct(F.col("__before").alias(order), F.lit(False).alias("__new")))))
+    # Answers of one type go into one array, so a change is found by its place.
+    kinds: dict[str, list[str]] = {"string": [], "long": [], "double": []}
+    for f in df.schema:
+        if f.name not in (key, order, *ignored):
+            kind = "long" if isinstance(f.dataType, IntegralType) else "double" if isinstance(f.dataType, NumericType) else "string"
+            kinds[kind].append(f.name)
+    kinds = {kind: names for kind, names in kinds.items() if names}
+    answers = F.struct(*(F.array(*(F.col(ident(n)).cast(kind) for n in names)).alias(kind) for kind, names in kinds.items()))
+    pairs = df.join(wanted, [key, order]).select(key, "__step", "__before", "__new", answers.alias("__answers")).groupBy(
+        key, "__step", "__before",
+    ).agg(
+        F.first(F.when(~F.col("__new"), F.col("__answers")), ignorenulls=True).alias("__old"),
+        F.first(F.when(F.col("__new"), F.col("__answers")), ignorenulls=True).alias("__now"))
+
+    def changes(kind: str) -> Column:
+        names = F.array(*(F.lit(n.lower()) for n in kinds[kind]))
+        both = F.filter(
+            F.arrays_zip(names.alias("name"), F.col(f"__old.{kind}").alias("old"), F.col(f"__now.{kind}").alias("now")),
+            lambda c: ~c["old"].eqNullSafe(c["now"]))
+        text = kind == "string"
+        return F.transform(both, lambda c: F.struct(
+            c["name"].alias("column"),
+            *((c[side] if text else F.lit(None)).cast("string").alias(name) for side, name in (("old", "old_text"), ("now", "new_text"))),
+            *((F.lit(None) if text else c[side]).cast("double").alias(name) for side, name in (("old", "old_number"), ("now", "new_number")))))
+
+    return pairs.select(
+        key, F.col("__step").alias(order), F.col("__before").alias("previous_at"), F.inline(F.concat(*map(changes, kinds))))
+
+
 class VisitStore:
     """A table with one current row per key, kept as a log of batches.
 

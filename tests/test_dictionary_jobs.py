@@ -22,6 +22,7 @@ CASES = [
     ("audit_drift_status", J.audit_drift_status, J.AUDIT_DRIFT_STATUS_SQL),
     ("audit_drift_differences", J.audit_drift_differences, J.AUDIT_DRIFT_DIFFERENCES_SQL),
     ("repeated_dictionary_keys", J.repeated_dictionary_keys, J.REPEATED_DICTIONARY_KEYS_SQL),
+    ("dictionary_history", J.dictionary_history, J.DICTIONARY_HISTORY_SQL),
     ("release_summary", J.release_summary, J.RELEASE_SUMMARY_SQL),
 ]
 

@@ -6,6 +6,7 @@ from tests.compare import assert_same
 CASES = [
     ("migrate_core_visits", J.migrate_core_visits, J.MIGRATE_CORE_VISITS_SQL),
     ("migrate_core_visits_stream", J.migrate_core_visits_stream, J.MIGRATE_CORE_VISITS_STREAM_SQL),
+    ("visit_corrections", J.visit_corrections, J.VISIT_CORRECTIONS_SQL),
     ("latest_visit_submissions", J.latest_visit_submissions, J.LATEST_VISIT_SUBMISSIONS_SQL),
     ("upsert_migrated_visits", J.upsert_migrated_visits, J.UPSERT_MIGRATED_VISITS_SQL),
     ("upsert_migrated_visits_stream", J.upsert_migrated_visits_stream, J.UPSERT_MIGRATED_VISITS_STREAM_SQL),

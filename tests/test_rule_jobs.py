@@ -4,6 +4,7 @@ from formshift.jobs import rules as J
 from tests.compare import assert_same
 
 CASES = [
+    ("outdated_rule_codes", J.outdated_rule_codes, J.OUTDATED_RULE_CODES_SQL),
     ("read_rules", J.read_rules, J.READ_RULES_SQL),
     ("write_rules", J.write_rules, J.WRITE_RULES_SQL),
     ("resolve_aliases", J.resolve_aliases, J.RESOLVE_ALIASES_SQL),
