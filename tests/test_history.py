@@ -3,7 +3,7 @@
 from formshift.operators.visits import submission_changes
 from formshift.plans.codes import outdated_codes, restored_codes, translated_codes
 from formshift.plans.history import definition_history, merge_update, repeated_variables
-from formshift.plans.sites import mapping_agreement
+from formshift.plans.sites import mapping_agreement, migrate_by_site
 from formshift.profile import Profile
 from tests.test_codes import level, rule_table
 
@@ -85,3 +85,22 @@ def test_sites_agree_on_one_answer_only(spark):
     found = mapping_agreement(rows).drop("form_file", "kind", "target")
     assert {tuple(r) for r in found.collect()} == {
         ("A", "1", "1", 2, 2, False), ("A", "1", None, 1, 2, False), ("B", None, "2", 2, 2, True)}
+
+
+def test_visits_follow_the_rules_of_their_own_site(spark):
+    rules = spark.createDataFrame(
+        [("a", 1, "high", 1, 1, "Sex", "S", "1", "late"), ("a", 1, "direct", 2, 1, "SEX", "S", "1", "early"),
+         ("a", 1, "direct", 2, 2, "SEX", "S", "1.0", "NA"), ("a", 1, "direct", 3, 1, "SEX", "S", "2", "old"),
+         ("a", 1, "direct", 3, 2, "SEX", "S", "02", ""), ("a", 1, "direct", 3, 3, "SEX", "S", "3 | 4", "none"),
+         ("b", 2, "direct", 1, 1, "SEX", "S", "1", "b"), ("b", 2, "direct", 2, 1, "KID###PDX", "KID###E", "40", "7"),
+         ("b", 2, "direct", 3, 1, "GONE", "G", "1", "1")],
+        "site string, workbook_id long, rule_class string, rule_pos long, entry_pos long, source string, target string, "
+        "source_value string, target_value string").selectExpr("*", "'Response LEVELS 1' AS kind")
+    visits = spark.createDataFrame(
+        [(1, "a", 1, 40.0), (2, "a", 2, None), (3, "a", 3, None), (4, "b", 1, 40.0), (5, "c", 1, 40.0), (6, None, 1, None)],
+        "id long, site string, SEX long, KID2PDX double")
+    found = migrate_by_site(visits, rules, ("id",))
+    assert found.columns == ["site", "id", "kid2e__kid2pdx", "s__sex"]
+    assert {tuple(r)[1:] for r in found.collect()} == {
+        (1, None, "late"), (2, None, ""), (3, None, None), (4, "7", "b"), (5, None, None), (6, None, None)}
+    assert migrate_by_site(visits, rules.limit(0), ("id",)).count() == 6
