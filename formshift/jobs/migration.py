@@ -13,7 +13,7 @@ from formshift.plans.codes import unmapped_codes as find_unmapped_codes
 from formshift.plans.core import CORE_OUTPUT, core_rule_table, migrate_core
 from formshift.plans.review import dropped_columns, migration_changes, refused_answers, response_codes
 from formshift.profile import REPEATING_GROUPS, study_profile
-from formshift.session import new_run_path
+from formshift.session import new_run_path, open_folders
 from formshift.sources import flatten_rule_documents, load_table, names_from_table, read_records_text, write_records
 from formshift.streaming import migrate_stream, upsert_stream
 
@@ -90,7 +90,8 @@ def validate_migrated_visits(spark: SparkSession, folder: str) -> DataFrame:
     out = M.migrate(_visits(spark, folder), _rule_table(spark, folder), output_order(spark, folder), keep=KEEP)
     checked = refused_answers(out, response_codes(load_table(spark, folder, "target_fields")))
     path = new_run_path(spark, "validated_visits")
-    checked.withColumn("accepted", F.size("refused") == 0).write.partitionBy("accepted").parquet(path)
+    with open_folders(spark, 2):
+        checked.withColumn("accepted", F.size("refused") == 0).write.partitionBy("accepted").parquet(path)
     visits = spark.read.schema(checked.schema.add("accepted", "boolean")).parquet(path)
     return visits.where("NOT accepted").select(*KEEP, F.inline("refused"))
 

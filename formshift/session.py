@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +83,16 @@ def storage_root(spark: SparkSession) -> str:
 def new_run_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the shared folder for one run of a job."""
     return f"{storage_root(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def open_folders(spark: SparkSession, count: int) -> Iterator[None]:
+    """Let a task keep ``count`` folders open in a partitioned write. Otherwise it sorts
+    its rows by folder first, which spills wide rows to disk."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

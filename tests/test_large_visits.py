@@ -1,6 +1,9 @@
 """Steps over wide visit records that must not grow with the table: what one task
 reads, sorts and keeps."""
 
+from pyspark.sql import DataFrameWriter
+
+from formshift.jobs import migration
 from formshift.sources import write_records
 from formshift.sources.records import FILE_RECORDS
 
@@ -9,3 +12,11 @@ def test_written_files_hold_a_bounded_number_of_records(spark, tmp_path):
     write_records(spark.range(0, FILE_RECORDS + 1, 1, 1), str(tmp_path / "out"))
     sizes = sorted(len(f.read_text().splitlines()) - 1 for f in (tmp_path / "out").glob("*.csv"))
     assert sizes == [1, FILE_RECORDS]
+
+
+def test_checked_visits_are_set_apart_without_a_sort(spark, odd, monkeypatch):
+    name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: (seen.append(spark.conf.get(name)), write(self, *a, **b))[1])
+    migration.validate_migrated_visits(spark, odd)
+    assert seen == ["2"] and spark.conf.get(name) == before
