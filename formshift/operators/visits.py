@@ -15,15 +15,44 @@ from pyspark.sql.types import IntegralType, NumericType, StructType
 from formshift.functions.values import ident
 
 
+def _places(*columns: str) -> tuple[Column, Column, Column]:
+    """A key's bit in a table of 2^27 bits: its row, the number in that row, the bit."""
+    h = F.xxhash64(*columns)
+    return (h.bitwiseAND(32_767), F.shiftrightunsigned(h, 15).bitwiseAND(63).cast("int"),
+            F.shiftrightunsigned(h, 21).bitwiseAND(63).cast("int"))
+
+
+def split_by_keys(df: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows that may have one of ``keys``, and rows that have none.
+
+    All rows of a key are in the first part, with a few others whose key falls on the
+    same bit. The bits take 16 MB however many keys there are, so wide rows are told
+    apart where they are read, without a shuffle or a sort.
+    """
+    row, number, bit = _places(*keys.columns)
+    bits = (
+        keys.select(row.alias("__row"), number.alias("number"), bit.alias("bit"))
+        .groupBy("__row", "number").agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("bit"))).alias("bits"))
+        .groupBy("__row").agg(F.map_from_entries(F.collect_list(F.struct("number", "bits"))).alias("found"))
+        .select("__row", F.transform(
+            F.sequence(F.lit(0), F.lit(63)), lambda i: F.coalesce(F.try_element_at("found", i), F.lit(0).cast("long"))).alias("__bits")))
+    marked = F.call_function("shiftright", F.get("__bits", number), bit).bitwiseAND(1) == 1
+    found = (F.col("__row") == row) & marked
+    return df.join(F.broadcast(bits), found, "left_semi"), df.join(F.broadcast(bits), found, "left_anti")
+
+
 def latest_submissions(df: DataFrame, key: str = "record_id", order: str = "received_at") -> DataFrame:
     """One row per ``key``: the row with the greatest ``order``.
 
-    Rows equal in key and order are copies, so any of them may be kept. The
-    rank-1 filter lets Spark keep only the top row per key in each task before
-    the shuffle, so duplicates are dropped map-side.
+    Rows equal in key and order are copies, so any of them may be kept. Only keys
+    with several rows are compared; the other rows pass as they are. The rank-1
+    filter lets Spark keep only the top row per key in each task before the shuffle,
+    so duplicates are dropped map-side.
     """
+    repeated = df.groupBy(key).agg(F.count("*").alias("__n")).where("__n > 1").select(key)
+    several, single = split_by_keys(df, repeated)
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    return several.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn").unionAll(single)
 
 
 def submission_changes(

@@ -2,12 +2,18 @@
 reads, sorts and keeps."""
 
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from formshift.jobs import migration
+from formshift.operators.visits import latest_submissions, split_by_keys
 from formshift.sources import write_records
 from formshift.sources.records import FILE_RECORDS
 
 
+def plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_written_files_hold_a_bounded_number_of_records(spark, tmp_path):
     write_records(spark.range(0, FILE_RECORDS + 1, 1, 1), str(tmp_path / "out"))
     sizes = sorted(len(f.read_text().splitlines()) - 1 for f in (tmp_path / "out").glob("*.csv"))
@@ -20,3 +26,14 @@ def test_checked_visits_are_set_apart_without_a_sort(spark, odd, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **b: (seen.append(spark.conf.get(name)), write(self, *a, **b))[1])
     migration.validate_migrated_visits(spark, odd)
     assert seen == ["2"] and spark.conf.get(name) == before
+
+
+def test_only_repeated_records_are_compared(spark):
+    rows = spark.range(2000).select(F.col("id").alias("record_id"), F.lit(1).alias("received_at"))
+    rows = rows.unionAll(spark.createDataFrame([(5, 2), (5, 2), (None, 1), (None, 3)], rows.schema.simpleString()[7:-1].replace(":", " ")))
+    several, single = split_by_keys(rows, spark.createDataFrame([(5,), (None,)], "record_id long"))
+    assert several.where("record_id = 5 OR record_id IS NULL").count() == 5
+    assert several.count() < 20 and several.count() + single.count() == 2004
+    latest = latest_submissions(rows)
+    assert {tuple(r) for r in latest.where("record_id = 5 OR record_id IS NULL").collect()} == {(5, 2), (None, 3)}
+    assert latest.count() == 2001 and "LeftSemi" in plan(latest)
