@@ -68,7 +68,8 @@ def submission_changes(
 
     Which submissions follow each other is found from ``key`` and ``order`` alone.
     Only corrected records then fetch their answers, by key and time, so a record with
-    very many submissions is spread over many tasks.
+    very many submissions is spread over many tasks. Rows of other records are left out
+    where they are read.
     """
     before = F.lag(order).over(Window.partitionBy(key).orderBy(order))
     steps = (
@@ -85,7 +86,8 @@ def submission_changes(
             kinds[kind].append(f.name)
     kinds = {kind: names for kind, names in kinds.items() if names}
     answers = F.struct(*(F.array(*(F.col(ident(n)).cast(kind) for n in names)).alias(kind) for kind, names in kinds.items()))
-    pairs = df.join(wanted, [key, order]).select(key, "__step", "__before", "__new", answers.alias("__answers")).groupBy(
+    corrected, _ = split_by_keys(df, wanted.select(key, order))
+    pairs = corrected.join(wanted, [key, order]).select(key, "__step", "__before", "__new", answers.alias("__answers")).groupBy(
         key, "__step", "__before",
     ).agg(
         F.first(F.when(~F.col("__new"), F.col("__answers")), ignorenulls=True).alias("__old"),

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from formshift.jobs import migration
-from formshift.operators.visits import latest_submissions, split_by_keys
+from formshift.operators.visits import latest_submissions, split_by_keys, submission_changes
 from formshift.sources import write_records
 from formshift.sources.records import FILE_RECORDS
 
@@ -37,3 +37,10 @@ def test_only_repeated_records_are_compared(spark):
     latest = latest_submissions(rows)
     assert {tuple(r) for r in latest.where("record_id = 5 OR record_id IS NULL").collect()} == {(5, 2), (None, 3)}
     assert latest.count() == 2001 and "LeftSemi" in plan(latest)
+
+
+def test_only_corrected_records_fetch_their_answers(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "a")], "record_id long, received_at long, NOTE string")
+    changes = submission_changes(rows)
+    assert [(r.record_id, r.old_text, r.new_text) for r in changes.collect()] == [(1, "a", "b")]
+    assert "LeftSemi" in plan(changes)
