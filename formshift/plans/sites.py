@@ -78,8 +78,9 @@ def migrate_by_site(records: DataFrame, rules: DataFrame, keep: tuple[str, ...]
     counts; of several rules for the same two names, the first that gives a value, by
     workbook, class and position. Records of a site without a fitting rule keep nulls.
 
-    A site's code maps become one row, which its records meet in a join; only the
-    distinct pairs of names, which are the result's columns, reach the driver.
+    A site's code maps become one row. Those of the sites that have records go to every
+    task, so records are neither shuffled nor sorted; only the distinct pairs of names,
+    which are the result's columns, reach the driver.
     """
     columns = {f.name.lower(): f.name for f in records.schema if isinstance(f.dataType, (T.NumericType, T.StringType))}
     storage_root(records.sparkSession)
@@ -88,7 +89,7 @@ def migrate_by_site(records: DataFrame, rules: DataFrame, keep: tuple[str, ...]
     pairs = sorted(tuple(r) for r in codes.select("source", "target").distinct().collect())
     places = records.sparkSession.createDataFrame([(*p, i) for i, p in enumerate(pairs)], "source string, target string, place int")
     maps = (
-        codes.join(places, ["source", "target"])
+        codes.join(records.select("site").distinct(), "site", "left_semi").join(places, ["source", "target"])
         .groupBy("site", "place").agg(F.map_from_entries(F.collect_list(F.struct("value", "code"))).alias("codes"))
         .groupBy("site").agg(F.map_from_entries(F.collect_list(F.struct("place", "codes"))).alias("by_place"))
         .select("site", F.transform(F.sequence(F.lit(0), F.lit(max(len(pairs) - 1, 0))), lambda i: F.try_element_at("by_place", i)).alias("__codes")))
@@ -100,5 +101,5 @@ def migrate_by_site(records: DataFrame, rules: DataFrame, keep: tuple[str, ...]
             F.try_element_at(F.get("__codes", F.lit(place)), F.col(ident(columns[s])).try_cast("double")).alias(f"{t}__{s}")
             for s, t in names if s in columns]
 
-    return records.join(maps, "site", "left").select(
+    return records.join(F.broadcast(maps), "site", "left").select(
         "site", *keep, *(c for i, pair in enumerate(pairs) for c in translated(i, *pair)))

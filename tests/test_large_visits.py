@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from formshift.jobs import migration
 from formshift.operators.visits import latest_submissions, split_by_keys, submission_changes
+from formshift.plans.sites import migrate_by_site
 from formshift.sources import write_records
 from formshift.sources.records import FILE_RECORDS
 
@@ -44,3 +45,20 @@ def test_only_corrected_records_fetch_their_answers(spark):
     changes = submission_changes(rows)
     assert [(r.record_id, r.old_text, r.new_text) for r in changes.collect()] == [(1, "a", "b")]
     assert "LeftSemi" in plan(changes)
+
+
+def test_records_meet_their_site_rules_where_they_are(spark):
+    records = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 1.0)], "site string, SEX double")
+    rules = spark.createDataFrame(
+        [(s, 1, "direct", 1, "SEX", "birthsex", "Response LEVELS", 1, "1", code) for s, code in (("a", "x"), ("c", "y"))],
+        "site string, workbook_id long, rule_class string, rule_pos int, source string, target string, kind string, entry_pos int,"
+        " source_value string, target_value string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        migrated = migrate_by_site(records, rules)
+        top = next(line for line in plan(migrated).splitlines() if "Join" in line)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in top
+    assert sorted(map(tuple, migrated.collect()), key=str) == [("a", "x"), ("a", None), ("b", None)]
