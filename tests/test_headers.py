@@ -45,3 +45,18 @@ def test_two_exported_dictionaries_are_compared(spark, tmp_path):
     sections = compare_dictionaries(prior, new, spark.createDataFrame([("ptid",), ("sex",), ("old",), ("age",)], "variable_field_name string"))
     assert {(r.variable_field_name, r.status) for r in sections["status"].collect()} == {("ptid", "Same"), ("sex", "DIFFERENT")}
     assert {r.variable_field_name for r in sections["unmatched"].collect()} == {"old", "age"}
+
+
+def test_only_files_with_breaks_in_values_are_read_whole(spark, tmp_path):
+    # Made-up uploads: one large file without line breaks in values, one small with one.
+    (tmp_path / "a.csv").write_text("SEX,ZIP\n" + '1,"0""4"\n' * 40_000)
+    (tmp_path / "b.csv").write_text('SEX,ZIP\n2,"0\n5"\n')
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 65_536)
+    try:
+        records = read_records(spark, str(tmp_path), spark.createDataFrame([], "ZIP string, SEX long").schema)
+        assert records.rdd.getNumPartitions() > 4
+        counts = {(r.zip, r.sex): r["count"] for r in records.groupBy("zip", "sex").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    assert counts == {('0"4', 1): 40_000, ("0\n5", 2): 1}
