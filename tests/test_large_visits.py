@@ -21,6 +21,13 @@ def test_written_files_hold_a_bounded_number_of_records(spark, tmp_path):
     assert sizes == [1, FILE_RECORDS]
 
 
+def test_migrated_visits_are_written_to_bounded_files(spark, odd, monkeypatch):
+    monkeypatch.setattr("formshift.sources.records.FILE_RECORDS", 50)
+    visits = migration.migrate_visits(spark, odd)
+    sizes = [r["count"] for r in visits.groupBy(F.input_file_name()).count().collect()]
+    assert max(sizes) == 50 and sum(sizes) == spark.read.parquet(f"{odd}/visit_forms.parquet").count()
+
+
 def test_checked_visits_are_set_apart_without_a_sort(spark, odd, monkeypatch):
     name, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
     before = spark.conf.get(name)
