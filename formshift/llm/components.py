@@ -15,8 +15,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Each pass moves every node's links to its smallest neighbour, first those to
     larger nodes and then those to smaller ones, until each component is a star
-    around its smallest node. Passes are checkpointed in the shared folder; only
-    a count and a checksum of the links come back to decide when to stop. Links of
+    around its smallest node. Both halves of a pass are checkpointed in the shared
+    folder, since a plan that repeats the first half wherever the second reads it
+    takes much of the driver's memory; only a count and a checksum of the links come
+    back to decide when to stop. Links of
     a node that holds more than a thousandth of them stay where they are instead of
     meeting in one task. Null ends and links of a node with itself are ignored.
     """
@@ -32,6 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         many = F.col("n") > max(1, now[0] / 1000)
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"), F.count("*").alias("n"))
         larger = join_frequent_keys(both.where("v > u"), least, ["u"], many).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        larger = larger.checkpoint()
         least = larger.groupBy("u").agg(F.min("v").alias("m"), F.count("*").alias("n"))
         smaller = join_frequent_keys(larger, least, ["u"], many)
         edges = (
