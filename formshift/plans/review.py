@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from formshift.operators.rules import resolve_aliases
-from formshift.plans.migrate import migrate
+from formshift.plans.migrate import (
+    agreeing_targets, collect_rules, compile_rules, finish, prepare_records, project_targets,
+)
 from formshift.profile import Profile
 
 # Flags of this many columns travel in one number.
@@ -92,26 +94,34 @@ def migration_changes(
     target column and pair of different values, with the number of visits they stand
     in and the smallest of their record ids. A column that only one rule table writes
     is null under the other. Both migrations run in one scan of the records, and only
-    changed values leave it.
+    changed values leave it. Targets that both rule tables compute alike cannot change,
+    so they are not computed.
     """
-    visit, first = "__visit", "__current"
-    packed = records.select("*", F.struct(*(F.col(f"`{c}`") for c in records.columns)).alias(visit))
-    before = migrate(packed, current, order, profile, keep=(visit,))
-    old = [c for c in before.columns if c != visit]
-    values = F.struct(*(F.col(f"`{c}`") for c in old)) if old else F.struct(F.lit(None).cast("string"))
-    again = before.select(values.alias(first), F.col(f"{visit}.{record_id}").alias("__id"), f"{visit}.*")
-    after = migrate(again, proposed, order, profile, keep=(first, "__id"))
-    new = [c for c in after.columns if c not in (first, "__id")]
-
-    def value(name: str, names: list[str], prefix: str) -> Column:
-        return (F.col(f"{prefix}`{name}`") if name in names else F.lit(None)).cast("string")
-
-    pairs = F.array(F.lit(None).cast("struct<column:string,current_value:string,proposed_value:string>"), *(
-        F.struct(
-            F.lit(c).alias("column"), value(c, old, f"{first}.").alias("current_value"), value(c, new, "").alias("proposed_value")
-        ) for c in dict.fromkeys([*old, *new])
-    ))
-    changed = F.filter(pairs, lambda p: p.isNotNull() & ~p["current_value"].eqNullSafe(p["proposed_value"]))
+    prepared = prepare_records(records, profile)
+    now, then = (compile_rules(collect_rules(table, profile), prepared.schema, profile) for table in (current, proposed))
+    alike = agreeing_targets(now, then, profile.cascades)
+    # Record columns and targets may share names, so each gets a prefix while the other is in use.
+    visit, first = "__visit__", "__current__"
+    held = prepared.select("*", *(F.col(f"`{c}`").alias(visit + c) for c in prepared.columns))
+    kept = [visit + c for c in prepared.columns]
+    before = finish(project_targets(held, now, kept), order, profile, kept)
+    old = [c for c in before.columns[len(kept):] if c not in alike]
+    again = before.select(
+        F.col(visit + record_id.lower()).alias("__id"), *(F.col(f"`{c}`").alias(first + c) for c in old),
+        *(F.col(f"`{visit}{c}`").alias(c) for c in prepared.columns),
+    )
+    kept = ["__id", *(first + c for c in old)]
+    after = finish(project_targets(again, then, kept), order, profile, kept)
+    new = [c for c in after.columns[len(kept):] if c not in alike]
+
+    def change(name: str) -> Column:
+        a = (F.col(f"`{first}{name}`") if name in old else F.lit(None)).cast("string")
+        b = (F.col(f"`{name}`") if name in new else F.lit(None)).cast("string")
+        values = F.struct(F.lit(name).alias("column"), a.alias("current_value"), b.alias("proposed_value"))
+        return F.when(~a.eqNullSafe(b), values)
+
+    nothing = F.lit(None).cast("struct<column:string,current_value:string,proposed_value:string>")
+    changed = F.array_compact(F.array(nothing, *(change(c) for c in dict.fromkeys([*old, *new]))))
     return after.select("__id", F.inline(changed)).groupBy("column", "current_value", "proposed_value").agg(
         F.count("*").alias("visits"), F.min("__id").alias("example")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from formshift.plans.migrate import migrate
@@ -56,6 +58,24 @@ def test_changes_equal_two_separate_migrations(spark, visits):
     assert got == {k: (len(v), min(v)) for k, v in wanted.items()}
 
 
+def test_targets_with_equal_rules_are_not_computed(spark, visits, tmp_path):
+    visits.write.parquet(str(tmp_path / "visits"))
+    current = rules(spark, birthsex=("SEX", {"1": "1"}), race=("RACE", {"5": "5"}))
+    proposed = rules(spark, birthsex=("SEX", {"1": "8"}), race=("RACE", {"5": "5"}))
+    changes = migration_changes(spark.read.parquet(str(tmp_path / "visits")), current, proposed, ["birthsex", "race"], study_profile())
+    read = changes._jdf.queryExecution().executedPlan().toString().partition("ReadSchema")[2]
+    assert "SEX" in read and "RACE" not in read
+    assert [tuple(r) for r in changes.collect()] == [("birthsex", "1", "8", 1, 1)]
+
+
+def test_equal_rules_may_be_cleared_by_different_triggers(spark, visits):
+    profile = replace(study_profile(), cascades={"trigger": ("race",)}, defaults={})
+    current = rules(spark, trigger=("SEX", {"1": "1"}), race=("RACE", {}))
+    proposed = rules(spark, trigger=("SEX", {"2": "1"}), race=("RACE", {}))
+    changes = migration_changes(visits, current, proposed, ["race"], profile)
+    assert {tuple(r) for r in changes.collect()} == {("race", "5", None, 1, 1), ("race", None, "5", 1, 1)}
+
+
 def test_dropped_columns_count_records_with_answers(spark, visits):
     # The slot rule reads SIB1PDX, and the rule for an age at an event reads its gate.
     table = rules(spark, birthsex=("sex", {}), sib=("SIB###PDX", {}), pdage=("race", {}))
