@@ -3,6 +3,8 @@ own rules make of their visits?"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,13 +54,14 @@ def mapping_agreement(rows: DataFrame) -> DataFrame:
         (F.count("*").over(whole) == 1).alias("agreed"))
 
 
-def _site_codes(rules: DataFrame) -> DataFrame:
-    """The code that each site's rules give each answer:
-    ``(site, source, target, value, code)``, names in lower case."""
+def _site_codes(rules: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """The code that each site's rules give each answer in ``columns`` or in a
+    repeating slot: ``(site, source, target, value, code)``, names in lower case."""
     rule = ["site", "workbook_id", "rule_class", "rule_pos", F.lower("source").alias("source"), F.lower("target").alias("target")]
     value = F.col("source_value").try_cast("double")
+    readable = F.lower("source").isin(*columns) | F.col("source").contains("###")
     given = (
-        rules.where(F.col("kind").startswith("Response LEVELS") & (F.abs(value) < float("inf")))
+        rules.where(readable & F.col("kind").startswith("Response LEVELS") & (F.abs(value) < float("inf")))
         .groupBy(*rule, value.alias("value")).agg(F.max(F.struct("entry_pos", "target_value")).alias("last"))
         .withColumn("code", F.col("last.target_value"))
         .where(F.col("code").isNotNull() & ~F.col("code").isin(*MISSING_TOKENS)))
@@ -80,12 +83,14 @@ def migrate_by_site(records: DataFrame, rules: DataFrame, keep: tuple[str, ...]
 
     A site's code maps become one row. Those of the sites that have records go to every
     task, so records are neither shuffled nor sorted; only the distinct pairs of names,
-    which are the result's columns, reach the driver.
+    which are the result's columns, reach the driver. The maps leave out rules for columns
+    that the records don't have. Write the result under
+    :func:`formshift.session.compiled_methods`, since it is a wide projection.
     """
     columns = {f.name.lower(): f.name for f in records.schema if isinstance(f.dataType, (T.NumericType, T.StringType))}
     storage_root(records.sparkSession)
     # Written once: the pairs of names and the maps both come from it.
-    codes = _site_codes(rules).checkpoint()
+    codes = _site_codes(rules, columns).checkpoint()
     pairs = sorted(tuple(r) for r in codes.select("source", "target").distinct().collect())
     places = records.sparkSession.createDataFrame([(*p, i) for i, p in enumerate(pairs)], "source string, target string, place int")
     maps = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -86,13 +86,22 @@ def new_run_path(spark: SparkSession, name: str) -> str:
 
 
 @contextmanager
-def open_folders(spark: SparkSession, count: int) -> Iterator[None]:
-    """Let a task keep ``count`` folders open in a partitioned write. Otherwise it sorts
-    its rows by folder first, which spills wide rows to disk."""
-    name = "spark.sql.maxConcurrentOutputFileWriters"
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
     before = spark.conf.get(name)
-    spark.conf.set(name, count)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
         spark.conf.set(name, before)
+
+
+def open_folders(spark: SparkSession, count: int) -> AbstractContextManager[None]:
+    """Let a task keep ``count`` folders open in a partitioned write. Otherwise it sorts
+    its rows by folder first, which spills wide rows to disk."""
+    return _setting(spark, "spark.sql.maxConcurrentOutputFileWriters", count)
+
+
+def compiled_methods(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep the code of wide projections in methods that the JVM compiles. Spark makes one
+    method of such a projection, but methods over 8,000 bytes are interpreted for each row."""
+    return _setting(spark, "spark.sql.codegen.hugeMethodLimit", 8000)

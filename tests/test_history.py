@@ -3,7 +3,7 @@
 from formshift.operators.visits import submission_changes
 from formshift.plans.codes import outdated_codes, restored_codes, translated_codes
 from formshift.plans.history import definition_history, merge_update, repeated_variables
-from formshift.plans.sites import mapping_agreement, migrate_by_site
+from formshift.plans.sites import _site_codes, mapping_agreement, migrate_by_site
 from formshift.profile import Profile
 from tests.test_codes import level, rule_table
 
@@ -104,3 +104,4 @@ def test_visits_follow_the_rules_of_their_own_site(spark):
     assert {tuple(r)[1:] for r in found.collect()} == {
         (1, None, "late"), (2, None, ""), (3, None, None), (4, "7", "b"), (5, None, None), (6, None, None)}
     assert migrate_by_site(visits, rules.limit(0), ("id",)).count() == 6
+    assert {r.source for r in _site_codes(rules, ["sex"]).collect()} == {"sex", "kid###pdx"}
