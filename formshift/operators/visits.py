@@ -141,8 +141,18 @@ class VisitStore:
         return name
 
     def merge(self, batch: DataFrame) -> str:
-        """Add a batch of submissions. Returns the name of its folder."""
-        return self._write(latest_submissions(batch, self.key, self.order), "new")
+        """Add a batch of submissions. Returns the name of its folder.
+
+        Telling repeated records apart takes several passes over the batch, so it is
+        first written as it comes: its source is read and computed once.
+        """
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/_incoming/{uuid.uuid4().hex}")
+        batch.write.parquet(path.toString())
+        try:
+            incoming = self.spark.read.schema(batch.schema).parquet(path.toString())
+            return self._write(latest_submissions(incoming, self.key, self.order), "new")
+        finally:
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
     def compact(self) -> str:
         """Write the current rows as one batch that replaces all before it."""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from formshift.jobs import migration
-from formshift.operators.visits import latest_submissions, split_by_keys, submission_changes
+from formshift.operators.visits import VisitStore, latest_submissions, split_by_keys, submission_changes
 from formshift.plans.sites import migrate_by_site
 from formshift.sources import write_records
 from formshift.sources.records import FILE_RECORDS
@@ -47,6 +47,21 @@ def test_only_repeated_records_are_compared(spark):
     assert latest.count() == 2001 and "LeftSemi" in plan(latest)
 
 
+def test_a_merge_computes_its_batch_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        computed.add(1)
+        return row
+
+    rows = [(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, 1, None), (None, 1, "c"), (None, 3, "d"), (3, None, "e")]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), "record_id long, received_at long, v string")
+    store = VisitStore(spark, str(tmp_path / "store"))
+    store.merge(batch)
+    assert computed.value == len(rows) and not list((tmp_path / "store" / "_incoming").iterdir())
+    assert {tuple(r) for r in store.read().collect()} == {(1, 2, "b"), (2, 1, None), (None, 3, "d"), (3, None, "e")}
+
+
 def test_only_corrected_records_fetch_their_answers(spark):
     rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "a")], "record_id long, received_at long, NOTE string")
     changes = submission_changes(rows)
