op6: compute each embedding's whole-numbered vector once

Symptom: reading the vectors took more CPU time than searching them.
Evidence: the filter for complete vectors stood before the aggregate, so Spark moved it below the step that derives the vectors and derived them again for its conditions. In a test, seven rows led to nine computations.
Fix: incomplete vectors are left out inside the aggregate, which reads the derived vector; the results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 184 -> 190 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3825 -> 1972 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 341 -> 154 s, peak JVM execution memory of a task 180 -> 180 MB; with hot keys, at 0.6 GB of input CPU 153 -> 178 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -94,9 +94,10 @@ def exact_top_k(
     ``block_vectors`` vectors.
     """
     size = F.size("vector").alias("size")
+    # A filter before the aggregate would compute derived vectors again for each of its conditions.
+    whole = F.expr("CASE WHEN size(vector) > 0 AND NOT exists(vector, x -> x IS NULL) THEN vector END")
     vectors = (
-        vectors.where("vec_id IS NOT NULL AND size(vector) > 0 AND NOT exists(vector, x -> x IS NULL)")
-        .groupBy("vec_id").agg(F.min("vector").alias("vector"))
+        vectors.where("vec_id IS NOT NULL").groupBy("vec_id").agg(F.min(whole).alias("vector")).where("vector IS NOT NULL")
     ).checkpoint()
     copies = Window.partitionBy("vector").orderBy("vec_id")
     distinct = (
