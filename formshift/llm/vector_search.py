op6: bound the scores of a block with one matrix product

Symptom: the search for the nearest embeddings took most of the CPU time, nearly all of it in Python.
Evidence: each query was multiplied four times with matrices as large as the block to get the lower and upper bounds of its scores.
Fix: cells of a component are equally wide, so one product with their lower ends gives both bounds. The second matrix is gone, and the results are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 184 -> 190 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3825 -> 1972 s, shuffle 0.61 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 341 -> 154 s, peak JVM execution memory of a task 180 -> 180 MB; with hot keys, at 0.6 GB of input CPU 153 -> 178 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -35,13 +35,18 @@ class ApproximationFile:
         step = np.maximum(1, -(-(vectors.max(axis=0) - low + 1) // CELLS))
         cells = ((vectors - low) // step).astype(np.uint8)
         self.low = (low + cells * step).astype(np.float64)
-        self.high = self.low + (step - 1)
+        self.width = (step - 1).astype(np.float64)
+
+    def bounds(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The least and greatest score that each vector's cells allow. Cells of one
+        component are equally wide, so the scores of their lower ends give both."""
+        ends = self.low @ query.astype(np.float64)
+        return ends + self.width @ np.minimum(query, 0), ends + self.width @ np.maximum(query, 0)
 
     def search(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Rows and scores of the vectors whose score is no less than the k-th
         best; more than k where scores tie, all where there are fewer."""
-        up, down = np.maximum(query, 0).astype(np.float64), np.minimum(query, 0).astype(np.float64)
-        upper, lower = self.high @ up + self.low @ down, self.low @ up + self.high @ down
+        lower, upper = self.bounds(query)
         slack = 1e-9 * np.abs(upper).max() if np.abs(upper).max() > 2**52 else 0.0
         k = min(k, len(upper))
         rows = np.flatnonzero(upper + slack >= np.partition(lower, -k)[-k])
